@@ -48,21 +48,21 @@ FALSE_WORDS = ["0", "false", "f", "no", "n"]
 def parse_integer(c: ColumnOrName) -> Column:
     """A whole number written in decimal digits, else NULL."""
     v = _col(c)
-    return F.when(v.rlike(INTEGER_PATTERN), F.try_cast(v, "bigint"))
+    return F.when(v.rlike(INTEGER_PATTERN), v.try_cast("bigint"))
 
 
 def parse_decimal(c: ColumnOrName, precision: int = 18, scale: int = 2) -> Column:
     """A signed decimal number rounded half-up to ``scale`` places, else NULL."""
     v = _col(c)
-    wide = F.try_cast(v, "decimal(38,10)")
+    wide = v.try_cast("decimal(38,10)")
     return F.when(v.rlike(DECIMAL_PATTERN),
-                  F.try_cast(F.round(wide, scale), f"decimal({precision},{scale})"))
+                  F.round(wide, scale).try_cast(f"decimal({precision},{scale})"))
 
 
 def parse_date(c: ColumnOrName) -> Column:
     """A valid ``yyyy-MM-dd`` date, else NULL."""
     v = _col(c)
-    return F.when(v.rlike(ISO_DATE_PATTERN), F.try_to_date(v, F.lit("yyyy-MM-dd")))
+    return F.when(v.rlike(ISO_DATE_PATTERN), F.try_to_date(v, "yyyy-MM-dd"))
 
 
 def parse_flag(c: ColumnOrName) -> Column:

@@ -316,7 +316,7 @@ def merge_snapshots(spark: SparkSession, incoming: DataFrame, table_root: str) -
     current = reduce_snapshots(staged, with_versions=True)
     (current.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("cal_dt").parquet(current_path))
-    P._fs_delete(spark, stage)
+    P.delete_path(spark, stage)
 
 
 def read_current_snapshots(spark: SparkSession, table_root: str, schema: T.StructType) -> DataFrame:

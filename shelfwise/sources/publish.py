@@ -107,7 +107,8 @@ def read_published(spark: SparkSession, name: str, date: dt.date | str | None =
     return spark.table(name).where(F.col(partition_col) == F.lit(value))
 
 
-def _fs_delete(spark: SparkSession, path: str) -> None:
+def delete_path(spark: SparkSession, path: str) -> None:
+    """Removes a folder this library wrote earlier in the same run (a stage)."""
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
     p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(p, True)
@@ -148,7 +149,7 @@ def upsert_partitions(spark: SparkSession, updates: DataFrame, table_path: str,
     (spark.read.schema(schema).parquet(stage)
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(*partition_cols).parquet(table_path))
-    _fs_delete(spark, stage)
+    delete_path(spark, stage)
 
 
 def write_marker(spark: SparkSession, path: str, value: str) -> None:

@@ -54,10 +54,10 @@ def read_csv_table(spark: SparkSession, path: str, schema: T.StructType,
         if isinstance(field.dataType, (T.IntegerType, T.LongType)):
             flag = F.lower(text)
             value = (F.when(flag == "true", F.lit(1)).when(flag == "false", F.lit(0))
-                     .otherwise(F.try_cast(text, field.dataType)))
+                     .otherwise(text.try_cast(field.dataType)))
             cols.append(value.cast(field.dataType).alias(field.name))
         else:
-            cols.append(F.try_cast(text, field.dataType).alias(field.name))
+            cols.append(text.try_cast(field.dataType).alias(field.name))
     named = {f.name.lower() for f in schema.fields}
     extra = [F.col(f"`{c}`") for c in raw.columns if c.lower() not in named]
     return raw.select(*cols, *extra)
