@@ -17,6 +17,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfwise.operators import metrics as M
 from shelfwise.operators.metrics import (
     low_stock_by_week,
     sales_totals,
@@ -94,3 +95,37 @@ def weekly_fact(sales: DataFrame, snapshots: DataFrame, calendar: DataFrame,
     lines, snaps = prepared_inputs(sales, snapshots, calendar)
     return assemble_fact(sales_totals(lines), stock_by_week(snaps),
                          low_stock_by_week(stock_matches(lines, snaps)), all_weeks)
+
+
+def fact_as_coded(sales: DataFrame, snapshots: DataFrame, calendar: DataFrame) -> DataFrame:
+    """The fact as first built: per-flag branches joined on the week key alone.
+
+    Each week key fans out to one row per combination of its branches' flag
+    rows (low flag; low and out flags; out flag of sale days), so its
+    columns must not be summed. The closing-stock branches use one snapshot
+    per day, which bounds the fan-out by the flag values alone.
+    """
+    lines, snaps = prepared_inputs(sales, snapshots, calendar)
+    matches = stock_matches(lines, snaps)
+    sales_k = M.sales_totals(lines)
+    stock = M.stock_by_week(snaps).where(F.col("yr_num").isNotNull())
+    low = M.potential_low_stock_impact_by_flag(matches)
+    total = M.total_low_stock_impact_by_flag(low, snaps)
+    no_stock = M.no_stock_impact_by_flag(matches)
+    instances = M.low_stock_instances_by_flag(low)
+    no_stock_inst = M.no_stock_instances_by_flag(total)
+    supply = M.weeks_of_supply_as_coded(
+        snaps.select(*K, "inventory_on_hand_qty", "cal_dt").join(
+            stock.select(*K, F.col("closing_dt").alias("cal_dt")), [*K, "cal_dt"]),
+        lines)
+    fact = (sales_k.select(*K, "total_sales_qty", "total_sales_amt", "avg_sales_price",
+                         "total_weekly_cost")
+            .join(stock.select(*K, "inventory_on_hand_qty", "inventory_on_order_qty",
+                               "store_in_stock_percent"), K, "left")
+            .join(low, K, "left")
+            .join(total.select(*K, "total_low_stock_impact"), K, "left")
+            .join(no_stock.select(*K, "no_stock_impact"), K, "left")
+            .join(instances.select(*K, "low_stock_instance"), K, "left")
+            .join(no_stock_inst.select(*K, "no_stock_instances"), K, "left")
+            .join(supply.select(*K, "weeks_on_hand_supply"), K, "left"))
+    return fact.select(*FACT_COLUMNS)

@@ -128,7 +128,10 @@ FROM keyed k LEFT JOIN low l
   ON l.yr_num = k.yr_num AND l.wk_num = k.wk_num AND l.store_key = k.store_key
  AND l.prod_key = k.prod_key
 """
-DAILY_WEEKLY_FACT_SQL = WEEKLY_FACT_SQL.replace("{join}", "LEFT JOIN")
+SALES_DRIVEN_FACT_SQL = WEEKLY_FACT_SQL.replace("{join}", "LEFT JOIN")
+# The published fact of today's run: the run date as yyyyMMdd text.
+DAILY_WEEKLY_FACT_SQL = (f"SELECT *, strftime(current_date, '%Y%m%d') AS date "
+                         f"FROM ({SALES_DRIVEN_FACT_SQL}) f")
 WEEKLY_FACT_ALL_WEEKS_SQL = WEEKLY_FACT_SQL.replace("{join}", "FULL JOIN")
 
 
@@ -210,7 +213,7 @@ def published_fact_latest(spark: SparkSession, root: str, requested: dt.date | s
 # Fact as of a cut-off date: the fact SQL over rows dated on or before it.
 def fact_as_of_sql(day: str) -> str:
     """The daily fact SQL restricted to rows dated on or before ``day`` (ISO text)."""
-    sql = DAILY_WEEKLY_FACT_SQL.replace(
+    sql = SALES_DRIVEN_FACT_SQL.replace(
         "FROM txn_lines GROUP BY ALL", f"FROM txn_lines WHERE trans_dt <= DATE '{day}' GROUP BY ALL")
     return sql.replace("FROM stock_snapshots) t",
                        f"FROM stock_snapshots WHERE cal_dt <= DATE '{day}') t")

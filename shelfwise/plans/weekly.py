@@ -10,10 +10,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwise.operators import metrics as M
-from shelfwise.operators.fact import weekly_fact
+from shelfwise.operators.fact import fact_as_coded, weekly_fact
 from shelfwise.operators.prepare import distinct_lines, low_stock, stock_matches, with_week
 from shelfwise.plans.common import PREPARED_SQL, prepared
-from shelfwise.schemas import FACT_COLUMNS, SALE_COLUMNS, SNAPSHOT_COLUMNS, WEEK_KEY
+from shelfwise.schemas import SALE_COLUMNS, SNAPSHOT_COLUMNS, WEEK_KEY
 from shelfwise.sources.tables import read_table
 
 K = WEEK_KEY
@@ -414,28 +414,7 @@ def weekly_fact_as_coded(spark: SparkSession, root: str) -> DataFrame:
     snapshot per day, so the fan-out stays bounded by the flag values: at
     most two low flags, three out flags in the week and three on sale days.
     """
-    lines, snaps = prepared(spark, root)
-    matches = stock_matches(lines, snaps)
-    sales = M.sales_totals(lines)
-    stock = M.stock_by_week(snaps).where(F.col("yr_num").isNotNull())
-    low = M.potential_low_stock_impact_by_flag(matches)
-    total = M.total_low_stock_impact_by_flag(low, snaps)
-    no_stock = M.no_stock_impact_by_flag(matches)
-    instances = M.low_stock_instances_by_flag(low)
-    no_stock_inst = M.no_stock_instances_by_flag(total)
-    supply = M.weeks_of_supply_as_coded(
-        snaps.select(*K, "inventory_on_hand_qty", "cal_dt").join(
-            stock.select(*K, F.col("closing_dt").alias("cal_dt")), [*K, "cal_dt"]),
-        lines)
-    fact = (sales.select(*K, "total_sales_qty", "total_sales_amt", "avg_sales_price",
-                         "total_weekly_cost")
-            .join(stock.select(*K, "inventory_on_hand_qty", "inventory_on_order_qty",
-                               "store_in_stock_percent"), K, "left")
-            .join(low, K, "left")
-            .join(total.select(*K, "total_low_stock_impact"), K, "left")
-            .join(no_stock.select(*K, "no_stock_impact"), K, "left")
-            .join(instances.select(*K, "low_stock_instance"), K, "left")
-            .join(no_stock_inst.select(*K, "no_stock_instances"), K, "left")
-            .join(supply.select(*K, "weeks_on_hand_supply"), K, "left"))
-    return fact.select(*FACT_COLUMNS)
+    return fact_as_coded(read_table(spark, root, "txn_lines"),
+                         read_table(spark, root, "stock_snapshots"),
+                         read_table(spark, root, "fiscal_days"))
 

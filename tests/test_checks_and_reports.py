@@ -52,7 +52,7 @@ def test_weekly_fact_all_weeks(spark, small_root, odd_root, which):
 
 def test_store_scorecard_ranks_fact_totals(spark, odd_root):
     got = spark_rows(R.store_scorecard(spark, odd_root, n=10))
-    fact = P.DAILY_WEEKLY_FACT_SQL
+    fact = P.SALES_DRIVEN_FACT_SQL
     want = duck_rows(odd_root, f"""
         WITH f AS ({fact}), s AS (
           SELECT store_key, sum(total_low_stock_impact) AS low, sum(no_stock_impact) AS lost
