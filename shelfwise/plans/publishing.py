@@ -231,7 +231,7 @@ def build_fact_table(spark: SparkSession, sales: DataFrame, snapshots: DataFrame
     """Stores the fact of rows loaded by ``high_water``, partitioned by week, and records the mark."""
     fact = weekly_fact(sales.where(F.col("loaded_at") <= F.lit(high_water)),
                        snapshots.where(F.col("snapshot_ts") <= F.lit(high_water)), calendar)
-    (fact.write.mode("overwrite").partitionBy("yr_num", "wk_num").parquet(table_path))
+    P.write_partitions(fact, table_path, ["yr_num", "wk_num"])
     P.write_marker(spark, f"{table_path}/_high_water_mark", high_water.isoformat())
 
 
@@ -291,40 +291,49 @@ def fact_incremental_refresh(spark: SparkSession, root: str, t0: dt.datetime | N
 # Current state of stock snapshots: one kept version per store, product and day.
 
 VERSIONS_KEY = ["cal_dt", "store_key", "prod_key"]
+MONTH = "cal_month"
+
+
+def _month(df: DataFrame) -> DataFrame:
+    return df.withColumn(MONTH, F.trunc("cal_dt", "month"))
 
 
 def merge_snapshots(spark: SparkSession, incoming: DataFrame, table_root: str) -> None:
     """Upserts snapshot rows into ``versions`` (every distinct row) and ``current`` tables.
 
-    Both are partitioned by day; only days present in ``incoming`` are
-    rewritten. ``current`` keeps, per day key, the version with the latest
-    ``snapshot_ts`` (then the greatest on-hand, on-order and flag, NULLs
-    last) and the count of distinct versions. Union, distinct and max are
-    order-free, so merging rows in any order, batches, or more than once
-    gives the same tables, and an older version arriving late never wins.
+    Both are partitioned by calendar month of ``cal_dt``; only months with
+    incoming rows are read and rewritten, which holds a daily batch with
+    late days to one or two partitions. ``current`` keeps, per day key, the
+    version with the latest ``snapshot_ts`` (then the greatest on-hand,
+    on-order and flag, NULLs last) and the count of distinct versions.
+    Union, distinct and max are order-free, so merging rows in any order,
+    in any batches, or more than once gives the same tables, and an older
+    version arriving late never wins.
     """
     versions_path, current_path = f"{table_root}/versions", f"{table_root}/current"
     schema = incoming.schema
-    days = incoming.select("cal_dt").distinct()
+    stored = T.StructType(schema.fields + [T.StructField(MONTH, T.DateType())])
+    incoming = _month(incoming)
     if P.path_exists(spark, versions_path):
-        old = spark.read.schema(schema).parquet(versions_path).join(days, "cal_dt", "left_semi")
+        months = incoming.select(MONTH).distinct()
+        old = spark.read.schema(stored).parquet(versions_path).join(months, MONTH, "left_semi")
         merged = old.unionByName(incoming).distinct()
     else:
         merged = incoming.distinct()
     stage = f"{table_root}/_staging/{uuid.uuid4().hex}"
     merged.write.parquet(stage)
-    staged = spark.read.schema(schema).parquet(stage)
-    (staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("cal_dt").parquet(versions_path))
-    current = reduce_snapshots(staged, with_versions=True)
-    (current.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("cal_dt").parquet(current_path))
+    staged = spark.read.schema(stored).parquet(stage)
+    P.write_partitions(staged, versions_path, [MONTH])
+    current = reduce_snapshots(staged.drop(MONTH), with_versions=True)
+    P.write_partitions(_month(current), current_path, [MONTH])
     P.delete_path(spark, stage)
 
 
 def read_current_snapshots(spark: SparkSession, table_root: str, schema: T.StructType) -> DataFrame:
-    full = T.StructType(schema.fields + [T.StructField("versions", T.LongType())])
-    return spark.read.schema(full).parquet(f"{table_root}/current")
+    """The current-state table: one kept version per store, product and day."""
+    full = T.StructType(schema.fields + [T.StructField("versions", T.LongType()),
+                                         T.StructField(MONTH, T.DateType())])
+    return spark.read.schema(full).parquet(f"{table_root}/current").drop(MONTH)
 
 
 def snapshot_current_state(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:

@@ -26,12 +26,6 @@ from shelfwise.functions.columns import (
 from shelfwise.schemas import INVENTORY_FEED_COLUMNS, SALES_FEED_COLUMNS
 from shelfwise.sources.publish import delete_path
 
-# A field is a run of quoted sections (a quote left open runs to the end of
-# the line) and characters other than comma and quote. Matching a comma
-# followed by a field, on the line with a comma put in front, yields every
-# field in order, empty ones included.
-FIELD_PATTERN = r',((?:"[^"]*"|"[^"]*$|[^,"])*)'
-
 KINDS = {"sales": SALES_FEED_COLUMNS, "inventory": INVENTORY_FEED_COLUMNS}
 
 
@@ -45,9 +39,28 @@ def clean_line(line: Column) -> Column:
 
 
 def split_fields(text: Column) -> Column:
-    """Comma-separated fields, commas inside double quotes kept, quotes dropped."""
-    fields = F.regexp_extract_all(F.concat(F.lit(","), text), F.lit(FIELD_PATTERN), 1)
-    return F.transform(fields, lambda f: F.regexp_replace(f, '"', ""))
+    """Comma-separated fields, commas inside double quotes kept, quotes dropped.
+
+    Splitting on the quote character gives pieces that alternate outside and
+    inside quotes (a quote left open runs to the end of the line). Folding
+    over them, an inside piece extends the current field, and an outside
+    piece is split on commas: its first part extends the current field and
+    each further part starts a new one. This is linear in the line length,
+    so even very long junk lines parse without deep regex backtracking.
+    """
+    pieces = F.split(text, '"', -1)
+    indexed = F.transform(pieces, lambda p, i: F.struct(p.alias("p"), i.alias("i")))
+
+    def fold(acc, x):
+        head = F.slice(acc, 1, F.size(acc) - 1)
+        last = F.element_at(acc, -1)
+        parts = F.split(x["p"], ",", -1)
+        inside = F.concat(head, F.array(F.concat(last, x["p"])))
+        outside = F.concat(head, F.array(F.concat(last, F.element_at(parts, 1))),
+                           F.slice(parts, 2, F.size(parts) - 1))
+        return F.when(x["i"] % 2 == 1, inside).otherwise(outside)
+
+    return F.aggregate(indexed, F.array(F.lit("")), fold)
 
 
 def _typed(kind: str, name: str, value: Column) -> Column:

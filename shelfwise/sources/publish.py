@@ -120,6 +120,21 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
 
 
+def write_partitions(df: DataFrame, table_path: str, partition_cols: list[str],
+                     compression: str | None = None) -> None:
+    """Overwrites the partitions present in ``df``, leaving the others untouched.
+
+    Rows are rebalanced by partition value first, so each partition is
+    written by few tasks instead of a file from every task; adaptive
+    execution splits a partition that is too large and packs small ones.
+    """
+    writer = (df.hint("rebalance", *partition_cols).write.mode("overwrite")
+              .option("partitionOverwriteMode", "dynamic"))
+    if compression:
+        writer = writer.option("compression", compression)
+    writer.partitionBy(*partition_cols).parquet(table_path)
+
+
 def upsert_partitions(spark: SparkSession, updates: DataFrame, table_path: str,
                       keys: list[str], partition_cols: list[str], schema: T.StructType) -> None:
     """Merges ``updates`` into a partitioned Parquet table, rewriting only touched partitions.
@@ -146,9 +161,7 @@ def upsert_partitions(spark: SparkSession, updates: DataFrame, table_path: str,
         merged = updates
     stage = f"{table_path}/_staging/{uuid.uuid4().hex}"
     merged.write.mode("overwrite").parquet(stage)
-    (spark.read.schema(schema).parquet(stage)
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(*partition_cols).parquet(table_path))
+    write_partitions(spark.read.schema(schema).parquet(stage), table_path, partition_cols)
     delete_path(spark, stage)
 
 
