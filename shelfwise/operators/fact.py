@@ -1,15 +1,16 @@
 """The weekly sales and stock fact: one row per fiscal week, store and product.
 
-Two aggregates and one join replace a chain of per-metric branches:
+Two pipelines and one join replace a chain of per-metric branches:
 
-1. Sales side: distinct lines grouped by the week key (metrics 1-3, 6).
-2. Stock side: reduced snapshots grouped by the week key (4, 5, 7, 12).
-3. Same-day matches: lines pre-aggregated by day key and quantity, joined to
-   the day's snapshot, then summed per day and per week key (8, 10, 11).
-4. The three are joined on the week key; 9 and 13 are derived from them.
+1. Sales side: distinct lines summed per day key and quantity, left-joined
+   to that day's reduced snapshot, summed per day (no shuffle) and then per
+   week key. This gives metrics 1-3 and 6 over all lines and 8, 10 and 11 over
+   lines with a same-day snapshot.
+2. Stock side: reduced snapshots summed per week key (4, 5, 7, 12).
+3. The two are joined on the week key; 9 and 13 are derived from them.
 
-All three sides are hash-partitioned on the week key by their own
-aggregation, so the final joins need no further shuffle.
+Both sides are hash-partitioned on the week key by their own aggregation,
+so the final join needs no further shuffle.
 """
 
 from __future__ import annotations
@@ -18,17 +19,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfwise.operators import metrics as M
-from shelfwise.operators.metrics import (
-    low_stock_by_week,
-    sales_totals,
-    stock_by_week,
-    total_low_stock_impact,
-    weeks_of_supply,
-)
+from shelfwise.operators.metrics import stock_by_week, total_low_stock_impact, weeks_of_supply
 from shelfwise.operators.prepare import (
     distinct_lines,
+    line_groups,
     reduce_snapshots,
     stock_matches,
+    with_same_day_stock,
     with_week,
 )
 from shelfwise.schemas import FACT_COLUMNS, WEEK_KEY
@@ -46,55 +43,60 @@ def prepared_inputs(sales: DataFrame, snapshots: DataFrame,
     return lines, snaps
 
 
-def assemble_fact(sales_k: DataFrame, stock_k: DataFrame, low_k: DataFrame,
-                  all_weeks: bool = False) -> DataFrame:
-    """Joins the three per-week sides and derives the combined metrics.
+def assemble_fact(sold_k: DataFrame, stock_k: DataFrame, all_weeks: bool = False) -> DataFrame:
+    """Joins the per-week sales side and stock side and derives the combined metrics.
 
     By default the fact is driven by sales: a week key without sale lines has
     no row, and weeks unknown to the calendar keep their sales totals with
     NULL stock columns. With ``all_weeks`` every key with a snapshot is added
-    too, with NULL sales columns.
+    too, with NULL sales columns; keys compare NULL-safely, so a NULL-week key
+    is still one row.
     """
-    sold = sales_k.withColumn("_sold", F.lit(True))
-    stock_known = stock_k.where(F.col("yr_num").isNotNull())
+    sold = sold_k.withColumn("_sold", F.lit(True))
     if not all_weeks:
-        fact = sold.join(stock_known, K, "left")
+        fact = sold.join(stock_k.where(F.col("yr_num").isNotNull()), K, "left")
+        stock = {c: F.col(c) for c in STOCK_COLUMNS}
     else:
-        fact = sold.join(stock_known, K, "full")
-        # Snapshots on dates missing from the calendar form NULL-week keys;
-        # they join nothing, and a NULL-week key with sales keeps NULL stock.
-        sold_unknown = sold.where(F.col("yr_num").isNull()).select(*K)
-        stock_unknown = stock_k.where(F.col("yr_num").isNull()).join(
-            sold_unknown, [stock_k[c].eqNullSafe(sold_unknown[c]) for c in K], "left_anti")
-        fact = fact.unionByName(stock_unknown, allowMissingColumns=True)
-    fact = fact.join(low_k, K, "left")
+        s, st = sold.alias("s"), stock_k.alias("st")
+        cond = [F.col(f"s.{c}").eqNullSafe(F.col(f"st.{c}")) for c in K]
+        fact = s.join(st, cond, "full").select(
+            *[F.coalesce(F.col(f"s.{c}"), F.col(f"st.{c}")).alias(c) for c in K],
+            *[F.col(f"s.{c}") for c in sold.columns if c not in K],
+            *[F.col(f"st.{c}") for c in STOCK_COLUMNS])
+        hidden = F.col("_sold") & F.col("yr_num").isNull()
+        stock = {c: F.when(~F.coalesce(hidden, F.lit(False)), F.col(c)) for c in STOCK_COLUMNS}
+    on_hand, out_days = stock["inventory_on_hand_qty"], stock["no_stock_instances"]
     return fact.select(
         *K,
         "total_sales_qty",
         "total_sales_amt",
         "avg_sales_price",
-        "inventory_on_hand_qty",
-        "inventory_on_order_qty",
+        on_hand.alias("inventory_on_hand_qty"),
+        stock["inventory_on_order_qty"].alias("inventory_on_order_qty"),
         "total_weekly_cost",
-        "store_in_stock_percent",
+        stock["store_in_stock_percent"].alias("store_in_stock_percent"),
         "low_stock_flg",
         "potential_low_stock_impact",
-        total_low_stock_impact(F.col("low_stock_instance"), F.col("no_stock_instances"))
-        .alias("total_low_stock_impact"),
+        total_low_stock_impact(F.col("low_stock_instance"), out_days).alias("total_low_stock_impact"),
         "no_stock_impact",
         "low_stock_instance",
-        "no_stock_instances",
-        weeks_of_supply(F.col("inventory_on_hand_qty"), F.col("total_sales_qty"))
-        .alias("weeks_on_hand_supply"),
+        out_days.alias("no_stock_instances"),
+        weeks_of_supply(on_hand, F.col("total_sales_qty")).alias("weeks_on_hand_supply"),
     ).select(*FACT_COLUMNS)
 
 
 def weekly_fact(sales: DataFrame, snapshots: DataFrame, calendar: DataFrame,
                 all_weeks: bool = False) -> DataFrame:
-    """The weekly fact from raw sale lines, raw snapshots and the fiscal calendar."""
+    """The weekly fact from raw sale lines, raw snapshots and the fiscal calendar.
+
+    One pipeline per input: lines are deduplicated, summed per day key and
+    quantity, matched to the day's snapshot and summed per day and week;
+    snapshots are reduced once and summed per week. The reduction's shuffle
+    is shared by the match and the weekly stock sums.
+    """
     lines, snaps = prepared_inputs(sales, snapshots, calendar)
-    return assemble_fact(sales_totals(lines), stock_by_week(snaps),
-                         low_stock_by_week(stock_matches(lines, snaps)), all_weeks)
+    sold = M.sold_by_week(with_same_day_stock(line_groups(lines), snaps))
+    return assemble_fact(sold, stock_by_week(snaps), all_weeks)
 
 
 def fact_as_coded(sales: DataFrame, snapshots: DataFrame, calendar: DataFrame) -> DataFrame:

@@ -90,6 +90,44 @@ def low_stock_by_week(matches: DataFrame) -> DataFrame:
             .drop("_gap"))
 
 
+def sold_by_week(groups_with_stock: DataFrame) -> DataFrame:
+    """Sales totals and same-day stock metrics per week key, in one pass.
+
+    Input: ``with_same_day_stock`` rows. They are summed per day first (no
+    shuffle: the rows are partitioned by day key), then per week key. The
+    stock metrics (low flag, potential impact, low days, revenue on
+    out-of-stock days) are NULL for a key with no line matched to a
+    same-day snapshot.
+    """
+    g = groups_with_stock
+    matched = F.col("matched")
+    days = (g.groupBy(*MATCH_KEY, *WEEK)
+            .agg(F.sum(F.col("sales_qty") * F.col("n_lines")).alias("qty"),
+                 F.sum("amt_sum").alias("amt"),
+                 F.sum("cost_sum").alias("cost"),
+                 F.sum("ship_sum").alias("ship"),
+                 F.sum("n_lines").alias("n_lines"),
+                 F.sum(F.when(matched, F.col("n_lines"))).alias("matched_lines"),
+                 F.max("low_stock_flg").alias("day_low"),
+                 F.sum(F.when(F.col("low_stock_flg") == 1, F.col("gap_sum"))).alias("day_gap"),
+                 F.sum(F.when(matched & (F.col("out_of_stock_flg") == 1), F.col("amt_sum")))
+                 .alias("day_out_amt")))
+    flag = F.max("day_low")
+    return (days.groupBy(*K)
+            .agg(F.sum("qty").cast("decimal(28,2)").alias("total_sales_qty"),
+                 F.sum("amt").cast("decimal(28,2)").alias("total_sales_amt"),
+                 (F.sum("cost") + F.sum("ship")).cast("decimal(29,2)").alias("total_weekly_cost"),
+                 F.sum("n_lines").alias("n_lines"),
+                 F.sum("matched_lines").alias("matched_lines"),
+                 flag.alias("low_stock_flg"),
+                 F.when(flag == 1, F.sum("day_gap")).when(flag == 0, F.lit(0))
+                 .cast("decimal(29,2)").alias("potential_low_stock_impact"),
+                 F.when(F.sum("matched_lines") > 0, F.coalesce(F.sum("day_out_amt"), F.lit(0)))
+                 .cast("decimal(28,2)").alias("no_stock_impact"),
+                 F.sum("day_low").cast("bigint").alias("low_stock_instance"))
+            .withColumn("avg_sales_price", ratio("total_sales_amt", "total_sales_qty")))
+
+
 def total_low_stock_impact(low_days, out_days):
     """Days with a low-stock sale plus days out of stock (metric 9)."""
     return (F.coalesce(low_days, F.lit(0)).cast("bigint") + out_days).cast("bigint")

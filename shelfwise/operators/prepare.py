@@ -47,9 +47,14 @@ def reduce_snapshots(snapshots: DataFrame, with_versions: bool = False) -> DataF
     is "latest, then greatest on-hand, on-order and flag, NULLs last". The
     remaining columns break any further tie, so the pick is deterministic.
     With ``with_versions`` the result also counts the distinct rows per key.
+    A snapshot without a full day key cannot be placed and is left out; the
+    filter is stated here so that every consumer of the reduction plans the
+    same scan and Spark shares one shuffle between them.
     """
     order = snapshot_order(snapshots.columns)
-    source = snapshots.distinct() if with_versions else snapshots
+    keyed = snapshots.where(F.col("cal_dt").isNotNull() & F.col("store_key").isNotNull()
+                            & F.col("prod_key").isNotNull())
+    source = keyed.distinct() if with_versions else keyed
     aggs = [F.max(F.struct(*order)).alias("_kept")]
     if with_versions:
         aggs.append(F.count(F.lit(1)).alias("versions"))
@@ -114,3 +119,42 @@ def stock_matches(lines: DataFrame, snapshots: DataFrame) -> DataFrame:
     return (matched
             .withColumn("low_stock_flg", low_stock("inventory_on_hand_qty", "sales_qty"))
             .withColumn("gap_sum", gap))
+
+
+def line_groups(lines: DataFrame) -> DataFrame:
+    """Distinct lines (with their week) summed per day key, week and quantity.
+
+    Every line of a group compares the same quantity with the same day's
+    stock, so the group is low or not as a whole, and its sums give both the
+    week's sales totals and its stock-match metrics. Map-side partial
+    aggregation turns a hot store-product-day into a few rows before any
+    shuffle.
+    """
+    return (lines.groupBy(*MATCH_KEY, *WEEK, "sales_qty")
+            .agg(F.sum("sales_amt").alias("amt_sum"),
+                 F.count("sales_amt").alias("amt_n"),
+                 F.sum("sales_cost").alias("cost_sum"),
+                 F.sum("ship_cost").alias("ship_sum"),
+                 F.count(F.lit(1)).alias("n_lines")))
+
+
+def with_same_day_stock(groups: DataFrame, snapshots: DataFrame) -> DataFrame:
+    """Line groups left-joined to the reduced snapshot of their day.
+
+    Only groups in a fiscal week match; the others keep NULL stock columns
+    and ``matched`` false. The join keeps the groups' day-key partitioning,
+    so per-day sums after it need no shuffle.
+    """
+    stock = snapshots.select(F.col("cal_dt").alias("_dt"), F.col("store_key").alias("_sk"),
+                             F.col("prod_key").alias("_pk"), "inventory_on_hand_qty",
+                             "out_of_stock_flg")
+    cond = [groups["trans_dt"] == stock["_dt"], groups["store_key"] == stock["_sk"],
+            groups["prod_key"] == stock["_pk"], groups["yr_num"].isNotNull()]
+    joined = groups.join(stock, cond, "left")
+    matched = F.col("_dt").isNotNull()
+    gap = F.when(F.col("amt_n") > 0,
+                 F.col("amt_sum") - F.col("inventory_on_hand_qty") * F.col("amt_n"))
+    return (joined.withColumn("matched", matched)
+            .withColumn("low_stock_flg", F.when(matched, low_stock("inventory_on_hand_qty", "sales_qty")))
+            .withColumn("gap_sum", gap)
+            .drop("_dt", "_sk", "_pk"))
