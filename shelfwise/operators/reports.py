@@ -200,13 +200,18 @@ def late_sales_restatement(lines: DataFrame, calendar: DataFrame, grace_days: in
                       "late_lines", "max_delay_days")
 
 
-def approx_baskets_per_store_week(lines_with_week: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Estimated distinct baskets per store and week (HyperLogLog++)."""
+def approx_baskets_per_store_week(lines_with_week: DataFrame, rsd: float = 0.005) -> DataFrame:
+    """Estimated distinct baskets per store and week (HyperLogLog++).
+
+    At ``rsd`` 0.005 the sketch keeps 2^16 registers (about 52 KB) per group
+    and merges partial sketches across tasks, so a hot store never gathers
+    its baskets in one place; typical error is half a percent.
+    """
     return (lines_with_week.groupBy(*WEEK, "store_key")
             .agg(F.approx_count_distinct("trans_id", rsd).cast("double").alias("approx_baskets")))
 
 
-def approx_distinct_products_per_store_week(lines_with_week: DataFrame, rsd: float = 0.01) -> DataFrame:
+def approx_distinct_products_per_store_week(lines_with_week: DataFrame, rsd: float = 0.005) -> DataFrame:
     """Estimated distinct products sold per store and week (HyperLogLog++)."""
     return (lines_with_week.groupBy(*WEEK, "store_key")
             .agg(F.approx_count_distinct("prod_key", rsd).cast("double").alias("approx_products")))

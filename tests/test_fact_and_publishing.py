@@ -250,3 +250,44 @@ def test_csv_extract_typed_by_name(spark, tmp_path):
         T.StructField("out_of_stock_flg", T.IntegerType())])
     rows = sorted(tuple(r) for r in read_csv_table(spark, str(path), schema).collect())
     assert rows == [(dt.date(2024, 1, 5), 1, 1, None, 1), (dt.date(2024, 1, 5), 1, 2, D("7.50"), 0)]
+
+
+def test_null_closing_stock_stays_null(spark, golden):
+    sales, snaps, cal = golden
+    blanked = snaps.withColumn("inventory_on_hand_qty", F.when(
+        (F.col("store_key") == 1) & (F.col("prod_key") == 1) & (F.col("cal_dt") == _day("2024-01-07")),
+        F.lit(None)).otherwise(F.col("inventory_on_hand_qty")))
+    row = weekly_fact(sales, blanked, cal).where(
+        "store_key = 1 AND prod_key = 1 AND wk_num = 1").first()
+    assert row["inventory_on_hand_qty"] is None and row["weeks_on_hand_supply"] is None
+
+
+def test_cut_off_keeps_rows_on_or_before(golden):
+    from shelfwise.operators.prepare import cut_off
+    sales, snaps, _ = golden
+    assert cut_off(sales, "trans_dt", "2024-01-02").count() == 6
+    assert cut_off(snaps, "cal_dt", "2024-01-02").count() == 4
+
+
+def test_manifest_names_and_incomplete_drops(spark):
+    listing = spark.createDataFrame([
+        ("landing/daily/sales_2024-01-5.csv", 10), ("landing/daily/store_20240105.csv", 0),
+        ("landing/daily/calendar_20240105.csv", 5), ("landing/daily/inventory_20240105.csv", 5),
+        ("landing/daily/product_20240105.csv/part-0.csv", 5),
+        ("landing/daily/product_20240105.csv/_SUCCESS", 0),
+        ("landing/daily/Sales_20240105.CSV", 5), ("landing/daily/sales_20240105.csv.tmp", 5),
+        ("landing/archive/sales_20240105.csv", 5), ("landing/daily/sales_2024-01-05.csv", 5),
+    ], "path string, size_bytes long")
+    manifest = {r["path"]: r for r in L.file_manifest(listing).collect()}
+    dashed = manifest["landing/daily/sales_2024-01-5.csv"]
+    assert (dashed["extract"], dashed["extract_date"], dashed["name_form"]) == (
+        "sales", dt.date(2024, 1, 5), "dashed")
+    assert manifest["landing/daily/product_20240105.csv/part-0.csv"]["in_folder"]
+    assert not manifest["landing/daily/product_20240105.csv/_SUCCESS"]["counts"]
+    for stray in ("landing/daily/Sales_20240105.CSV", "landing/daily/sales_20240105.csv.tmp",
+                  "landing/archive/sales_20240105.csv", "landing/daily/sales_2024-01-05.csv"):
+        assert manifest[stray]["extract"] is None and not manifest[stray]["counts"]
+    ready = L.feed_readiness(L.file_manifest(listing)).collect()
+    assert len(ready) == 1 and not ready[0]["ready"]
+    assert ready[0]["missing_tables"] == ["store"]
+    assert ready[0]["table_paths"]["product"] == "landing/daily/product_20240105.csv"
