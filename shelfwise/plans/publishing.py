@@ -14,8 +14,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from shelfwise.operators.fact import weekly_fact
-from shelfwise.operators.prepare import cut_off, reduce_snapshots, with_week
+from shelfwise.operators import metrics as M
+from shelfwise.operators.fact import assemble_fact, prepared_inputs, weekly_fact
+from shelfwise.operators.prepare import (
+    cut_off,
+    line_groups,
+    reduce_snapshots,
+    with_same_day_stock,
+    with_week,
+)
 from shelfwise.plans.common import PREPARED_SQL
 from shelfwise.schemas import EXTRACT_TABLES, FACT_COLUMNS, WEEK_KEY
 from shelfwise.session import run_folder
@@ -180,10 +187,25 @@ def default_run_dates(spark: SparkSession, snapshots: DataFrame, count: int = 3,
 def publish_history(spark: SparkSession, sales: DataFrame, snapshots: DataFrame,
                     calendar: DataFrame, fact_root: str, run_dates: list,
                     table: str = FACT_TABLE) -> DataFrame:
-    """Publishes the fact as of each run date (rows dated on or before it) as its partition."""
+    """Publishes the fact as of each run date (rows dated on or before it) as its partition.
+
+    A line's date is part of its identity and a snapshot's date part of its
+    day key, so deduplicating lines, grouping them by day key and quantity and
+    reducing snapshots do not depend on the run date. They are done once and
+    staged in a hidden folder of this run; each run date then filters the
+    staged rows by date (pushed into the scan) and only sums and joins.
+    """
+    lines, snaps = prepared_inputs(sales, snapshots, calendar)
+    stage = f"{fact_root}/_stage/{uuid.uuid4().hex}"
+    line_groups(lines).write.parquet(f"{stage}/groups")
+    snaps.write.parquet(f"{stage}/snaps")
+    groups = spark.read.parquet(f"{stage}/groups")
+    kept = spark.read.parquet(f"{stage}/snaps")
     for day in sorted(run_dates):
-        fact = weekly_fact(cut_off(sales, "trans_dt", day), cut_off(snapshots, "cal_dt", day), calendar)
-        P.write_fact(fact, fact_root, day)
+        day_snaps = cut_off(kept, "cal_dt", day)
+        sold = M.sold_by_week(with_same_day_stock(cut_off(groups, "trans_dt", day), day_snaps))
+        P.write_fact(assemble_fact(sold, M.stock_by_week(day_snaps)), fact_root, day)
+    P.delete_path(spark, stage)
     return P.register_table(spark, table, fact_root, PUBLISHED_SCHEMA)
 
 
