@@ -234,3 +234,32 @@ def approx_basket_value_percentiles(baskets: DataFrame, accuracy: int = 10000) -
             .select("store_key", "yr_num", "n_baskets", F.col("_q")[0].alias("p50_basket_amt"),
                     F.col("_q")[1].alias("p90_basket_amt")))
 
+
+
+def weekly_region_category(fact: DataFrame, shops: DataFrame, products: DataFrame) -> DataFrame:
+    """Weekly revenue, cost and stock-out figures per store region and product category.
+
+    The drill-down above store and product: summed fact rows, with the
+    number of stores and products behind each cell. Unknown stores or
+    products fall into a NULL region or category.
+    """
+    regions = shops.select("store_key", "region")
+    cats = products.select("prod_key", "category")
+    return (fact.join(regions, "store_key", "left").join(cats, "prod_key", "left")
+            .groupBy(*WEEK, "region", "category")
+            .agg(F.sum("total_sales_amt").cast("decimal(38,2)").alias("revenue"),
+                 F.sum("total_weekly_cost").cast("decimal(38,2)").alias("cost"),
+                 F.sum("no_stock_instances").alias("out_of_stock_days"),
+                 F.sum("no_stock_impact").cast("decimal(38,2)").alias("lost_revenue"),
+                 F.count_distinct("store_key").alias("n_stores"),
+                 F.count_distinct("prod_key").alias("n_products")))
+
+
+def stock_cover_alerts(fact: DataFrame, max_weeks: float = 1.0) -> DataFrame:
+    """Store-product weeks that sold but close with less than ``max_weeks`` of supply
+    and nothing on order, for replenishment."""
+    return (fact.where((F.col("weeks_on_hand_supply") < max_weeks)
+                       & (F.col("inventory_on_order_qty") == 0)
+                       & (F.col("total_sales_qty") > 0))
+            .select(*WEEK_KEY, "total_sales_qty", "inventory_on_hand_qty",
+                    "inventory_on_order_qty", "weeks_on_hand_supply"))

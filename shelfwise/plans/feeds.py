@@ -185,3 +185,30 @@ FROM ({parsed_feed_sql(kind)}) p GROUP BY source_file""")
 
 
 FEED_QUALITY_REPORT_SQL = feed_quality_report_sql()
+
+
+def feed_arrival_lateness(spark: SparkSession, root: str, deadline_hour: int = 3) -> DataFrame:
+    """Per extract date and extract: when it landed and how many minutes after the deadline."""
+    listing = read_table(spark, root, "landed_files")
+    return L.arrival_lateness(L.file_manifest(listing), listing, deadline_hour)
+
+
+FEED_ARRIVAL_LATENESS_SQL = f"""
+WITH man AS ({FEED_FILE_MANIFEST_SQL}), c AS (
+  SELECT m.extract_date AS run_date, m.extract, m.name_form,
+         regexp_extract(m.path, '^(landing/daily/[^/]+\\.csv)', 1) AS unit, l.modified_at
+  FROM man m JOIN landed_files l USING (path) WHERE m.counts
+), u AS (
+  SELECT run_date, extract, name_form, unit, max(modified_at) AS landed_at FROM c GROUP BY ALL
+), ch AS (
+  SELECT run_date, extract,
+         arg_min(unit, (CASE WHEN name_form = 'compact' THEN 0 ELSE 1 END, unit)) AS path,
+         arg_min(landed_at, (CASE WHEN name_form = 'compact' THEN 0 ELSE 1 END, unit)) AS landed_at
+  FROM u GROUP BY ALL
+)
+SELECT run_date, extract, path, landed_at,
+       CAST(greatest(floor(epoch(landed_at - (CAST(run_date AS TIMESTAMPTZ) + INTERVAL 3 HOUR)) / 60), 0)
+            AS BIGINT) AS minutes_late,
+       landed_at <= CAST(run_date AS TIMESTAMPTZ) + INTERVAL 3 HOUR AS on_time
+FROM ch
+"""

@@ -9,6 +9,7 @@ from shelfwise.operators import reports as R
 from shelfwise.operators.fact import weekly_fact
 from shelfwise.operators.prepare import distinct_lines, stock_matches, with_week
 from shelfwise.plans.common import PREPARED_SQL, prepared
+from shelfwise.plans.publishing import SALES_DRIVEN_FACT_SQL
 from shelfwise.sources.tables import read_table
 
 
@@ -292,3 +293,39 @@ BASKET_VALUES_SQL = PREPARED_SQL + """
 )
 SELECT b.store_key, c.yr_num, b.value FROM b JOIN fiscal_days c ON c.cal_dt = b.first_dt
 """
+
+
+def _fact(spark: SparkSession, root: str) -> DataFrame:
+    return weekly_fact(read_table(spark, root, "txn_lines"),
+                       read_table(spark, root, "stock_snapshots"),
+                       read_table(spark, root, "fiscal_days"))
+
+
+def weekly_region_category(spark: SparkSession, root: str) -> DataFrame:
+    """Weekly revenue, cost, out-of-stock days and lost revenue per region and category."""
+    return R.weekly_region_category(_fact(spark, root), read_table(spark, root, "shops"),
+                                    read_table(spark, root, "products"))
+
+
+def stock_cover_alerts(spark: SparkSession, root: str, max_weeks: float = 1.0) -> DataFrame:
+    """Store-product weeks closing with under ``max_weeks`` of supply and nothing on order."""
+    return R.stock_cover_alerts(_fact(spark, root), max_weeks)
+
+
+WEEKLY_REGION_CATEGORY_SQL = f"""
+WITH f AS ({SALES_DRIVEN_FACT_SQL})
+SELECT f.yr_num, f.wk_num, s.region, p.category, sum(total_sales_amt) AS revenue,
+       sum(total_weekly_cost) AS cost, sum(no_stock_instances) AS out_of_stock_days,
+       sum(no_stock_impact) AS lost_revenue, count(DISTINCT f.store_key) AS n_stores,
+       count(DISTINCT f.prod_key) AS n_products
+FROM f LEFT JOIN shops s ON s.store_key = f.store_key
+LEFT JOIN products p ON p.prod_key = f.prod_key
+GROUP BY f.yr_num, f.wk_num, s.region, p.category
+"""
+
+STOCK_COVER_ALERTS_SQL = f"""
+WITH f AS ({SALES_DRIVEN_FACT_SQL})
+SELECT yr_num, wk_num, store_key, prod_key, total_sales_qty, inventory_on_hand_qty,
+       inventory_on_order_qty, weeks_on_hand_supply
+FROM f WHERE weeks_on_hand_supply < 1.0 AND inventory_on_order_qty = 0 AND total_sales_qty > 0
+"""

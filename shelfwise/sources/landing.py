@@ -105,3 +105,27 @@ def dispatch_gate(readiness: DataFrame, run_date: dt.date | str,
         return "alert"
     (launch if row["action"] == "launch" else alert)(row["payload"])
     return row["action"]
+
+
+def arrival_lateness(manifest: DataFrame, listing: DataFrame, deadline_hour: int = 3) -> DataFrame:
+    """When each extract of each day landed, against a deadline hour on its own date (UTC).
+
+    An extract landed when its last counting file did (a folder lands with
+    its last piece); ``minutes_late`` is 0 for an extract on time.
+    """
+    unit = F.regexp_extract("path", r"^(landing/daily/[^/]+\.csv)", 1)
+    counted = (manifest.where("counts").join(listing.select("path", "modified_at"), "path")
+               .select(F.col("extract_date").alias("run_date"), "extract", "name_form",
+                       unit.alias("unit"), "modified_at"))
+    per_unit = counted.groupBy("run_date", "extract", "name_form", "unit").agg(
+        F.max("modified_at").alias("landed_at"))
+    chosen = (per_unit.groupBy("run_date", "extract")
+              .agg(F.min(F.struct(F.when(F.col("name_form") == "compact", 0).otherwise(1),
+                                  "unit", "landed_at")).alias("_c"))
+              .select("run_date", "extract", F.col("_c.unit").alias("path"),
+                      F.col("_c.landed_at").alias("landed_at")))
+    deadline = F.to_timestamp(F.col("run_date")) + F.make_interval(hours=F.lit(deadline_hour))
+    late = F.floor((F.unix_micros("landed_at") - F.unix_micros(deadline)) / 60_000_000)
+    return chosen.select("run_date", "extract", "path", "landed_at",
+                         F.greatest(late, F.lit(0)).cast("bigint").alias("minutes_late"),
+                         (F.col("landed_at") <= deadline).alias("on_time"))

@@ -33,6 +33,8 @@ CASES = [
     (R.top_products_per_store, R.TOP_PRODUCTS_PER_STORE_SQL),
     (R.store_week_stock_health, R.STORE_WEEK_STOCK_HEALTH_SQL),
     (R.late_sales_restatement, R.LATE_SALES_RESTATEMENT_SQL),
+    (R.weekly_region_category, R.WEEKLY_REGION_CATEGORY_SQL),
+    (R.stock_cover_alerts, R.STOCK_COVER_ALERTS_SQL),
 ]
 
 

@@ -20,6 +20,12 @@ def test_readiness(spark, small_root, odd_root, which):
     check_against_sql(FE.feed_readiness(spark, root), root, FE.FEED_READINESS_SQL)
 
 
+@pytest.mark.parametrize("which", ["small", "odd"])
+def test_arrival_lateness(spark, small_root, odd_root, which):
+    root = small_root if which == "small" else odd_root
+    check_against_sql(FE.feed_arrival_lateness(spark, root), root, FE.FEED_ARRIVAL_LATENESS_SQL)
+
+
 @pytest.mark.parametrize("job,sql", [
     (FE.sales_feed_load, FE.SALES_FEED_LOAD_SQL),
     (FE.inventory_feed_load, FE.INVENTORY_FEED_LOAD_SQL),
