@@ -20,18 +20,20 @@ def _profit():
     return (F.col("revenue") - F.col("expense")).alias("profit")
 
 
-def revenue_expense_rollup(weekly: DataFrame) -> DataFrame:
-    """Revenue, expense and profit by year, week and store, with week, year and grand totals.
+def revenue_expense_rollup(weekly: DataFrame,
+                           by: tuple[str, ...] = ("yr_num", "wk_num", "store_key")) -> DataFrame:
+    """Revenue, expense and profit rolled up over ``by``, with every subtotal level.
 
-    ``grouping_level`` tells subtotals from NULL-week groups: 0 per store,
-    1 per week, 2 per year, 3 for the grand total.
+    By default: per year, week and store, then per week, per year and a grand
+    total. ``grouping_level`` counts the rolled-up columns (0 for the finest
+    rows), which tells a subtotal from a group whose key is NULL.
     """
-    return (weekly.rollup(*WEEK, "store_key")
+    level = sum((F.grouping(c) for c in by[1:]), F.grouping(by[0]))
+    return (weekly.rollup(*by)
             .agg(F.sum("total_sales_amt").alias("revenue"),
                  F.sum("total_weekly_cost").alias("expense"),
-                 (F.grouping("yr_num") + F.grouping("wk_num") + F.grouping("store_key"))
-                 .cast("int").alias("grouping_level"))
-            .select(*WEEK, "store_key", "grouping_level", "revenue", "expense", _profit()))
+                 level.cast("int").alias("grouping_level"))
+            .select(*by, "grouping_level", "revenue", "expense", _profit()))
 
 
 def revenue_expense_by_brand(weekly: DataFrame, products: DataFrame) -> DataFrame:

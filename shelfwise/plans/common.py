@@ -9,7 +9,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfwise.operators.fact import prepared_inputs
-from shelfwise.sources.tables import read_table
+from shelfwise.sources.tables import read_table, register_table_views, register_views
+
+
+def register_prepared_views(spark: SparkSession, root: str) -> list[str]:
+    """The landed tables plus ``sales`` (distinct lines with week) and ``inventory``
+    (reduced snapshots with week) as temporary views, for SQL users."""
+    lines, snaps = prepared(spark, root)
+    register_table_views(spark, root)
+    return register_views(spark, {"sales": lines, "inventory": snaps})
 
 
 def prepared(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:

@@ -144,14 +144,16 @@ WEEKLY_FACT_ALL_WEEKS_SQL = WEEKLY_FACT_SQL.replace("{join}", "FULL JOIN")
 
 def dimension_publish(spark: SparkSession, root: str, run_date: dt.date | str | None = None,
                       out_root: str | None = None) -> DataFrame:
-    """Writes store, product and calendar unchanged as dated CSV; reports rows written."""
+    """Writes store, product and calendar unchanged as dated CSV; reports rows written.
+
+    The counts are observed while the files are written, so the report
+    costs no second pass over the data.
+    """
     out = out_root or run_folder(spark, "dimensions")
     day = run_date or _today()
-    counts = []
-    for name, table in DIMENSIONS.items():
-        path = P.write_dimension(read_table(spark, root, table), out, name, day)
-        counts.append(P.count_csv_rows(spark, path).select(F.lit(name).alias("dimension"), "row_count"))
-    return counts[0].unionByName(counts[1]).unionByName(counts[2])
+    counts = [(name, P.write_dimension(read_table(spark, root, table), out, name, day))
+              for name, table in DIMENSIONS.items()]
+    return spark.createDataFrame(counts, "dimension string, row_count bigint")
 
 
 def snapshot_export(spark: SparkSession, root: str, as_of: dt.date | str | None = None,
@@ -162,19 +164,9 @@ def snapshot_export(spark: SparkSession, root: str, as_of: dt.date | str | None
     out; the three dimensions go whole. Rows are copied as they are.
     """
     out = out_root or run_folder(spark, "export")
-    day = as_of or _today()
-    date_cols = {"txn_lines": "trans_dt", "stock_snapshots": "cal_dt"}
-    parts = []
-    for name, table in EXTRACT_TABLES.items():
-        df = read_table(spark, root, table)
-        if table in date_cols:
-            df = cut_off(df, date_cols[table], day)
-        path = P.export_csv(df, out, name, day, single_file)
-        parts.append(P.count_csv_rows(spark, path).select(F.lit(name).alias("table_name"), "row_count"))
-    result = parts[0]
-    for p in parts[1:]:
-        result = result.unionByName(p)
-    return result
+    tables = {name: read_table(spark, root, table) for name, table in EXTRACT_TABLES.items()}
+    return P.export_snapshot(spark, tables, out, as_of or _today(),
+                             {"sales": "trans_dt", "inventory": "cal_dt"}, single_file)
 
 
 def default_run_dates(spark: SparkSession, snapshots: DataFrame, count: int = 3,

@@ -10,7 +10,7 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -33,32 +33,58 @@ def write_fact(fact: DataFrame, root: str, run_date: dt.date | str, files: int |
     return f"{root}/date={yyyymmdd(run_date)}"
 
 
-def write_dimension(df: DataFrame, root: str, name: str, run_date: dt.date | str) -> str:
-    """Writes a dimension unchanged as headered CSV under ``root/name/date=yyyyMMdd``."""
+def write_dimension(df: DataFrame, root: str, name: str, run_date: dt.date | str) -> int:
+    """Writes a dimension unchanged as headered CSV under ``root/name/date=yyyyMMdd``.
+
+    Returns the number of data rows written, observed during the write.
+    """
     path = f"{root}/{name}/date={yyyymmdd(run_date)}"
-    df.write.mode("overwrite").option("header", "true").csv(path)
-    return path
+    return _write_counted(df, lambda out: out.write.mode("overwrite").option("header", "true").csv(path))
 
 
-def count_csv_rows(spark: SparkSession, path: str) -> DataFrame:
-    """Data rows in headered CSV files, counted from the files themselves."""
-    return (spark.read.option("header", "true").option("multiLine", "true").csv(path)
-            .agg(F.count(F.lit(1)).alias("row_count")))
+def _write_counted(df: DataFrame, write) -> int:
+    """Runs ``write`` on ``df`` and returns the rows it wrote, counted in the same pass."""
+    seen = Observation(f"rows_{uuid.uuid4().hex}")
+    write(df.observe(seen, F.count(F.lit(1)).alias("rows")))
+    return int(seen.get["rows"])
 
 
 def export_csv(df: DataFrame, root: str, name: str, as_of: dt.date | str,
-               single_file: bool = True) -> str:
+               single_file: bool = True) -> int:
     """Writes ``root/<name>_<yyyyMMdd>.csv`` as uncompressed headered CSV, replacing it.
 
     Spark writes a folder of that name. With ``single_file`` it holds one
-    data file, as a downstream loader expecting one file per table needs; that
-    file is written by one task, so pass ``single_file=False`` for large
-    tables and let every task write a piece (the daily gate accepts both).
+    data file, as a downstream loader expecting one file per table needs:
+    the table is still read and filtered in parallel, and only the final
+    write runs in one task. Pass ``single_file=False`` for large tables to let
+    every task write a piece (the daily gate accepts both). Returns the
+    number of data rows written, observed during the write.
     """
     path = f"{root}/{name}_{yyyymmdd(as_of)}.csv"
-    out = df.coalesce(1) if single_file else df
-    out.write.mode("overwrite").option("header", "true").option("compression", "none").csv(path)
-    return path
+
+    def write(out: DataFrame) -> None:
+        out = out.repartition(1) if single_file else out
+        out.write.mode("overwrite").option("header", "true").option("compression", "none").csv(path)
+    return _write_counted(df, write)
+
+
+def export_snapshot(spark: SparkSession, tables: dict[str, DataFrame], root: str,
+                    as_of: dt.date | str, date_columns: dict[str, str] | None = None,
+                    single_file: bool = True) -> DataFrame:
+    """Exports named tables as of a cut-off into ``<name>_<yyyyMMdd>.csv`` each.
+
+    Tables named in ``date_columns`` keep rows dated on or before ``as_of``
+    (NULL dates drop, filter pushed into the source); the others go whole.
+    Returns ``(table_name, row_count)``, one row per export.
+    """
+    cut = dt.date.fromisoformat(as_of) if isinstance(as_of, str) else as_of
+    counts = []
+    for name, df in tables.items():
+        col = (date_columns or {}).get(name)
+        if col:
+            df = df.where(F.col(col) <= F.lit(cut))
+        counts.append((name, export_csv(df, root, name, cut, single_file)))
+    return spark.createDataFrame(counts, "table_name string, row_count bigint")
 
 
 def register_table(spark: SparkSession, name: str, path: str, schema: T.StructType,

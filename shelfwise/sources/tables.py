@@ -61,3 +61,15 @@ def read_csv_table(spark: SparkSession, path: str, schema: T.StructType,
     named = {f.name.lower() for f in schema.fields}
     extra = [F.col(f"`{c}`") for c in raw.columns if c.lower() not in named]
     return raw.select(*cols, *extra)
+
+
+def register_views(spark: SparkSession, tables: dict[str, DataFrame]) -> list[str]:
+    """Exposes DataFrames to SQL under the given names (session temporary views)."""
+    for name, df in tables.items():
+        df.createOrReplaceTempView(name)
+    return sorted(tables)
+
+
+def register_table_views(spark: SparkSession, root: str) -> list[str]:
+    """Every landed table under ``root`` as a temporary view named like the table."""
+    return register_views(spark, {name: read_table(spark, root, name) for name in TABLES})

@@ -37,3 +37,12 @@ CASES = [
 def test_matches_sql(spark, small_root, odd_root, job, sql, which):
     root = small_root if which == "small" else odd_root
     check_against_sql(job(spark, root), root, sql)
+
+
+def test_prepared_views_answer_sql(spark, small_root):
+    from shelfwise.plans.common import register_prepared_views
+    register_prepared_views(spark, small_root)
+    got = spark.sql("SELECT count(*) FROM sales").first()[0]
+    assert got == W.prepared(spark, small_root)[0].count()
+    assert spark.sql("SELECT count(*) FROM inventory WHERE yr_num IS NOT NULL").first()[0] > 0
+    assert spark.sql("SELECT count(*) FROM txn_lines").first()[0] > got
