@@ -55,10 +55,22 @@ def _upsert(sink_path: str):
     return write
 
 
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
 def start(spark: SparkSession, lines_stream: DataFrame, calendar: DataFrame, sink_path: str,
-          checkpoint: str, available_now: bool = True,
-          processing_time: str | None = None) -> StreamingQuery:
-    """Starts the stream; ``available_now`` processes what has arrived, then stops."""
+          checkpoint: str, available_now: bool = True, processing_time: str | None = None,
+          state_store: str | None = ROCKSDB) -> StreamingQuery:
+    """Starts the stream; ``available_now`` processes what has arrived, then stops.
+
+    ``state_store`` picks the state store provider for the session before the
+    query starts (RocksDB by default, which keeps the growing dedup state on
+    local disk and checkpoints it incrementally); pass None to keep the
+    session's setting. A restarted query keeps the provider its checkpoint
+    was created with.
+    """
+    if state_store:
+        spark.conf.set("spark.sql.streaming.stateStore.providerClass", state_store)
     writer = (weekly_totals(lines_stream, calendar).writeStream.outputMode("update")
               .option("checkpointLocation", checkpoint).foreachBatch(_upsert(sink_path)))
     if available_now:
