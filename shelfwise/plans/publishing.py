@@ -24,10 +24,10 @@ from shelfwise.operators.prepare import (
     with_week,
 )
 from shelfwise.plans.common import PREPARED_SQL
-from shelfwise.schemas import EXTRACT_TABLES, FACT_COLUMNS, WEEK_KEY
+from shelfwise.schemas import EXTRACT_TABLES, FACT_COLUMNS, TABLE_SCHEMAS, WEEK_KEY
 from shelfwise.session import run_folder
 from shelfwise.sources import publish as P
-from shelfwise.sources.tables import read_table
+from shelfwise.sources.tables import read_csv_table, read_table
 
 K = WEEK_KEY
 FACT_TABLE = "weekly_fact"
@@ -80,6 +80,22 @@ def run_daily(spark: SparkSession, sales: DataFrame, snapshots: DataFrame, calen
     return P.read_published(spark, table, run_date).select(*FACT_COLUMNS, "date")
 
 
+def run_from_extracts(spark: SparkSession, table_paths: dict[str, str], fact_root: str,
+                      dim_root: str, run_date: dt.date | str, base: str = "") -> DataFrame:
+    """The daily job over the five CSV extracts the gate handed over.
+
+    ``table_paths`` maps extract names (calendar, inventory, product, sales,
+    store) to a file or a folder of pieces, relative to ``base``. Each is
+    read as text and typed by column name, then built and published as in
+    ``run_daily``.
+    """
+    prefix = base.rstrip("/") + "/" if base else ""
+    tables = {table: read_csv_table(spark, prefix + table_paths[name], TABLE_SCHEMAS[table])
+              for name, table in EXTRACT_TABLES.items()}
+    return run_daily(spark, tables["txn_lines"], tables["stock_snapshots"], tables["fiscal_days"],
+                     tables["shops"], tables["products"], fact_root, dim_root, run_date)
+
+
 def daily_weekly_fact(spark: SparkSession, root: str, run_date: dt.date | str | None = None,
                       out_root: str | None = None) -> DataFrame:
     """Builds and publishes the weekly fact with its dimensions for one run date.

@@ -10,7 +10,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwise.schemas import EXTRACTS
@@ -21,6 +21,22 @@ EXTRACT_PATTERN = (r"^landing/daily/(calendar|inventory|product|sales|store)_"
                    r"([0-9]{8}|[0-9]{4}-[0-9]{2}-[1-9][0-9]?)\.csv(/([^/]+))?$")
 
 
+def list_files(spark: SparkSession, base: str) -> DataFrame:
+    """The files under ``base`` as a listing: path relative to ``base``, size, modification time.
+
+    Uses Spark's binary-file source without reading file contents, so the
+    listing is spread over the cluster. Zero-byte files are not listed by
+    that source, so they can never count toward the gate.
+    """
+    prefix = base.split(":", 1)[-1].rstrip("/") + "/"
+    files = (spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(base)
+             .select("path", "length", "modificationTime"))
+    start = F.instr("path", prefix) + len(prefix)
+    return files.select(F.col("path").substr(start, F.length("path")).alias("path"),
+                        F.col("length").alias("size_bytes"),
+                        F.col("modificationTime").alias("modified_at"))
+
+
 def file_manifest(listing: DataFrame) -> DataFrame:
     """Maps every listed path to its extract and date, and whether it counts toward the gate.
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import glob
+import json
 import os
 import random
 from decimal import Decimal
@@ -18,7 +19,7 @@ from shelfwise.operators.prepare import stock_matches, with_week
 from shelfwise.plans import publishing as P
 from shelfwise.plans.feeds import feed_readiness
 from shelfwise.plans import weekly as W
-from shelfwise.schemas import FACT_COLUMNS, WEEK_KEY
+from shelfwise.schemas import FACT_COLUMNS, TABLE_SCHEMAS, WEEK_KEY
 from shelfwise.sources import landing as L
 from shelfwise.sources.publish import read_published
 from shelfwise.sources.tables import read_csv_table, read_table
@@ -291,3 +292,36 @@ def test_manifest_names_and_incomplete_drops(spark):
     assert len(ready) == 1 and not ready[0]["ready"]
     assert ready[0]["missing_tables"] == ["store"]
     assert ready[0]["table_paths"]["product"] == "landing/daily/product_20240105.csv"
+
+
+def test_export_gate_and_build_round_trip(spark, small_root, tmp_path):
+    """Export as CSV, list and gate the landing area, build from the extracts."""
+    base = str(tmp_path / "area")
+    as_of = "2024-12-20"
+    P.snapshot_export(spark, small_root, as_of, f"{base}/landing/daily", single_file=False)
+    listing = L.list_files(spark, base)
+    ready = L.feed_readiness(L.file_manifest(listing))
+    handed = []
+    action = L.dispatch_gate(ready, as_of, handed.append, handed.append)
+    assert action == "launch"
+    paths = json.loads(handed[0])
+    got = P.run_from_extracts(spark, paths, str(tmp_path / "fact"), str(tmp_path / "dim"),
+                              as_of, base=base).drop("date")
+    sales, snaps, cal = (read_table(spark, small_root, t)
+                         for t in ("txn_lines", "stock_snapshots", "fiscal_days"))
+    want = weekly_fact(sales.where(F.col("trans_dt") <= as_of), snaps.where(F.col("cal_dt") <= as_of), cal)
+    assert_same_rows(spark_rows(got), spark_rows(want))
+    assert set(TABLE_SCHEMAS) == {"txn_lines", "stock_snapshots", "products", "shops", "fiscal_days"}
+
+
+def test_command_line_gate_alerts_on_missing_extracts(spark, tmp_path, capsys):
+    from shelfwise.__main__ import main
+    area = tmp_path / "area" / "landing" / "daily"
+    area.mkdir(parents=True)
+    # Made-up extract files: three of the five names, with a line of text each.
+    for name in ("calendar", "sales", "store"):
+        (area / f"{name}_20240105.csv").write_text("a\n1\n")
+    code = main(["gate", "--landing", str(tmp_path / "area"), "--out", str(tmp_path / "out"),
+                 "--run-date", "2024-01-05"])
+    assert code == 1
+    assert "inventory, product" in capsys.readouterr().err
