@@ -345,8 +345,9 @@ def merge_snapshots(spark: SparkSession, incoming: DataFrame, table_root: str) -
     stored = T.StructType(schema.fields + [T.StructField(MONTH, T.DateType())])
     incoming = _month(incoming)
     if P.path_exists(spark, versions_path):
-        months = incoming.select(MONTH).distinct()
-        old = spark.read.schema(stored).parquet(versions_path).join(months, MONTH, "left_semi")
+        months = [tuple(r) for r in incoming.select(MONTH).distinct().collect()]
+        old = spark.read.schema(stored).parquet(versions_path).where(
+            P.partition_filter([MONTH], months))
         merged = old.unionByName(incoming).distinct()
     else:
         merged = incoming.distinct()
@@ -359,11 +360,19 @@ def merge_snapshots(spark: SparkSession, incoming: DataFrame, table_root: str) -
     P.delete_path(spark, stage)
 
 
-def read_current_snapshots(spark: SparkSession, table_root: str, schema: T.StructType) -> DataFrame:
-    """The current-state table: one kept version per store, product and day."""
+def read_current_snapshots(spark: SparkSession, table_root: str, schema: T.StructType,
+                           months: list | None = None) -> DataFrame:
+    """The current-state table: one kept version per store, product and day.
+
+    ``months`` (first days of calendar months) limits the read to those
+    partitions.
+    """
     full = T.StructType(schema.fields + [T.StructField("versions", T.LongType()),
                                          T.StructField(MONTH, T.DateType())])
-    return spark.read.schema(full).parquet(f"{table_root}/current").drop(MONTH)
+    current = spark.read.schema(full).parquet(f"{table_root}/current")
+    if months is not None:
+        current = current.where(P.partition_filter([MONTH], [(m,) for m in months]))
+    return current.drop(MONTH)
 
 
 def snapshot_current_state(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:

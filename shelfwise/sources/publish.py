@@ -161,13 +161,30 @@ def write_partitions(df: DataFrame, table_path: str, partition_cols: list[str],
     writer.partitionBy(*partition_cols).parquet(table_path)
 
 
+def partition_filter(partition_cols: list[str], values: list[tuple]):
+    """A filter on partition columns matching any of ``values``, NULL-safe.
+
+    Built from literals, so Spark prunes the scan to exactly those partition
+    folders. The values are the partitions one merge touches (weeks or
+    months), a short list however large the table.
+    """
+    cond = F.lit(False)
+    for row in values:
+        match = F.lit(True)
+        for c, v in zip(partition_cols, row):
+            match = match & F.col(c).eqNullSafe(F.lit(v))
+        cond = cond | match
+    return cond
+
+
 def upsert_partitions(spark: SparkSession, updates: DataFrame, table_path: str,
                       keys: list[str], partition_cols: list[str], schema: T.StructType) -> None:
     """Merges ``updates`` into a partitioned Parquet table, rewriting only touched partitions.
 
     Rows of touched partitions whose key is not in ``updates`` are kept;
     rows with an updated key are replaced; other partitions are not read or
-    written. Keys compare NULL-safely. The merged partitions are first staged
+    written: the touched partition values (a short list) come to the driver
+    and prune the scan. Keys compare NULL-safely. The merged partitions are first staged
     in a hidden folder of this run, so the overwrite never reads what it
     replaces; the stage is removed afterwards. Re-running the same merge
     gives the same table.
@@ -175,10 +192,11 @@ def upsert_partitions(spark: SparkSession, updates: DataFrame, table_path: str,
     cols = [f.name for f in schema.fields]
     updates = updates.select(*cols)
     if path_exists(spark, table_path):
-        current = spark.read.schema(schema).parquet(table_path)
-        touched = updates.select(*partition_cols).distinct()
-        in_touched = current.join(touched, [current[c].eqNullSafe(touched[c]) for c in partition_cols],
-                                  "left_semi")
+        touched = [tuple(r) for r in updates.select(*partition_cols).distinct().collect()]
+        if not touched:
+            return
+        in_touched = spark.read.schema(schema).parquet(table_path).where(
+            partition_filter(partition_cols, touched))
         upd_keys = updates.select(*keys)
         kept = in_touched.join(upd_keys, [in_touched[c].eqNullSafe(upd_keys[c]) for c in keys],
                                "left_anti")

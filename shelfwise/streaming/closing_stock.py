@@ -14,6 +14,7 @@ failure changes nothing; the checkpoint records which input was consumed.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
@@ -44,7 +45,9 @@ def _process(state_root: str, sink_path: str, calendar: DataFrame):
         merge_snapshots(spark, batch, state_root)
         touched = with_week(batch.select("cal_dt", "store_key", "prod_key"), calendar,
                             "cal_dt").select(*K).distinct()
-        current = with_week(read_current_snapshots(spark, state_root, batch.schema), calendar, "cal_dt")
+        months = _months_of_touched_weeks(batch, calendar)
+        current = with_week(read_current_snapshots(spark, state_root, batch.schema, months),
+                            calendar, "cal_dt")
         in_touched = current.join(touched, [current[c].eqNullSafe(touched[c]) for c in K], "left_semi")
         weekly = stock_by_week(in_touched).select(*[f.name for f in SINK_SCHEMA])
         upsert_partitions(spark, weekly, sink_path, K, ["yr_num", "wk_num"], SINK_SCHEMA)
@@ -52,6 +55,23 @@ def _process(state_root: str, sink_path: str, calendar: DataFrame):
     return process
 
 
+def _months_of_touched_weeks(batch: DataFrame, calendar: DataFrame) -> list:
+    """First days of the months holding any day of a week the batch touched.
+
+    A short list (a batch touches a few weeks), used to prune the read of
+    the current-state table to the partitions those weeks can live in. Days
+    outside the calendar keep their own month.
+    """
+    days = batch.select("cal_dt").distinct()
+    weeks = with_week(days, calendar, "cal_dt")
+    known = (weeks.where(F.col("yr_num").isNotNull()).select("yr_num", "wk_num").distinct()
+             .join(calendar.select("cal_dt", "yr_num", "wk_num"), ["yr_num", "wk_num"])
+             .select("cal_dt"))
+    unknown = weeks.where(F.col("yr_num").isNull()).select("cal_dt")
+    months = known.unionByName(unknown).select(F.trunc("cal_dt", "month").alias("m")).distinct()
+    return [r["m"] for r in months.collect()]
+
+
 def start(spark: SparkSession, snapshot_stream: DataFrame, calendar: DataFrame, sink_path: str,
           state_root: str, checkpoint: str, available_now: bool = True,
           processing_time: str | None = None) -> StreamingQuery:
