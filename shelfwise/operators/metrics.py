@@ -138,7 +138,7 @@ def weeks_of_supply(on_hand, qty):
     return ratio(on_hand, qty)
 
 
-# Per-flag forms, as the fact was first coded.
+# Per-flag forms: one row per flag value within a week key.
 
 def potential_low_stock_impact_by_flag(matches: DataFrame) -> DataFrame:
     """One row per week key and low-stock flag value among matched lines.

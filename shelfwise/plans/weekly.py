@@ -282,7 +282,7 @@ def _matches(spark: SparkSession, root: str):
 
 
 def potential_low_stock_impact_by_flag(spark: SparkSession, root: str) -> DataFrame:
-    """One row per week key and low-stock flag among matched lines, as first coded."""
+    """One row per week key and low-stock flag among matched lines, in its per-flag form."""
     matches, _, _ = _matches(spark, root)
     return M.potential_low_stock_impact_by_flag(matches)
 
@@ -315,7 +315,7 @@ GROUP BY f.yr_num, f.wk_num, f.store_key, f.prod_key, f.low, s.out_of_stock_flg
 
 
 def no_stock_impact_by_flag(spark: SparkSession, root: str) -> DataFrame:
-    """One row per week key and out-of-stock flag of matched lines, as first coded."""
+    """One row per week key and out-of-stock flag of matched lines, in its per-flag form."""
     matches, _, _ = _matches(spark, root)
     return M.no_stock_impact_by_flag(matches)
 

@@ -1,4 +1,4 @@
-"""Quality checks and reports compared with their reference SQL."""
+"""Quality checks and reports compared with equivalent SQL."""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""Landing gate and raw CSV loads compared with their reference SQL."""
+"""Landing gate and raw CSV loads compared with equivalent SQL."""
 
 from __future__ import annotations
 

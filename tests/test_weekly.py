@@ -1,4 +1,4 @@
-"""Weekly metric jobs compared with their reference SQL on the small and odd tables."""
+"""Weekly metric jobs compared with equivalent SQL on the small and odd tables."""
 
 from __future__ import annotations
 
