@@ -10,6 +10,7 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -184,27 +185,32 @@ def upsert_partitions(spark: SparkSession, updates: DataFrame, table_path: str,
     Rows of touched partitions whose key is not in ``updates`` are kept;
     rows with an updated key are replaced; other partitions are not read or
     written: the touched partition values (a short list) come to the driver
-    and prune the scan. Keys compare NULL-safely. The merged partitions are first staged
+    and prune the scan. ``updates`` is computed once and kept (memory, then
+    disk) for the merge; a lost executor's share is recomputed from lineage.
+    Keys compare NULL-safely. The merged partitions are first staged
     in a hidden folder of this run, so the overwrite never reads what it
     replaces; the stage is removed afterwards. Re-running the same merge
     gives the same table.
     """
     cols = [f.name for f in schema.fields]
-    updates = updates.select(*cols)
-    if path_exists(spark, table_path):
-        touched = [tuple(r) for r in updates.select(*partition_cols).distinct().collect()]
-        if not touched:
-            return
-        in_touched = spark.read.schema(schema).parquet(table_path).where(
-            partition_filter(partition_cols, touched))
-        upd_keys = updates.select(*keys)
-        kept = in_touched.join(upd_keys, [in_touched[c].eqNullSafe(upd_keys[c]) for c in keys],
-                               "left_anti")
-        merged = kept.unionByName(updates)
-    else:
-        merged = updates
-    stage = f"{table_path}/_staging/{uuid.uuid4().hex}"
-    merged.write.mode("overwrite").parquet(stage)
+    updates = updates.select(*cols).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        if path_exists(spark, table_path):
+            touched = [tuple(r) for r in updates.select(*partition_cols).distinct().collect()]
+            if not touched:
+                return
+            in_touched = spark.read.schema(schema).parquet(table_path).where(
+                partition_filter(partition_cols, touched))
+            upd_keys = updates.select(*keys)
+            kept = in_touched.join(upd_keys, [in_touched[c].eqNullSafe(upd_keys[c]) for c in keys],
+                                   "left_anti")
+            merged = kept.unionByName(updates)
+        else:
+            merged = updates
+        stage = f"{table_path}/_staging/{uuid.uuid4().hex}"
+        merged.write.mode("overwrite").parquet(stage)
+    finally:
+        updates.unpersist()
     write_partitions(spark.read.schema(schema).parquet(stage), table_path, partition_cols)
     delete_path(spark, stage)
 
