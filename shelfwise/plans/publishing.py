@@ -321,19 +321,28 @@ def fact_incremental_refresh(spark: SparkSession, root: str, t0: dt.datetime | N
 # Current state of stock snapshots: one kept version per store, product and day.
 
 VERSIONS_KEY = ["cal_dt", "store_key", "prod_key"]
-MONTH = "cal_month"
+BUCKET = "cal_week"
 
 
-def _month(df: DataFrame) -> DataFrame:
-    return df.withColumn(MONTH, F.trunc("cal_dt", "month"))
+def bucket_of(day_col) -> "F.Column":
+    """The storage bucket of a snapshot day: the Monday of its calendar week.
+
+    Only a layout for the state tables; fiscal weeks still come from the
+    calendar. A fiscal week spans at most two buckets.
+    """
+    return F.date_trunc("week", day_col).cast("date")
+
+
+def _bucket(df: DataFrame) -> DataFrame:
+    return df.withColumn(BUCKET, bucket_of(F.col("cal_dt")))
 
 
 def merge_snapshots(spark: SparkSession, incoming: DataFrame, table_root: str) -> None:
     """Upserts snapshot rows into ``versions`` (every distinct row) and ``current`` tables.
 
-    Both are partitioned by calendar month of ``cal_dt``; only months with
+    Both are partitioned by calendar week of ``cal_dt``; only weeks with
     incoming rows are read and rewritten, which holds a daily batch with
-    late days to one or two partitions. ``current`` keeps, per day key, the
+    late days to a few small partitions. ``current`` keeps, per day key, the
     version with the latest ``snapshot_ts`` (then the greatest on-hand,
     on-order and flag, NULLs last) and the count of distinct versions.
     Union, distinct and max are order-free, so merging rows in any order,
@@ -342,37 +351,37 @@ def merge_snapshots(spark: SparkSession, incoming: DataFrame, table_root: str) -
     """
     versions_path, current_path = f"{table_root}/versions", f"{table_root}/current"
     schema = incoming.schema
-    stored = T.StructType(schema.fields + [T.StructField(MONTH, T.DateType())])
-    incoming = _month(incoming)
+    stored = T.StructType(schema.fields + [T.StructField(BUCKET, T.DateType())])
+    incoming = _bucket(incoming)
     if P.path_exists(spark, versions_path):
-        months = [tuple(r) for r in incoming.select(MONTH).distinct().collect()]
+        buckets = [tuple(r) for r in incoming.select(BUCKET).distinct().collect()]
         old = spark.read.schema(stored).parquet(versions_path).where(
-            P.partition_filter([MONTH], months))
+            P.partition_filter([BUCKET], buckets))
         merged = old.unionByName(incoming).distinct()
     else:
         merged = incoming.distinct()
     stage = f"{table_root}/_staging/{uuid.uuid4().hex}"
     merged.write.parquet(stage)
     staged = spark.read.schema(stored).parquet(stage)
-    P.write_partitions(staged, versions_path, [MONTH])
-    current = reduce_snapshots(staged.drop(MONTH), with_versions=True)
-    P.write_partitions(_month(current), current_path, [MONTH])
+    P.write_partitions(staged, versions_path, [BUCKET])
+    current = reduce_snapshots(staged.drop(BUCKET), with_versions=True)
+    P.write_partitions(_bucket(current), current_path, [BUCKET])
     P.delete_path(spark, stage)
 
 
 def read_current_snapshots(spark: SparkSession, table_root: str, schema: T.StructType,
-                           months: list | None = None) -> DataFrame:
+                           buckets: list | None = None) -> DataFrame:
     """The current-state table: one kept version per store, product and day.
 
-    ``months`` (first days of calendar months) limits the read to those
-    partitions.
+    ``buckets`` (Mondays of calendar weeks, see ``bucket_of``) limits the
+    read to those partitions.
     """
     full = T.StructType(schema.fields + [T.StructField("versions", T.LongType()),
-                                         T.StructField(MONTH, T.DateType())])
+                                         T.StructField(BUCKET, T.DateType())])
     current = spark.read.schema(full).parquet(f"{table_root}/current")
-    if months is not None:
-        current = current.where(P.partition_filter([MONTH], [(m,) for m in months]))
-    return current.drop(MONTH)
+    if buckets is not None:
+        current = current.where(P.partition_filter([BUCKET], [(b,) for b in buckets]))
+    return current.drop(BUCKET)
 
 
 def snapshot_current_state(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:

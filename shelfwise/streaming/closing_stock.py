@@ -20,7 +20,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from shelfwise.operators.metrics import stock_by_week
 from shelfwise.operators.prepare import reduce_snapshots, with_week
-from shelfwise.plans.publishing import merge_snapshots, read_current_snapshots
+from shelfwise.plans.publishing import bucket_of, merge_snapshots, read_current_snapshots
 from shelfwise.schemas import WEEK_KEY
 from shelfwise.sources.publish import upsert_partitions
 
@@ -45,8 +45,8 @@ def _process(state_root: str, sink_path: str, calendar: DataFrame):
         merge_snapshots(spark, batch, state_root)
         touched = with_week(batch.select("cal_dt", "store_key", "prod_key"), calendar,
                             "cal_dt").select(*K).distinct()
-        months = _months_of_touched_weeks(batch, calendar)
-        current = with_week(read_current_snapshots(spark, state_root, batch.schema, months),
+        buckets = _buckets_of_touched_weeks(batch, calendar)
+        current = with_week(read_current_snapshots(spark, state_root, batch.schema, buckets),
                             calendar, "cal_dt")
         in_touched = current.join(touched, [current[c].eqNullSafe(touched[c]) for c in K], "left_semi")
         weekly = stock_by_week(in_touched).select(*[f.name for f in SINK_SCHEMA])
@@ -55,12 +55,12 @@ def _process(state_root: str, sink_path: str, calendar: DataFrame):
     return process
 
 
-def _months_of_touched_weeks(batch: DataFrame, calendar: DataFrame) -> list:
-    """First days of the months holding any day of a week the batch touched.
+def _buckets_of_touched_weeks(batch: DataFrame, calendar: DataFrame) -> list:
+    """Storage buckets holding any day of a fiscal week the batch touched.
 
     A short list (a batch touches a few weeks), used to prune the read of
     the current-state table to the partitions those weeks can live in. Days
-    outside the calendar keep their own month.
+    outside the calendar keep their own bucket.
     """
     days = batch.select("cal_dt").distinct()
     weeks = with_week(days, calendar, "cal_dt")
@@ -68,8 +68,8 @@ def _months_of_touched_weeks(batch: DataFrame, calendar: DataFrame) -> list:
              .join(calendar.select("cal_dt", "yr_num", "wk_num"), ["yr_num", "wk_num"])
              .select("cal_dt"))
     unknown = weeks.where(F.col("yr_num").isNull()).select("cal_dt")
-    months = known.unionByName(unknown).select(F.trunc("cal_dt", "month").alias("m")).distinct()
-    return [r["m"] for r in months.collect()]
+    buckets = known.unionByName(unknown).select(bucket_of(F.col("cal_dt")).alias("b")).distinct()
+    return [r["b"] for r in buckets.collect()]
 
 
 def start(spark: SparkSession, snapshot_stream: DataFrame, calendar: DataFrame, sink_path: str,
