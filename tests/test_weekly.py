@@ -29,6 +29,7 @@ CASES = [
     (W.low_stock_instances_by_flag, W.LOW_STOCK_INSTANCES_BY_FLAG_SQL),
     (W.no_stock_instances_by_flag, W.NO_STOCK_INSTANCES_BY_FLAG_SQL),
     (W.weeks_of_supply_as_coded, W.WEEKS_OF_SUPPLY_AS_CODED_SQL),
+    (W.weekly_fact_as_coded, W.WEEKLY_FACT_AS_CODED_SQL),
 ]
 
 
