@@ -11,6 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from shelfwise.schemas import TABLE_SCHEMAS
+
 TABLES = (
     "txn_lines", "stock_snapshots", "products", "shops", "fiscal_days",
     "landed_files", "feed_lines",
@@ -22,8 +24,15 @@ def table_path(root: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """One landed table; Catalyst prunes its columns and pushes filters into the scan."""
-    return spark.read.parquet(table_path(root, name))
+    """One landed table; Catalyst prunes its columns and pushes filters into the scan.
+
+    Tables with a known layout are read with it, columns matched by name, so
+    no job is spent inferring the schema from file footers.
+    """
+    reader = spark.read
+    if name in TABLE_SCHEMAS:
+        reader = reader.schema(TABLE_SCHEMAS[name])
+    return reader.parquet(table_path(root, name))
 
 
 def read_tables(spark: SparkSession, root: str, *names: str) -> list[DataFrame]:
