@@ -30,6 +30,7 @@ KINDS = {"sales": SALES_FEED_COLUMNS, "inventory": INVENTORY_FEED_COLUMNS}
 
 
 def file_pattern(kind: str) -> str:
+    """File names of one kind of drop, ``<kind>_<yyyyMMdd>.csv``, capturing the date."""
     return rf"{kind}_([0-9]{{8}})\.csv$"
 
 

@@ -142,6 +142,7 @@ def delete_path(spark: SparkSession, path: str) -> None:
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists, on any file system the session can reach."""
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
@@ -221,6 +222,7 @@ def write_marker(spark: SparkSession, path: str, value: str) -> None:
 
 
 def read_marker(spark: SparkSession, path: str) -> str | None:
+    """The value recorded by ``write_marker``, or None when none was written."""
     if not path_exists(spark, path):
         return None
     row = spark.read.schema("value string").json(path).first()

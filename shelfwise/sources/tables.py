@@ -20,6 +20,7 @@ TABLES = (
 
 
 def table_path(root: str, name: str) -> str:
+    """The Parquet file of a landed table under ``root``."""
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
@@ -36,6 +37,7 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
 
 
 def read_tables(spark: SparkSession, root: str, *names: str) -> list[DataFrame]:
+    """Several landed tables, in the order named."""
     return [read_table(spark, root, n) for n in names]
 
 

@@ -86,6 +86,7 @@ def start(spark: SparkSession, snapshot_stream: DataFrame, calendar: DataFrame,
 
 
 def read_sink(spark: SparkSession, sink_path: str) -> DataFrame:
+    """The current weekly closing stock in the sink table."""
     return spark.read.schema(SINK_SCHEMA).parquet(sink_path).select(*[f.name for f in SINK_SCHEMA])
 
 

@@ -81,4 +81,5 @@ def start(spark: SparkSession, lines_stream: DataFrame, calendar: DataFrame, sin
 
 
 def read_sink(spark: SparkSession, sink_path: str) -> DataFrame:
+    """The current weekly totals in the sink table."""
     return spark.read.schema(SINK_SCHEMA).parquet(sink_path).select(*[f.name for f in SINK_SCHEMA])
