@@ -325,3 +325,11 @@ def test_command_line_gate_alerts_on_missing_extracts(spark, tmp_path, capsys):
                  "--run-date", "2024-01-05"])
     assert code == 1
     assert "inventory, product" in capsys.readouterr().err
+
+
+def test_fact_ignores_resent_lines_and_repeated_snapshots(spark, small_root):
+    sales, snaps, cal = (read_table(spark, small_root, t)
+                         for t in ("txn_lines", "stock_snapshots", "fiscal_days"))
+    resent = sales.withColumn("loaded_at", F.col("loaded_at") + F.expr("INTERVAL 9 DAYS"))
+    noisy = weekly_fact(sales.unionByName(resent), snaps.unionByName(snaps), cal)
+    assert_same_rows(spark_rows(noisy), spark_rows(weekly_fact(sales, snaps, cal)))
