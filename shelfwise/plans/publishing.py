@@ -10,6 +10,7 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -199,21 +200,22 @@ def publish_history(spark: SparkSession, sales: DataFrame, snapshots: DataFrame,
 
     A line's date is part of its identity and a snapshot's date part of its
     day key, so deduplicating lines, grouping them by day key and quantity and
-    reducing snapshots do not depend on the run date. They are done once and
-    staged in a hidden folder of this run; each run date then filters the
-    staged rows by date (pushed into the scan) and only sums and joins.
+    reducing snapshots do not depend on the run date. They are computed once
+    and kept in executor storage (memory, then disk; a lost executor's share
+    is recomputed from lineage); each run date then filters the kept rows by
+    date and only sums and joins.
     """
     lines, snaps = prepared_inputs(sales, snapshots, calendar)
-    stage = f"{fact_root}/_stage/{uuid.uuid4().hex}"
-    line_groups(lines).write.parquet(f"{stage}/groups")
-    snaps.write.parquet(f"{stage}/snaps")
-    groups = spark.read.parquet(f"{stage}/groups")
-    kept = spark.read.parquet(f"{stage}/snaps")
-    for day in sorted(run_dates):
-        day_snaps = cut_off(kept, "cal_dt", day)
-        sold = M.sold_by_week(with_same_day_stock(cut_off(groups, "trans_dt", day), day_snaps))
-        P.write_fact(assemble_fact(sold, M.stock_by_week(day_snaps)), fact_root, day)
-    P.delete_path(spark, stage)
+    groups = line_groups(lines).persist(StorageLevel.MEMORY_AND_DISK)
+    kept = snaps.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        for day in sorted(run_dates):
+            day_snaps = cut_off(kept, "cal_dt", day)
+            sold = M.sold_by_week(with_same_day_stock(cut_off(groups, "trans_dt", day), day_snaps))
+            P.write_fact(assemble_fact(sold, M.stock_by_week(day_snaps)), fact_root, day)
+    finally:
+        groups.unpersist()
+        kept.unpersist()
     return P.register_table(spark, table, fact_root, PUBLISHED_SCHEMA)
 
 
