@@ -4,7 +4,10 @@
 - ``reduce_snapshots``: one stock snapshot per store, product and day.
 - ``with_week``: the fiscal week of a date, from the calendar only.
 - ``cut_off``: rows dated on or before a run date.
-- ``stock_matches``: sale lines paired with the same-day snapshot.
+- ``stock_matches``: sale lines of a fiscal week paired with the same-day
+  snapshot (inner join), for the per-metric jobs.
+- ``line_groups`` and ``with_same_day_stock``: all lines summed per day key
+  and quantity, left-joined to the day's snapshot, for the weekly fact.
 
 All of them aggregate with map-side partial aggregation, so repeated rows
 collapse before they are shuffled and a hot key never lands whole in one task.

@@ -36,11 +36,6 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return reader.parquet(table_path(root, name))
 
 
-def read_tables(spark: SparkSession, root: str, *names: str) -> list[DataFrame]:
-    """Several landed tables, in the order named."""
-    return [read_table(spark, root, n) for n in names]
-
-
 def read_csv_table(spark: SparkSession, path: str, schema: T.StructType,
                    null_value: str | None = None) -> DataFrame:
     """A headered CSV extract typed by column name.
