@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pytest
+
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
@@ -21,9 +23,11 @@ def _chunks(df, order_col, n):
     return [ranked.where(F.col("_chunk") == i + 1).drop("_chunk") for i in range(n)]
 
 
-def test_sales_stream_restarts_and_resends(spark, small_root, tmp_path):
-    sales = read_table(spark, small_root, "txn_lines")
-    cal = read_table(spark, small_root, "fiscal_days")
+@pytest.mark.parametrize("which", ["small", "odd"])
+def test_sales_stream_restarts_and_resends(spark, small_root, odd_root, tmp_path, which):
+    root = small_root if which == "small" else odd_root
+    sales = read_table(spark, root, "txn_lines")
+    cal = read_table(spark, root, "fiscal_days")
     source, sink, ck = (str(tmp_path / p) for p in ("in", "sink", "ck"))
     batches = _chunks(sales, "loaded_at", 3)
     # Copies of early lines sent again much later, differing only in loaded_at.
@@ -39,7 +43,7 @@ def test_sales_stream_restarts_and_resends(spark, small_root, tmp_path):
                                        cal, sink, ck)
             again.awaitTermination()
     got = sales_totals.read_sink(spark, sink)
-    want = M.sales_totals(prepared(spark, small_root)[0])
+    want = M.sales_totals(prepared(spark, root)[0])
     assert_same_rows(spark_rows(got), spark_rows(want.select(*got.columns)))
 
 
