@@ -339,7 +339,8 @@ def _bucket(df: DataFrame) -> DataFrame:
     return df.withColumn(BUCKET, bucket_of(F.col("cal_dt")))
 
 
-def merge_snapshots(spark: SparkSession, incoming: DataFrame, table_root: str) -> None:
+def merge_snapshots(spark: SparkSession, incoming: DataFrame, table_root: str,
+                    keep_versions: bool = True) -> None:
     """Upserts snapshot rows into ``versions`` (every distinct row) and ``current`` tables.
 
     Both are partitioned by calendar week of ``cal_dt``; only weeks with
@@ -349,24 +350,30 @@ def merge_snapshots(spark: SparkSession, incoming: DataFrame, table_root: str) -
     on-order and flag, NULLs last) and the count of distinct versions.
     Union, distinct and max are order-free, so merging rows in any order,
     in any batches, or more than once gives the same tables, and an older
-    version arriving late never wins.
+    version arriving late never wins. Without ``keep_versions`` only
+    ``current`` is kept: its kept version is merged with the incoming rows
+    by the same max, and ``versions`` stays NULL.
     """
-    versions_path, current_path = f"{table_root}/versions", f"{table_root}/current"
+    source = f"{table_root}/versions" if keep_versions else f"{table_root}/current"
+    current_path = f"{table_root}/current"
     schema = incoming.schema
     stored = T.StructType(schema.fields + [T.StructField(BUCKET, T.DateType())])
     incoming = _bucket(incoming)
-    if P.path_exists(spark, versions_path):
+    if P.path_exists(spark, source):
         buckets = [tuple(r) for r in incoming.select(BUCKET).distinct().collect()]
-        old = spark.read.schema(stored).parquet(versions_path).where(
-            P.partition_filter([BUCKET], buckets))
+        old = spark.read.schema(stored).parquet(source).where(P.partition_filter([BUCKET], buckets))
         merged = old.unionByName(incoming).distinct()
     else:
         merged = incoming.distinct()
     stage = f"{table_root}/_staging/{uuid.uuid4().hex}"
     merged.write.parquet(stage)
     staged = spark.read.schema(stored).parquet(stage)
-    P.write_partitions(staged, versions_path, [BUCKET])
-    current = reduce_snapshots(staged.drop(BUCKET), with_versions=True)
+    if keep_versions:
+        P.write_partitions(staged, source, [BUCKET])
+        current = reduce_snapshots(staged.drop(BUCKET), with_versions=True)
+    else:
+        current = reduce_snapshots(staged.drop(BUCKET)).withColumn(
+            "versions", F.lit(None).cast("bigint"))
     P.write_partitions(_bucket(current), current_path, [BUCKET])
     P.delete_path(spark, stage)
 

@@ -3,9 +3,9 @@
 Snapshots arrive as a stream, corrections and repeats included, in any
 order. Which version of a store-product-day wins depends on every version
 ever seen, and the weekly values on every kept day of the week, so the
-stream keeps that state in two day-partitioned tables (all versions and
-the current one per day, see ``merge_snapshots``) rather than in operator
-state. Each micro-batch merges its rows, recomputes the week keys it
+stream keeps that state in a table of the current version per day,
+bucketed by calendar week (see ``merge_snapshots``), rather than in
+operator state. Each micro-batch merges its rows, recomputes the week keys it
 touched from the current table and upserts them into a week-partitioned
 sink. Every step is a max or a replace, so replaying a batch after a
 failure changes nothing; the checkpoint records which input was consumed.
@@ -42,7 +42,7 @@ def _process(state_root: str, sink_path: str, calendar: DataFrame):
     def process(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         batch = batch.persist()
-        merge_snapshots(spark, batch, state_root)
+        merge_snapshots(spark, batch, state_root, keep_versions=False)
         touched = with_week(batch.select("cal_dt", "store_key", "prod_key"), calendar,
                             "cal_dt").select(*K).distinct()
         buckets = _buckets_of_touched_weeks(batch, calendar)
