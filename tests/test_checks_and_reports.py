@@ -106,3 +106,15 @@ def test_basket_percentiles_within_rank_bound(spark, odd_root):
             lo = _exact_quantile(present, max(q - 0.01, 0))
             hi = _exact_quantile(present, min(q + 0.01, 1))
             assert lo - 1e-6 <= est <= hi + 1e-6, (key, q, est, lo, hi)
+
+
+def test_rollup_over_other_dimensions(spark, odd_root):
+    from shelfwise.operators import reports as RO
+    from shelfwise.plans.reports import _weekly
+    got = RO.revenue_expense_rollup(_weekly(spark, odd_root), by=("yr_num", "store_key"))
+    sql = R.WEEKLY_ROWS_SQL + """
+        SELECT yr_num, store_key, CAST(grouping(yr_num) + grouping(store_key) AS INT),
+               sum(total_sales_amt), sum(total_weekly_cost),
+               sum(total_sales_amt) - sum(total_weekly_cost)
+        FROM weekly GROUP BY ROLLUP (yr_num, store_key)"""
+    check_against_sql(got, odd_root, sql)
