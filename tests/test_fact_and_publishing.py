@@ -131,7 +131,8 @@ def test_fact_plan_stays_in_the_jvm(spark, small_root):
     sales, snaps, cal = (read_table(spark, small_root, t)
                          for t in ("txn_lines", "stock_snapshots", "fiscal_days"))
     plan = weekly_fact(sales, snaps, cal)._jdf.queryExecution().executedPlan().toString()
-    for bad in ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin"):
+    for bad in ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin",
+                "SinglePartition"):
         assert bad not in plan
 
 
