@@ -89,27 +89,26 @@ def parse_feed(feed_lines: DataFrame, kind: str) -> DataFrame:
     columns = KINDS[kind]
     expected = F.array(*[F.lit(c) for c in sorted(columns)])
     lines = (feed_lines.where(F.col("source_file").rlike(file_pattern(kind)))
-             .withColumn("_text", clean_line(F.col("line"))))
+             .withColumn("_text", clean_line(F.col("line")))
+             .withColumn("_fields", split_fields(F.col("_text"))))
     headers = (lines.where(F.col("line_no") == 1)
                .select("source_file",
-                       F.transform(split_fields(F.col("_text")), lambda x: F.lower(F.trim(x)))
-                       .alias("_names")))
+                       F.transform("_fields", lambda x: F.lower(F.trim(x))).alias("_names")))
     headers = headers.withColumn("_header_ok", F.array_sort("_names") == expected)
     joined = lines.join(headers, "source_file", "left")
     header_ok = F.coalesce(F.col("_header_ok"), F.lit(False))
-    fields = split_fields(F.col("_text"))
     blank = F.col("_text") == ""
+    wrong_count = F.size("_fields") != F.size("_names")
     status = (F.when(F.col("line_no") == 1, F.lit("header"))
               .when(blank, F.lit("blank"))
-              .when(~header_ok | (F.size(fields) != F.size("_names")), F.lit("quarantined"))
+              .when(~header_ok | wrong_count, F.lit("quarantined"))
               .otherwise(F.lit("loaded")))
     reason = (F.when(F.col("line_no") == 1, F.when(~header_ok, F.lit("bad_header")))
               .when(blank, F.lit(None))
               .when(~header_ok, F.lit("bad_header"))
-              .when(F.size(fields) != F.size("_names"), F.lit("field_count")))
+              .when(wrong_count, F.lit("field_count")))
     staged = joined.select("source_file", "line_no", "line", header_ok.alias("header_ok"),
-                           status.alias("status"), reason.alias("reason"),
-                           fields.alias("_fields"), "_names")
+                           status.alias("status"), reason.alias("reason"), "_fields", "_names")
     loaded = F.col("status") == "loaded"
     values = []
     for name in columns:
