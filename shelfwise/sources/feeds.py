@@ -48,6 +48,7 @@ def split_fields(text: Column) -> Column:
     piece is split on commas: its first part extends the current field and
     each further part starts a new one. This is linear in the line length,
     so even very long junk lines parse without deep regex backtracking.
+    Lines without a quote, most of them, take a plain comma split.
     """
     pieces = F.split(text, '"', -1)
     indexed = F.transform(pieces, lambda p, i: F.struct(p.alias("p"), i.alias("i")))
@@ -61,7 +62,8 @@ def split_fields(text: Column) -> Column:
                            F.slice(parts, 2, F.size(parts) - 1))
         return F.when(x["i"] % 2 == 1, inside).otherwise(outside)
 
-    return F.aggregate(indexed, F.array(F.lit("")), fold)
+    quoted = F.aggregate(indexed, F.array(F.lit("")), fold)
+    return F.when(F.instr(text, '"') == 0, F.split(text, ",", -1)).otherwise(quoted)
 
 
 def _typed(kind: str, name: str, value: Column) -> Column:
