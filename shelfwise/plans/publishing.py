@@ -290,13 +290,17 @@ def refresh_fact_table(spark: SparkSession, sales: DataFrame, snapshots: DataFra
                .select(*K)
                .unionByName(with_week(new_snaps.select("cal_dt", "store_key", "prod_key"), calendar,
                                       "cal_dt").select(*K))
-               .distinct())
+               .distinct()
+               .persist(StorageLevel.MEMORY_AND_DISK))
     sales_k = with_week(arrived_sales, calendar, "trans_dt")
     snaps_k = with_week(arrived_snaps, calendar, "cal_dt")
     sales_t = sales_k.join(touched, _same_key(sales_k, touched), "left_semi").drop("yr_num", "wk_num")
     snaps_t = snaps_k.join(touched, _same_key(snaps_k, touched), "left_semi").drop("yr_num", "wk_num")
     recomputed = weekly_fact(sales_t, snaps_t, calendar)
-    P.upsert_partitions(spark, recomputed, table_path, K, ["yr_num", "wk_num"], FACT_SCHEMA)
+    try:
+        P.upsert_partitions(spark, recomputed, table_path, K, ["yr_num", "wk_num"], FACT_SCHEMA)
+    finally:
+        touched.unpersist()
     P.write_marker(spark, f"{table_path}/_high_water_mark", until.isoformat())
     return True
 
