@@ -7,10 +7,10 @@ coordinate k is the smallest value after turning the circle by k places. The
 values a shingle contributes therefore lie side by side in memory.
 
 Documents that agree in a band of coordinates are candidates. Links are then
-confirmed on the full sets. Copies are never paired with each other: in each
-round every document is compared with one other member of its bands, groups
-found so far merge, and what remains between different groups is compared once
-it is little enough to list.
+confirmed on the full sets. Members of a large group are never all paired: each
+document meets the most central one of its bands first. Two that both
+met the same one, and aren't linked by it, can only be alike if they differ from
+it in the same way, so they are looked up by those edits.
 """
 
 from __future__ import annotations
@@ -29,7 +29,6 @@ from shelfwise.llm.words import as_bytes, hash_words, mix, pieces, rolling, span
 
 PLACES = 1 << 21
 ROWS, BANDS = 8, 40
-ROUNDS = 6
 BROADCAST_IDS = 1_000_000
 
 
@@ -81,25 +80,49 @@ def _sketch(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.Record
                 ["doc_id", "copy", "n_shingles", "h1", "h2", "bands"])
 
 
-def _similar(a: pa.Array, b: pa.Array, width: int, percent: int) -> pa.Array:
-    """Whether each pair of texts has 100 * shared shingles >= percent * all shingles."""
-    out, last = [], (None, None)
-    left, right = as_bytes(a), as_bytes(b)
-    for x, y in zip(left, right):
+def _compare(hubs: pa.Array, others: pa.Array, width: int, percent: int) -> pa.Array:
+    """Whether each pair of texts has 100 * shared shingles >= percent * all, and the other text's edits.
+
+    Edits are the shingles that only one of the two has, those the hub lacks
+    first. Two texts with one hub that are alike, though one of them isn't like
+    the hub, have more than ``common`` edits in common. So one of those is among
+    the first ``telling = edits - common`` of either. Texts that share less than
+    half with the hub have no edits here.
+    """
+    alike, all_edits, telling, last = [], [], [], (None, None)
+    slack = (100 - percent) / (100 + percent)
+    for x, y in zip(as_bytes(hubs), as_bytes(others)):
         if x != last[0]:
             last = (x, shingle_sets([x], width)[0])
-        other = shingle_sets([y], width)[0]
-        shared = len(np.intersect1d(last[1], other, assume_unique=True))
-        out.append(shared > 0 and 100 * shared >= percent * (len(last[1]) + len(other) - shared))
-    return pa.array(out, pa.bool_())
-
-
-def _confirmed(pairs: DataFrame, texts: DataFrame, width: int, percent: int) -> DataFrame:
-    """The pairs of documents whose whole sets are similar enough, as links between their groups."""
+        hub, own = last[1], shingle_sets([y], width)[0]
+        shared = len(np.intersect1d(hub, own, assume_unique=True))
+        union = len(hub) + len(own) - shared
+        alike.append(shared > 0 and 100 * shared >= percent * union)
+        if 2 * shared < union:
+            all_edits.append(None)
+            telling.append(0)
+            continue
+        edits = np.r_[np.setdiff1d(own, hub, True), np.setdiff1d(hub, own, True)]
+        common = int(np.floor((len(edits) + slack * (len(hub) - len(own))) / 2 + 1e-6))
+        all_edits.append(edits.view(np.int64))
+        telling.append(len(edits) - common)
+    return pa.StructArray.from_arrays([pa.array(alike, pa.bool_()), pa.array(all_edits, pa.list_(pa.int64())), pa.array(telling, pa.int32())],
+                                      ["alike", "edits", "telling"])
+
+
+def _compared(pairs: DataFrame, texts: DataFrame, width: int, percent: int) -> DataFrame:
+    """Pairs of documents with the comparison of their whole texts."""
     side = lambda x: texts.select(F.col("doc_id").alias(x), F.col("copy").alias(f"{x}_copy"), F.col("text").alias(f"{x}_text"))
-    similar = F.arrow_udf(lambda a, b: _similar(a, b, width, percent), "boolean")
+    compare = F.arrow_udf(lambda a, b: _compare(a, b, width, percent), "alike boolean, edits array<long>, telling int")
     return (pairs.join(side("other"), ["other", "other_copy"]).join(side("hub"), ["hub", "hub_copy"])
-            .where(similar("hub_text", "other_text")).select(F.col("hub_group").alias("a"), F.col("other_group").alias("b")))
+            .withColumn("found", compare("hub_text", "other_text")).drop("hub_text", "other_text"))
+
+
+def _merged(groups: DataFrame, links: DataFrame) -> DataFrame:
+    """Groups after those that ``links`` connect became one."""
+    found = connected(links.select(F.col("hub_group").alias("a"), F.col("other_group").alias("b")))
+    return keep(groups.join(found, F.col("group") == F.col("node"), "left").withColumn("group", F.coalesce("low", "group"))
+                .drop("node", "low"), "groups")
 
 
 def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
@@ -123,46 +146,45 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     same = ["n_shingles", "h1", "h2"]
     sets = sketches.where("n_shingles > 0").groupBy(*same).agg(F.min(F.struct("doc_id", "copy", "bands")).alias("s"))
     band = sets.select("s.doc_id", "s.copy", "n_shingles", F.explode("s.bands").alias("band"))
-    shared = band.groupBy("band").agg(F.count("*").alias("n")).where("n > 1").select("band")
-    band = keep(band.join(shared, "band"), "bands")
-    wanted = keep(band.select("doc_id", "copy").distinct(), "candidates")
-    small = wanted.count() <= BROADCAST_IDS
-    texts = keep(texts.join(F.broadcast(wanted) if small else wanted, ["doc_id", "copy"], "left_semi").distinct(), "texts")
-
-    groups = sets.select(F.col("s.doc_id").alias("doc_id"), F.col("s.doc_id").alias("group")).limit(0)
-    for turn in range(ROUNDS + 1):
-        now = keep(band.join(groups, "doc_id", "left").withColumn("group", F.coalesce("group", "doc_id")), "grouped")
-        size = now.groupBy("band", "group").agg(F.count("*").alias("n"))
-        # pairs of members in different groups, band by band
-        left = (size.groupBy("band").agg(((F.sum("n") * F.sum("n") - F.sum(F.col("n") * F.col("n"))) / 2).alias("pairs"))
-                .where("pairs > 0"))
-        pairs, most = left.agg(F.sum("pairs"), F.lit(2) * F.lit(wanted.count())).first()
-        if not pairs:
-            break
-        last = pairs <= most or turn == ROUNDS
-        member = lambda x: [F.col("doc_id").alias(x), F.col("copy").alias(f"{x}_copy"), F.col("group").alias(f"{x}_group"),
-                            F.col("n_shingles").alias(f"{x}_n")]
-        open_bands = now.join(left.select("band"), "band", "left_semi")
-        if last:
-            hubs = open_bands.select("band", *member("hub"))
-        else:  # one member of each band, another in each round
-            hubs = (open_bands.groupBy("band").agg(F.min_by(F.struct(*member("hub")), F.xxhash64("doc_id", F.lit(turn)) if turn
-                                                            else F.col("doc_id")).alias("h")).select("band", "h.*"))
-        met = (open_bands.select("band", *member("other")).join(hubs, "band")
-               .where("hub_group < other_group" if last else "hub_group <> other_group")
-               .where(f"100 * least(hub_n, other_n) >= {percent} * greatest(hub_n, other_n)"))
-        names = ["hub", "hub_copy", "hub_group", "other", "other_copy", "other_group"]
-        if last:
-            chosen = met.select(*names).distinct()
-        else:
-            chosen = met.groupBy("other", "other_copy", "other_group").agg(
-                F.min(F.struct("hub", "hub_copy", "hub_group")).alias("h")).select("h.*", "other", "other_copy", "other_group")
-        merged = connected(_confirmed(chosen, texts, width, percent))
-        groups = keep(now.select("doc_id", "group").distinct().join(merged, F.col("group") == F.col("node"), "left")
-                      .select("doc_id", F.coalesce("low", "group").alias("group")), "groups")
-        if last:
-            break
+    crowds = band.groupBy("band").agg(F.count("*").alias("crowd")).where("crowd > 1")
+    band = keep(band.join(crowds, "band"), "bands")
+    # a document whose bands are crowded lies in the middle of its group and is like most of it
+    member = keep(band.groupBy("doc_id", "copy", "n_shingles").agg(F.sum("crowd").alias("weight")), "members")
+    small = member.count() <= BROADCAST_IDS
+    texts = keep(texts.join(F.broadcast(member) if small else member, ["doc_id", "copy"], "left_semi").distinct(), "texts")
+
+    # first every document meets the most central one that it shares a band with
+    named = lambda x, *more: [F.col("doc_id").alias(x), F.col("copy").alias(f"{x}_copy"), F.col("n_shingles").alias(f"{x}_n"),
+                              *(F.col(c).alias(f"{x}_{c}") for c in more)]
+    placed = band.select("band", "doc_id", "copy", "n_shingles").join(member.drop("n_shingles"), ["doc_id", "copy"])
+    hubs = placed.groupBy("band").agg(F.max(F.struct("weight", *named("hub"))).alias("h"))
+    fits = lambda a, b: f"100 * least({a}_n, {b}_n) >= {percent} * greatest({a}_n, {b}_n)"
+    pairs = (placed.select("band", *named("other")).join(hubs, "band").select("other", "other_copy", "other_n", "h")
+             .groupBy("other", "other_copy").agg(F.max("h").alias("h")).select("other", "other_copy", "h.*")
+             .where("hub <> other").drop("weight", "hub_n"))
+    first = keep(_compared(pairs, texts, width, percent).select("other", "other_copy", "hub", "found.*"), "first-links")
+    links = first.where("alike").select(F.col("hub").alias("hub_group"), F.col("other").alias("other_group"))
+    groups = _merged(member.withColumn("group", F.col("doc_id")), links)
+
+    # then the rest: documents of different groups that share a band or, where both met one hub, edits
+    marks = first.select(F.col("other").alias("doc_id"), F.col("other_copy").alias("copy"), "alike", "edits", "telling",
+                         F.when(F.col("edits").isNotNull(), F.col("hub")).alias("met"))
+    groups = keep(groups.join(marks, ["doc_id", "copy"], "left"), "marked")
+    both = ["hub", "hub_copy", "hub_group", "other", "other_copy", "other_group"]
+    open_bands = (band.join(groups.select("doc_id", "copy", "group", "met"), ["doc_id", "copy"]))
+    mixed = open_bands.groupBy("band").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low < high").select("band")
+    open_bands = open_bands.join(mixed, "band", "left_semi")
+    apart = f"hub_group < other_group AND {fits('hub', 'other')}"
+    by_band = (open_bands.select("band", *named("hub", "group", "met")).join(open_bands.select("band", *named("other", "group", "met")), "band")
+               .where(f"{apart} AND coalesce(hub_met <> other_met, true)"))
+    edited = groups.where("met IS NOT NULL")
+    by_edit = (edited.select("met", F.explode(F.slice("edits", F.lit(1), F.col("telling"))).alias("edit"), *named("hub", "group"))
+               .join(edited.where("NOT alike").select("met", F.explode("edits").alias("edit"), *named("other", "group")), ["met", "edit"])
+               .where(f"hub_group <> other_group AND {fits('hub', 'other')}"))
+    rest = _compared(by_band.select(*both).union(by_edit.select(*both)).distinct(), texts, width, percent)
+    groups = _merged(groups.select("doc_id", "group").distinct(), rest.where("found.alike"))
+
     stand = sets.select(*same, F.col("s.doc_id").alias("doc_id")).join(groups, "doc_id", "left").select(
-        *same, F.coalesce("group", "doc_id").alias("found"))
+        *same, F.coalesce("group", "doc_id").alias("found")).groupBy(*same).agg(F.min("found").alias("found"))
     return (sketches.drop("bands", "copy").join(stand, same, "left")
             .select("doc_id", "n_shingles", F.coalesce("found", "doc_id").alias("component_id")))
