@@ -29,6 +29,8 @@ GRAM = 8
 ROWS = 2
 CELL_BITS = 26
 SLICES = 64
+BROADCAST_IDS = 1_000_000
+WHOLE = -1
 
 
 def _smallest(values: np.ndarray, width: int) -> np.ndarray:
@@ -137,9 +139,11 @@ def _cut(texts: pa.Array, starts: pa.Array, window: int) -> pa.Array:
             continue
         words = hash_words([text])
         n = len(words.hashes)
+        if at == [WHOLE]:
+            at = range(max(0, n - window + 1))
         edges = np.zeros(n + 1, np.int64)
-        np.add.at(edges, np.asarray(at), 1)
-        np.add.at(edges, np.asarray(at) + window, -1)
+        np.add.at(edges, np.asarray(at, np.int64), 1)
+        np.add.at(edges, np.asarray(at, np.int64) + window, -1)
         out = np.cumsum(edges[:-1]) > 0
         turns = np.flatnonzero(np.diff(np.r_[True, out, True]))
         kept.append(b"\n".join(text[words.start[a]:words.end[b - 1]] for a, b in zip(turns[::2], turns[1::2])))
@@ -168,6 +172,15 @@ def remove_repeated_passages(docs: DataFrame, window: int = WINDOW, cell_bits: i
     spark = docs.sparkSession
     narrow = (docs.where("doc_id IS NOT NULL AND text IS NOT NULL")
               .select(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("copy"), "text"))
+    # exact copies lose all their windows to the first one; they need no search
+    texts = narrow.select("doc_id", "copy", F.xxhash64("text", F.lit(1)).alias("copy2"))
+    copies = (texts.join(texts.groupBy("copy", "copy2").agg(F.min("doc_id").alias("first"), F.count("*").alias("n")).where("n > 1"),
+                         ["copy", "copy2"]).where("doc_id > first").select("doc_id", "copy").distinct())
+    copies = keep(copies, "copies")
+    if copies.count() <= BROADCAST_IDS:
+        narrow = narrow.join(F.broadcast(copies), ["doc_id", "copy"], "left_anti")
+    else:  # too many to send around: they are searched like all others
+        copies = copies.limit(0)
     slices = (narrow.select("text")
               .mapInArrow(lambda it: _count_cells(it, window, cell_bits), "slice int, steps binary, counts binary")
               .groupBy("slice").applyInArrow(_slice_merger(cell_bits), "slice int, bits binary")).collect()
@@ -181,7 +194,8 @@ def remove_repeated_passages(docs: DataFrame, window: int = WINDOW, cell_bits: i
     first = (windows.groupBy("h1", "h2").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
              .where("first < last").drop("last"))
     starts = (windows.join(first, ["h1", "h2"]).where("doc_id > first")
-              .groupBy("doc_id", "copy").agg(F.collect_list("at").alias("at")))
+              .groupBy("doc_id", "copy").agg(F.collect_list("at").alias("at"))
+              .union(copies.select("doc_id", "copy", F.array(F.lit(WHOLE)).alias("at"))))
     cut = F.arrow_udf(lambda text, at: _cut(text, at, window), "kept_text string, n_words long, n_removed long")
     rest = [c for c in docs.columns if c not in ("kept_text", "n_words", "n_removed")]
     d = docs.select(F.struct(*(F.col(f"`{c}`") for c in rest)).alias("doc"), F.col("doc_id").cast("long").alias("doc_id"),

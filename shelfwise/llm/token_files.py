@@ -44,7 +44,7 @@ class TokenFileWriter:
         system, plain = _open(path)
         system.create_dir(plain.rpartition("/")[0], recursive=True)
         self.out = system.open_output_stream(plain, compression=None)
-        self.shrink = zstandard.ZstdCompressor(level=3, write_checksum=True).compress
+        self.shrink = zstandard.ZstdCompressor(level=1, write_checksum=True).compress
         self.numbers: list[int] = []
         self.frames: list[tuple[int, int, int]] = []
 
