@@ -54,9 +54,7 @@ def parse_integer(c: ColumnOrName) -> Column:
 def parse_decimal(c: ColumnOrName, precision: int = 18, scale: int = 2) -> Column:
     """A signed decimal number rounded half-up to ``scale`` places, else NULL."""
     v = _col(c)
-    wide = v.try_cast("decimal(38,10)")
-    return F.when(v.rlike(DECIMAL_PATTERN),
-                  F.round(wide, scale).try_cast(f"decimal({precision},{scale})"))
+    return F.when(v.rlike(DECIMAL_PATTERN), v.try_cast(f"decimal({precision},{scale})"))
 
 
 def parse_date(c: ColumnOrName) -> Column:
@@ -73,5 +71,5 @@ def parse_flag(c: ColumnOrName) -> Column:
 
 
 def normalize_brand(c: ColumnOrName) -> Column:
-    """One spelling per brand: trimmed, lower case; blank becomes NULL."""
-    return F.lower(blank_to_null(c))
+    """One spelling per brand: white space around it dropped, lower case; blank becomes NULL."""
+    return F.lower(blank_to_null(F.regexp_replace(_col(c), r"^\s+|\s+$", "")))

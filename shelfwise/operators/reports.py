@@ -9,7 +9,7 @@ rows is ever collected.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfwise.functions.columns import normalize_brand, ratio
@@ -185,14 +185,16 @@ def late_sales_restatement(lines: DataFrame, calendar: DataFrame, grace_days: in
     ends = calendar.groupBy(*WEEK).agg(F.max("cal_dt").alias("_last"))
     dated = lines.where(F.col("yr_num").isNotNull()).join(ends, WEEK)
     cutoff_day = F.date_add("_last", 1 + grace_days)
-    late = F.col("loaded_at") >= F.to_timestamp(cutoff_day)
+    # whole days since 1970 in UTC, whatever the session's time zone
+    loaded_day = F.floor(F.unix_micros("loaded_at") / 86_400_000_000)
+    late = loaded_day >= F.unix_date(cutoff_day)
     zero = F.lit(0)
-    out = (dated.withColumn("_late", late).withColumn("_cutoff_day", cutoff_day)
+    out = (dated.withColumn("_late", late).withColumn("_loaded_day", loaded_day).withColumn("_cutoff_day", cutoff_day)
            .groupBy(*WEEK, "store_key")
            .agg(F.coalesce(F.sum(F.when(~F.col("_late"), F.col("sales_amt"))), zero).alias("on_time_amt"),
                 F.coalesce(F.sum("sales_amt"), zero).alias("final_amt"),
                 F.count(F.when(F.col("_late"), F.lit(1))).alias("late_lines"),
-                F.max(F.when(F.col("_late"), F.datediff(F.to_date("loaded_at"), F.col("_cutoff_day"))))
+                F.max(F.when(F.col("_late"), F.col("_loaded_day") - F.unix_date("_cutoff_day")))
                 .cast("int").alias("max_delay_days"))
            .where(F.col("late_lines") > 0))
     return out.select(*WEEK, "store_key",
@@ -202,21 +204,27 @@ def late_sales_restatement(lines: DataFrame, calendar: DataFrame, grace_days: in
                       "late_lines", "max_delay_days")
 
 
-def approx_baskets_per_store_week(lines_with_week: DataFrame, rsd: float = 0.005) -> DataFrame:
-    """Estimated distinct baskets per store and week (HyperLogLog++).
+SKETCH_BITS = 14
 
-    At ``rsd`` 0.005 the sketch keeps 2^16 registers (about 52 KB) per group
-    and merges partial sketches across tasks, so a hot store never gathers
-    its baskets in one place; typical error is half a percent.
+
+def _distinct(column: str) -> Column:
+    """Estimated distinct values: exact for small groups, within about a per cent or two for large ones.
+
+    The sketch starts as a list and grows to 2^14 registers only in large
+    groups. Partial sketches merge across tasks, so a hot store never
+    gathers its values in one place.
     """
-    return (lines_with_week.groupBy(*WEEK, "store_key")
-            .agg(F.approx_count_distinct("trans_id", rsd).cast("double").alias("approx_baskets")))
+    return F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg(column, F.lit(SKETCH_BITS))), F.lit(0)).cast("double")
+
+
+def approx_baskets_per_store_week(lines_with_week: DataFrame) -> DataFrame:
+    """Estimated distinct baskets per store and week."""
+    return lines_with_week.groupBy(*WEEK, "store_key").agg(_distinct("trans_id").alias("approx_baskets"))
 
 
-def approx_distinct_products_per_store_week(lines_with_week: DataFrame, rsd: float = 0.005) -> DataFrame:
-    """Estimated distinct products sold per store and week (HyperLogLog++)."""
-    return (lines_with_week.groupBy(*WEEK, "store_key")
-            .agg(F.approx_count_distinct("prod_key", rsd).cast("double").alias("approx_products")))
+def approx_distinct_products_per_store_week(lines_with_week: DataFrame) -> DataFrame:
+    """Estimated distinct products sold per store and week."""
+    return lines_with_week.groupBy(*WEEK, "store_key").agg(_distinct("prod_key").alias("approx_products"))
 
 
 def basket_values(lines: DataFrame, calendar: DataFrame) -> DataFrame:

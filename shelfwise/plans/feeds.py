@@ -45,9 +45,18 @@ def feed_readiness(spark: SparkSession, root: str) -> DataFrame:
     return L.feed_readiness(feed_file_manifest(spark, root))
 
 
-def gate_decisions(spark: SparkSession, root: str) -> DataFrame:
-    """Per extract date: launch the job with the JSON path map, or alert with what is missing."""
-    return L.gate_decisions(feed_readiness(spark, root))
+def gate_decisions(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
+    """What the gate did at 03:00 UTC of each date: launch the build with its paths, or alert.
+
+    Launch requests and alerts are also written as JSON lines, under
+    ``launch`` and ``alert`` of the output folder.
+    """
+    listing = read_table(spark, root, "landed_files")
+    found = L.decisions_at_deadline(L.file_manifest(listing), listing).persist()
+    out = out_root or run_folder(spark, "gate")
+    found.where("action = 'launch'").select("run_date", "launch_conf").write.mode("overwrite").json(f"{out}/launch")
+    found.where("action = 'alert'").select("run_date", "missing_tables").write.mode("overwrite").json(f"{out}/alert")
+    return found
 
 
 def feed_readiness_sql(manifest_sql: str = FEED_FILE_MANIFEST_SQL) -> str:

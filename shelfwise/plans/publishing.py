@@ -8,6 +8,7 @@ warehouse folder), never a machine-local one.
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 import uuid
 
 from pyspark import StorageLevel
@@ -24,6 +25,7 @@ from shelfwise.operators.prepare import (
     with_same_day_stock,
     with_week,
 )
+from shelfwise.functions.columns import yyyymmdd
 from shelfwise.plans.common import PREPARED_SQL
 from shelfwise.schemas import EXTRACT_TABLES, FACT_COLUMNS, TABLE_SCHEMAS, WEEK_KEY
 from shelfwise.session import run_folder
@@ -57,6 +59,11 @@ FACT_SCHEMA = T.StructType([
 PUBLISHED_SCHEMA = T.StructType(FACT_SCHEMA.fields + [T.StructField("date", T.StringType())])
 
 
+def fact_table(fact_root: str) -> str:
+    """The table name for a folder that isn't given one: its own, so trial runs leave other tables alone."""
+    return f"{FACT_TABLE}_{hashlib.md5(fact_root.encode()).hexdigest()[:12]}"
+
+
 def _today() -> dt.date:
     return dt.datetime.now(dt.timezone.utc).date()
 
@@ -68,7 +75,7 @@ def _fact_inputs(spark: SparkSession, root: str):
 
 def run_daily(spark: SparkSession, sales: DataFrame, snapshots: DataFrame, calendar: DataFrame,
               shops: DataFrame, products: DataFrame, fact_root: str, dim_root: str,
-              run_date: dt.date | str, table: str = FACT_TABLE) -> DataFrame:
+              run_date: dt.date | str, table: str | None = None) -> DataFrame:
     """The daily job: build the fact, publish it and the three dimensions for ``run_date``.
 
     Returns the published partition, read back through the registered table.
@@ -77,12 +84,14 @@ def run_daily(spark: SparkSession, sales: DataFrame, snapshots: DataFrame, calen
     P.write_fact(fact, fact_root, run_date)
     for name, df in (("store", shops), ("product", products), ("calendar", calendar)):
         P.write_dimension(df, dim_root, name, run_date)
+    table = table or fact_table(fact_root)
     P.register_table(spark, table, fact_root, PUBLISHED_SCHEMA)
     return P.read_published(spark, table, run_date).select(*FACT_COLUMNS, "date")
 
 
 def run_from_extracts(spark: SparkSession, table_paths: dict[str, str], fact_root: str,
-                      dim_root: str, run_date: dt.date | str, base: str = "") -> DataFrame:
+                      dim_root: str, run_date: dt.date | str, base: str = "",
+                      table: str | None = None) -> DataFrame:
     """The daily job over the five CSV extracts the gate handed over.
 
     ``table_paths`` maps extract names (calendar, inventory, product, sales,
@@ -94,7 +103,23 @@ def run_from_extracts(spark: SparkSession, table_paths: dict[str, str], fact_roo
     tables = {table: read_csv_table(spark, prefix + table_paths[name], TABLE_SCHEMAS[table])
               for name, table in EXTRACT_TABLES.items()}
     return run_daily(spark, tables["txn_lines"], tables["stock_snapshots"], tables["fiscal_days"],
-                     tables["shops"], tables["products"], fact_root, dim_root, run_date)
+                     tables["shops"], tables["products"], fact_root, dim_root, run_date, table)
+
+
+def daily_run_from_extracts(spark: SparkSession, root: str, run_date: dt.date | str | None = None,
+                            out_root: str | None = None) -> DataFrame:
+    """The whole daily cycle through files: export five CSV extracts, check them, build and publish from them.
+
+    Rows dated after ``run_date`` (by default today, UTC) or not at all stay
+    out. If an extract is missing, or lacks a column, nothing is published.
+    """
+    out, day = out_root or run_folder(spark, "daily"), run_date or _today()
+    snapshot_export(spark, root, day, f"{out}/extracts")
+    paths = {name: f"{name}_{yyyymmdd(day)}.csv" for name in EXTRACT_TABLES}
+    missing = [p for p in paths.values() if not P.path_exists(spark, f"{out}/extracts/{p}")]
+    if missing:
+        raise FileNotFoundError(f"extracts have not landed: {', '.join(missing)}")
+    return run_from_extracts(spark, paths, f"{out}/fact", f"{out}/dim", day, f"{out}/extracts")
 
 
 def daily_weekly_fact(spark: SparkSession, root: str, run_date: dt.date | str | None = None,
@@ -174,7 +199,7 @@ def dimension_publish(spark: SparkSession, root: str, run_date: dt.date | str |
 
 
 def snapshot_export(spark: SparkSession, root: str, as_of: dt.date | str | None = None,
-                    out_root: str | None = None, single_file: bool = True) -> DataFrame:
+                    out_root: str | None = None, single_file: bool = False) -> DataFrame:
     """Exports the five source tables as of a cut-off into dated CSV files; reports rows written.
 
     Sale lines and snapshots dated after ``as_of`` (or undated) are left
@@ -195,7 +220,7 @@ def default_run_dates(spark: SparkSession, snapshots: DataFrame, count: int = 3,
 
 def publish_history(spark: SparkSession, sales: DataFrame, snapshots: DataFrame,
                     calendar: DataFrame, fact_root: str, run_dates: list,
-                    table: str = FACT_TABLE) -> DataFrame:
+                    table: str | None = None) -> DataFrame:
     """Publishes the fact as of each run date (rows dated on or before it) as its partition.
 
     A line's date is part of its identity and a snapshot's date part of its
@@ -216,7 +241,7 @@ def publish_history(spark: SparkSession, sales: DataFrame, snapshots: DataFrame,
     finally:
         groups.unpersist()
         kept.unpersist()
-    return P.register_table(spark, table, fact_root, PUBLISHED_SCHEMA)
+    return P.register_table(spark, table or fact_table(fact_root), fact_root, PUBLISHED_SCHEMA)
 
 
 HISTORY_COLUMNS = ["date", "yr_num", "wk_num", "store_key", "prod_key", "total_sales_qty",
@@ -239,7 +264,7 @@ def published_fact_latest(spark: SparkSession, root: str, requested: dt.date | s
     sales, snaps, cal = _fact_inputs(spark, root)
     dates = run_dates or default_run_dates(spark, snaps)
     publish_history(spark, sales, snaps, cal, f"{out}/fact", dates)
-    return P.read_published(spark, FACT_TABLE, requested).select(*HISTORY_COLUMNS)
+    return P.read_published(spark, fact_table(f"{out}/fact"), requested).select(*HISTORY_COLUMNS)
 
 
 # Fact as of a cut-off date: the fact SQL over rows dated on or before it.
@@ -267,6 +292,19 @@ def build_fact_table(spark: SparkSession, sales: DataFrame, snapshots: DataFrame
     P.write_marker(spark, f"{table_path}/_high_water_mark", high_water.isoformat())
 
 
+def _days_of_touched_weeks(df: DataFrame, day: str, touched: DataFrame, calendar: DataFrame) -> DataFrame:
+    """Rows dated in a touched week, by a literal date filter that reaches the scan.
+
+    The weeks, a short list, and their calendar days come to the driver. Rows without a
+    week stay when the touched keys include such ones.
+    """
+    weeks = touched.select("yr_num", "wk_num").distinct().withColumn("hit", F.lit(True))
+    marked = calendar.select("cal_dt", "yr_num", "wk_num").join(weeks, ["yr_num", "wk_num"], "left").select("cal_dt", "hit").collect()
+    if weeks.where("yr_num IS NULL").isEmpty():
+        return df.where(F.col(day).isin([r.cal_dt for r in marked if r.hit]))
+    return df.where(F.coalesce(~F.col(day).isin([r.cal_dt for r in marked if not r.hit]), F.lit(True)))
+
+
 def refresh_fact_table(spark: SparkSession, sales: DataFrame, snapshots: DataFrame,
                        calendar: DataFrame, table_path: str, until: dt.datetime) -> bool:
     """Upserts the stored fact with rows that arrived after its mark, up to ``until``.
@@ -292,6 +330,8 @@ def refresh_fact_table(spark: SparkSession, sales: DataFrame, snapshots: DataFra
                                       "cal_dt").select(*K))
                .distinct()
                .persist(StorageLevel.MEMORY_AND_DISK))
+    arrived_sales = _days_of_touched_weeks(arrived_sales, "trans_dt", touched, calendar)
+    arrived_snaps = _days_of_touched_weeks(arrived_snaps, "cal_dt", touched, calendar)
     sales_k = with_week(arrived_sales, calendar, "trans_dt")
     snaps_k = with_week(arrived_snaps, calendar, "cal_dt")
     sales_t = sales_k.join(touched, _same_key(sales_k, touched), "left_semi").drop("yr_num", "wk_num")

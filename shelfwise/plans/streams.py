@@ -5,15 +5,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfwise.session import run_folder
-from shelfwise.sources.tables import read_table
+from shelfwise.sources.publish import is_folder
+from shelfwise.sources.tables import read_table, table_path
 from shelfwise.streaming import closing_stock, sales_totals
 
 
 def _stream(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """The table's file as a stream source: its folder, filtered to the table's file name."""
-    schema = read_table(spark, root, name).schema
-    return (spark.readStream.schema(schema).option("pathGlobFilter", f"{name}.parquet")
-            .parquet(root))
+    """The table as a stream source, whether it is one file or a folder of parts."""
+    stream = spark.readStream.schema(read_table(spark, root, name).schema)
+    if is_folder(spark, table_path(root, name)):
+        return stream.parquet(table_path(root, name))
+    return stream.option("pathGlobFilter", f"{name}.parquet").parquet(root)
 
 
 def sales_stream_weekly_totals(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:

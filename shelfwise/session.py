@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import uuid
 
 from pyspark.sql import SparkSession
@@ -34,11 +35,13 @@ def build_session(app_name: str = "shelfwise", master: str | None = None,
 def shared_root(spark: SparkSession) -> str:
     """Folder shared by the whole cluster for checkpoints and job output.
 
-    This is ``spark.checkpoint.dir`` when the cluster names one, else the
-    session's warehouse folder, which is where its tables live anyway.
+    This is ``spark.checkpoint.dir``. Only a local session, whose one machine
+    sees its own disk, may leave it unset and then uses the warehouse folder.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
+        if not re.match(r"local(\[|$)", spark.sparkContext.master):
+            raise ValueError("set spark.checkpoint.dir to a folder that all machines of the cluster share")
         root = spark.conf.get("spark.sql.warehouse.dir")
     return root.rstrip("/")
 

@@ -36,7 +36,7 @@ def file_pattern(kind: str) -> str:
 
 def clean_line(line: Column) -> Column:
     """The line without a leading byte-order mark and a trailing carriage return."""
-    return F.regexp_replace(F.regexp_replace(line, "^\ufeff", ""), "\r$", "")
+    return F.regexp_replace(F.regexp_replace(line, "^\ufeff", ""), "\r\\z", "")
 
 
 def split_fields(text: Column) -> Column:
@@ -90,14 +90,15 @@ def parse_feed(feed_lines: DataFrame, kind: str) -> DataFrame:
     """
     columns = KINDS[kind]
     expected = F.array(*[F.lit(c) for c in sorted(columns)])
-    lines = (feed_lines.where(F.col("source_file").rlike(file_pattern(kind)))
-             .withColumn("_text", clean_line(F.col("line")))
-             .withColumn("_fields", split_fields(F.col("_text"))))
-    headers = (lines.where(F.col("line_no") == 1)
+    raw = feed_lines.where(F.col("source_file").rlike(file_pattern(kind)))
+    split = lambda df: (df.withColumn("_text", clean_line(F.col("line")))
+                        .withColumn("_fields", split_fields(F.col("_text"))))
+    headers = (split(raw.where(F.col("line_no") == 1))
                .select("source_file",
                        F.transform("_fields", lambda x: F.lower(F.trim(x))).alias("_names")))
     headers = headers.withColumn("_header_ok", F.array_sort("_names") == expected)
-    joined = lines.join(headers, "source_file", "left")
+    # lines meet their header as they came and are split afterwards, so a shuffle moves each text once
+    joined = split(raw.join(headers, "source_file", "left"))
     header_ok = F.coalesce(F.col("_header_ok"), F.lit(False))
     blank = F.col("_text") == ""
     wrong_count = F.size("_fields") != F.size("_names")
@@ -174,5 +175,6 @@ def load_feed(spark: SparkSession, feed_lines: DataFrame, kind: str, staging_roo
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("load_id").parquet(staging_root))
     delete_path(spark, stage)
-    staged = spark.read.parquet(f"{staging_root}/load_id={load_id}")
+    schema = typed_rows(parsed, kind).schema.add("load_id", "string")  # a load without rows leaves no file to read it from
+    staged = spark.read.schema(schema).parquet(staging_root).where(F.col("load_id") == load_id)
     return staged.select("source_file", "line_no", *KINDS[kind])

@@ -140,8 +140,28 @@ def arrival_lateness(manifest: DataFrame, listing: DataFrame, deadline_hour: int
                                   "unit", "landed_at")).alias("_c"))
               .select("run_date", "extract", F.col("_c.unit").alias("path"),
                       F.col("_c.landed_at").alias("landed_at")))
-    deadline = F.to_timestamp(F.col("run_date")) + F.make_interval(hours=F.lit(deadline_hour))
-    late = F.floor((F.unix_micros("landed_at") - F.unix_micros(deadline)) / 60_000_000)
+    deadline = F.unix_date("run_date") * F.lit(86_400_000_000) + deadline_hour * 3_600_000_000  # microseconds, UTC
+    late = F.floor((F.unix_micros("landed_at") - deadline) / 60_000_000)
     return chosen.select("run_date", "extract", "path", "landed_at",
                          F.greatest(late, F.lit(0)).cast("bigint").alias("minutes_late"),
-                         (F.col("landed_at") <= deadline).alias("on_time"))
+                         (F.unix_micros("landed_at") <= deadline).alias("on_time"))
+
+
+def decisions_at_deadline(manifest: DataFrame, listing: DataFrame, deadline_hour: int = 3) -> DataFrame:
+    """The gate's action for each date, by what had landed at the deadline hour (UTC) of that date.
+
+    One row per date from the first to the last with any landed extract:
+    ``launch`` with the extracts' paths as JSON when all five were there,
+    else ``alert`` with the missing ones. Later arrivals change nothing.
+    """
+    deadline = F.unix_date("extract_date") * F.lit(86_400_000_000) + deadline_hour * 3_600_000_000
+    seen = (manifest.join(listing.select("path", "modified_at"), "path")
+            .where(F.unix_micros("modified_at") <= deadline).drop("modified_at"))
+    ready = feed_readiness(seen).select("run_date", "ready", "missing_tables", "table_paths")
+    days = feed_readiness(manifest).select("run_date").join(ready, "run_date", "left")
+    launched = F.coalesce("ready", F.lit(False))
+    paths = F.struct(*(F.col("table_paths")[name].alias(name) for name in sorted(EXTRACTS)))
+    return days.select(
+        "run_date", F.when(launched, "launch").otherwise("alert").alias("action"),
+        F.coalesce("missing_tables", F.array(*(F.lit(x) for x in sorted(EXTRACTS)))).alias("missing_tables"),
+        F.when(launched, F.to_json(F.struct(paths.alias("conf")))).alias("launch_conf"))

@@ -8,6 +8,7 @@ reader filtering on the partition column reads only matching folders.
 from __future__ import annotations
 
 import datetime as dt
+import re
 import uuid
 
 from pyspark import StorageLevel
@@ -17,6 +18,10 @@ from pyspark.sql import types as T
 
 from shelfwise.functions.columns import yyyymmdd
 
+# Headered CSV that reads back as it was: nothing is trimmed, quotes are doubled.
+CSV_OPTIONS = {"header": "true", "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false",
+               "escape": '"', "compression": "none"}
+
 
 def write_fact(fact: DataFrame, root: str, run_date: dt.date | str, files: int | None = None) -> str:
     """Writes the fact as gzip Parquet under ``root/date=yyyyMMdd``; other dates are kept.
@@ -40,7 +45,7 @@ def write_dimension(df: DataFrame, root: str, name: str, run_date: dt.date | str
     Returns the number of data rows written, observed during the write.
     """
     path = f"{root}/{name}/date={yyyymmdd(run_date)}"
-    return _write_counted(df, lambda out: out.write.mode("overwrite").option("header", "true").csv(path))
+    return _write_counted(df, lambda out: out.write.mode("overwrite").options(**CSV_OPTIONS).csv(path))
 
 
 def _write_counted(df: DataFrame, write) -> int:
@@ -55,27 +60,27 @@ def export_csv(df: DataFrame, root: str, name: str, as_of: dt.date | str,
     """Writes ``root/<name>_<yyyyMMdd>.csv`` as uncompressed headered CSV, replacing it.
 
     Spark writes a folder of that name. With ``single_file`` it holds one
-    data file, as a downstream loader expecting one file per table needs:
-    the table is still read and filtered in parallel, and only the final
-    write runs in one task. Pass ``single_file=False`` for large tables to let
-    every task write a piece (the daily gate accepts both). Returns the
-    number of data rows written, observed during the write.
+    data file, written by one task, which suits dimensions. Pass
+    ``single_file=False`` for tables that grow, so that every task writes a
+    piece (the daily gate accepts both). Returns the number of data rows
+    written, observed during the write.
     """
     path = f"{root}/{name}_{yyyymmdd(as_of)}.csv"
 
     def write(out: DataFrame) -> None:
         out = out.repartition(1) if single_file else out
-        out.write.mode("overwrite").option("header", "true").option("compression", "none").csv(path)
+        out.write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
     return _write_counted(df, write)
 
 
 def export_snapshot(spark: SparkSession, tables: dict[str, DataFrame], root: str,
                     as_of: dt.date | str, date_columns: dict[str, str] | None = None,
-                    single_file: bool = True) -> DataFrame:
+                    single_file: bool = False) -> DataFrame:
     """Exports named tables as of a cut-off into ``<name>_<yyyyMMdd>.csv`` each.
 
     Tables named in ``date_columns`` keep rows dated on or before ``as_of``
-    (NULL dates drop, filter pushed into the source); the others go whole.
+    (NULL dates drop, filter pushed into the source) and are written in pieces
+    by all tasks, unless ``single_file``; the others go whole, in one file each.
     Returns ``(table_name, row_count)``, one row per export.
     """
     cut = dt.date.fromisoformat(as_of) if isinstance(as_of, str) else as_of
@@ -84,7 +89,7 @@ def export_snapshot(spark: SparkSession, tables: dict[str, DataFrame], root: str
         col = (date_columns or {}).get(name)
         if col:
             df = df.where(F.col(col) <= F.lit(cut))
-        counts.append((name, export_csv(df, root, name, cut, single_file)))
+        counts.append((name, export_csv(df, root, name, cut, single_file or not col)))
     return spark.createDataFrame(counts, "table_name string, row_count bigint")
 
 
@@ -93,14 +98,15 @@ def register_table(spark: SparkSession, name: str, path: str, schema: T.StructTy
     """Registers the folder as an external table partitioned by ``partition_col``.
 
     The partition column is declared as text, so ``date=20240105`` is never
-    read as a number. Partitions written since are picked up by recovering
-    them. An external table of the same name is re-pointed; dropping it
-    removes only its catalog entry, never files.
+    read as a number. A registered table stays as it is and gets the partitions
+    written since. A name that belongs to another folder is an error.
     """
     if spark.catalog.tableExists(name):
-        if spark.catalog.getTable(name).tableType != "EXTERNAL":
-            raise ValueError(f"table {name} exists and is not an external table")
-        spark.sql(f"DROP TABLE {name}")
+        about = {r["col_name"]: r["data_type"] for r in spark.sql(f"DESCRIBE TABLE EXTENDED {name}").collect()}
+        if _plain(about.get("Location", "")) != _plain(path):
+            raise ValueError(f"table {name} already stands for {about.get('Location')}, not {path}")
+        spark.catalog.recoverPartitions(name)
+        return spark.table(name)
     cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields
                      if f.name != partition_col)
     spark.sql(f"CREATE TABLE {name} ({cols}, `{partition_col}` string) USING parquet "
@@ -109,6 +115,11 @@ def register_table(spark: SparkSession, name: str, path: str, schema: T.StructTy
     return spark.table(name)
 
 
+def _plain(path: str) -> str:
+    """A folder's address without the ways to write a local one."""
+    return re.sub(r"^file:/*", "/", path).rstrip("/")
+
+
 def partition_values(spark: SparkSession, name: str, partition_col: str = "date") -> DataFrame:
     """The partition values of a registered table, from the catalog, without reading data."""
     return spark.sql(f"SHOW PARTITIONS {name}").select(
@@ -148,6 +159,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether a path is a folder, on any file system the session can reach."""
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getFileStatus(p).isDirectory()
+
+
 def write_partitions(df: DataFrame, table_path: str, partition_cols: list[str],
                      compression: str | None = None) -> None:
     """Overwrites the partitions present in ``df``, leaving the others untouched.

@@ -37,25 +37,32 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
 
 
 def read_csv_table(spark: SparkSession, path: str, schema: T.StructType,
-                   null_value: str | None = None) -> DataFrame:
+                   null_value: str | None = None, optional: tuple[str, ...] = ()) -> DataFrame:
     """A headered CSV extract typed by column name.
 
     Every column is read as text, then matched to ``schema`` by name without
-    regard to case or order. Values that do not parse become NULL; flags
+    regard to case or order; one that is missing and not ``optional`` is an
+    error. Text is kept as it is. Other values that do not parse become NULL; flags
     spelled ``TRUE``/``FALSE`` become 1/0 for integer columns. Columns the
     schema does not name pass through as text.
     """
-    reader = spark.read.option("header", "true").option("inferSchema", "false")
-    if null_value is not None:
-        reader = reader.option("nullValue", null_value)
+    reader = spark.read.option("header", "true").option("inferSchema", "false").option("escape", '"')
+    # an empty field is NULL and a quoted one ("") an empty text, unless a spelling for NULL is given
+    reader = reader.option("nullValue", "\x01" if null_value is None else null_value)
     raw = reader.csv(path)
     by_name = {c.lower(): c for c in raw.columns}
+    missing = [f.name for f in schema.fields if f.name.lower() not in by_name and f.name not in optional]
+    if missing:
+        raise ValueError(f"{path} lacks the columns {', '.join(missing)}")
     cols = []
     for field in schema.fields:
         src = by_name.get(field.name.lower())
         if src is None:
             cols.append(F.lit(None).cast(field.dataType).alias(field.name))
             continue
+        if isinstance(field.dataType, T.StringType):
+            cols.append(F.col(f"`{src}`").alias(field.name))
+            continue
         text = F.trim(F.col(f"`{src}`"))
         if isinstance(field.dataType, (T.IntegerType, T.LongType)):
             flag = F.lower(text)

@@ -1,15 +1,12 @@
 """Streaming weekly sales totals per fiscal week, store and product.
 
 Sale lines arrive as a stream. A line re-sent later, identical but for
-``loaded_at``, must count once however late it comes, so the stream keeps
-every line key it has seen in its state (``dropDuplicates`` without a
-watermark) and sums the first copy of each line per week key. No watermark
-means no line is ever dropped as too late; the cost is state that grows
-with the number of distinct lines, which the RocksDB state store keeps on
-disk. The aggregate runs in update mode, and every micro-batch upserts the
-changed week keys into a sink table partitioned by week. Progress and state
-live in the checkpoint, so a restarted stream resumes without losing or
-double counting lines.
+``loaded_at``, must count once however late it comes. Every micro-batch is
+appended to a table of lines, partitioned by week and batch, and only the week
+keys it touches are summed again from that table and upserted into the sink.
+The stream itself keeps no lines in memory or in operator state. A batch that
+is replayed after a failure replaces its own partitions, so nothing is lost or
+counted twice.
 """
 
 from __future__ import annotations
@@ -22,7 +19,7 @@ from pyspark.sql.streaming import StreamingQuery
 from shelfwise.functions.columns import ratio
 from shelfwise.operators.prepare import with_week
 from shelfwise.schemas import WEEK_KEY
-from shelfwise.sources.publish import upsert_partitions
+from shelfwise.sources.publish import partition_filter, upsert_partitions, write_partitions
 
 K = WEEK_KEY
 
@@ -38,41 +35,39 @@ SINK_SCHEMA = T.StructType([
 ])
 
 
-def weekly_totals(lines: DataFrame, calendar: DataFrame) -> DataFrame:
-    """Distinct lines summed per week key; works on a stream or a table."""
-    keys = [c for c in lines.columns if c != "loaded_at"]
-    distinct = lines.dropDuplicates(keys)
-    return (with_week(distinct, calendar, "trans_dt").groupBy(*K)
+def weekly_totals(lines: DataFrame) -> DataFrame:
+    """Distinct lines, which have their week, summed per week key."""
+    return (lines.dropDuplicates([c for c in lines.columns if c != "loaded_at"]).groupBy(*K)
             .agg(F.sum("sales_qty").alias("total_sales_qty"),
                  F.sum("sales_amt").alias("total_sales_amt"),
-                 F.count(F.lit(1)).alias("n_lines")))
-
-
-def _upsert(sink_path: str):
-    def write(batch: DataFrame, batch_id: int) -> None:
-        updates = batch.withColumn("avg_sales_price", ratio("total_sales_amt", "total_sales_qty"))
-        upsert_partitions(batch.sparkSession, updates, sink_path, K, ["yr_num", "wk_num"], SINK_SCHEMA)
-    return write
-
-
-ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+                 F.count(F.lit(1)).alias("n_lines"))
+            .withColumn("avg_sales_price", ratio("total_sales_amt", "total_sales_qty")))
+
+
+def _process(sink_path: str, lines_path: str, calendar: DataFrame):
+    def process(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        arrived = with_week(batch, calendar, "trans_dt").withColumn("batch_id", F.lit(batch_id).cast("long")).persist()
+        write_partitions(arrived, lines_path, ["yr_num", "wk_num", "batch_id"])
+        touched = arrived.select(*K).distinct()
+        weeks = [tuple(r) for r in arrived.select("yr_num", "wk_num").distinct().collect()]
+        if weeks:
+            lines = spark.read.schema(arrived.schema).parquet(lines_path).where(
+                partition_filter(["yr_num", "wk_num"], weeks)).drop("batch_id")
+            lines = lines.join(touched, [lines[c].eqNullSafe(touched[c]) for c in K], "left_semi")
+            upsert_partitions(spark, weekly_totals(lines), sink_path, K, ["yr_num", "wk_num"], SINK_SCHEMA)
+        arrived.unpersist()
+    return process
 
 
 def start(spark: SparkSession, lines_stream: DataFrame, calendar: DataFrame, sink_path: str,
-          checkpoint: str, available_now: bool = True, processing_time: str | None = None,
-          state_store: str | None = ROCKSDB) -> StreamingQuery:
+          checkpoint: str, available_now: bool = True, processing_time: str | None = None) -> StreamingQuery:
     """Starts the stream; ``available_now`` processes what has arrived, then stops.
 
-    ``state_store`` picks the state store provider for the session before the
-    query starts (RocksDB by default, which keeps the growing dedup state on
-    local disk and checkpoints it incrementally); pass None to keep the
-    session's setting. A restarted query keeps the provider its checkpoint
-    was created with.
+    The lines received so far are kept beside the sink, in ``<sink_path>_lines``.
     """
-    if state_store:
-        spark.conf.set("spark.sql.streaming.stateStore.providerClass", state_store)
-    writer = (weekly_totals(lines_stream, calendar).writeStream.outputMode("update")
-              .option("checkpointLocation", checkpoint).foreachBatch(_upsert(sink_path)))
+    writer = (lines_stream.writeStream.option("checkpointLocation", checkpoint)
+              .foreachBatch(_process(sink_path, f"{sink_path}_lines", calendar)))
     if available_now:
         writer = writer.trigger(availableNow=True)
     elif processing_time:
