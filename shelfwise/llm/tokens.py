@@ -15,7 +15,7 @@ from pathlib import Path
 import numpy as np
 from tokenizers import Tokenizer
 
-REMEMBERED = 2_400_000
+REMEMBERED = 1_000_000
 _SPACES = re.compile(r" \s")
 
 
