@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from shelfwise.llm.words import as_bytes, hash_words, mix, pieces, rolling
+from shelfwise.llm.words import as_bytes, hash_words, mix, pieces
 
 CELLS = 24
 GROWTH = 8
