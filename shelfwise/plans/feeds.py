@@ -108,6 +108,12 @@ def feed_quality_report(spark: SparkSession, root: str) -> DataFrame:
     return FD.quality_report(read_table(spark, root, "feed_lines"))
 
 
+def drop_completeness_gate(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
+    """Loads only raw drops with as many rows as their sender declared; tells what became of each."""
+    return FD.load_complete_drops(spark, read_table(spark, root, "feed_lines"), read_table(spark, root, "drop_controls"),
+                                  out_root or run_folder(spark, "drops"))
+
+
 _INTEGERS = {"trans_id", "prod_key", "store_key"}
 _DATES = {"trans_dt", "cal_dt", "next_delivery_dt"}
 
@@ -221,3 +227,21 @@ SELECT run_date, extract, path, landed_at,
        landed_at <= CAST(run_date AS TIMESTAMPTZ) + INTERVAL 3 HOUR AS on_time
 FROM ch
 """
+
+
+DROP_COMPLETENESS_GATE_SQL = f"""
+WITH r AS (
+  SELECT source_file, count(*) FILTER (WHERE line_no > 1 AND regexp_replace(line, '\\r$', '') <> '') AS received_rows
+  FROM feed_lines GROUP BY ALL
+), c AS (SELECT source_file, arg_max(row_count, exported_at) AS declared_rows FROM drop_controls GROUP BY ALL),
+t AS (SELECT source_file, count(*) AS n FROM (
+        SELECT source_file FROM ({SALES_FEED_LOAD_SQL}) UNION ALL SELECT source_file FROM ({INVENTORY_FEED_LOAD_SQL})) GROUP BY ALL),
+s AS (
+  SELECT source_file, declared_rows, received_rows,
+         CASE WHEN received_rows IS NULL THEN 'not_arrived' WHEN declared_rows IS NULL THEN 'no_count'
+              WHEN received_rows < declared_rows THEN 'short' WHEN received_rows > declared_rows THEN 'over'
+              ELSE 'complete' END AS status
+  FROM r FULL JOIN c USING (source_file)
+)
+SELECT s.*, CASE WHEN status = 'complete' THEN coalesce(n, 0) ELSE 0 END AS loaded_rows FROM s LEFT JOIN t USING (source_file)
+"""

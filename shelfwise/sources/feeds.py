@@ -24,7 +24,7 @@ from shelfwise.functions.columns import (
     parse_integer,
 )
 from shelfwise.schemas import INVENTORY_FEED_COLUMNS, SALES_FEED_COLUMNS
-from shelfwise.sources.publish import delete_path
+from shelfwise.sources.publish import delete_path, path_exists
 
 KINDS = {"sales": SALES_FEED_COLUMNS, "inventory": INVENTORY_FEED_COLUMNS}
 
@@ -178,3 +178,42 @@ def load_feed(spark: SparkSession, feed_lines: DataFrame, kind: str, staging_roo
     schema = typed_rows(parsed, kind).schema.add("load_id", "string")  # a load without rows leaves no file to read it from
     staged = spark.read.schema(schema).parquet(staging_root).where(F.col("load_id") == load_id)
     return staged.select("source_file", "line_no", *KINDS[kind])
+
+
+def drop_status(feed_lines: DataFrame, controls: DataFrame) -> DataFrame:
+    """Per drop: rows received against the count that its sender declared last, and what follows."""
+    row = (F.col("line_no") > 1) & (F.regexp_replace("line", "\r\\z", "") != "")
+    received = feed_lines.groupBy("source_file").agg(F.count(F.when(row, 1)).alias("received_rows"))
+    declared = (controls.groupBy("source_file")
+                .agg(F.max(F.struct("exported_at", "row_count"))["row_count"].alias("declared_rows")))
+    got, said = F.col("received_rows"), F.col("declared_rows")
+    return (received.join(declared, "source_file", "full")
+            .select("source_file", "declared_rows", "received_rows",
+                    F.when(got.isNull(), "not_arrived").when(said.isNull(), "no_count")
+                    .when(got < said, "short").when(got > said, "over").otherwise("complete").alias("status")))
+
+
+def load_complete_drops(spark: SparkSession, feed_lines: DataFrame, controls: DataFrame, out: str) -> DataFrame:
+    """Loads the drops that arrived whole and holds the others back.
+
+    Typed rows go to ``<out>/<kind>/staging``. A drop that is there already is
+    not loaded again, so the job can be run after every arrival. The outcome
+    of every drop is stored in ``<out>/drops`` and returned.
+    """
+    status = drop_status(feed_lines, controls).persist()
+    complete = status.where("status = 'complete'").select("source_file")
+    counts = []
+    for kind in KINDS:
+        staging = f"{out}/{kind}/staging"
+        staged = lambda: spark.read.schema("source_file string").parquet(staging)
+        wanted = complete
+        if path_exists(spark, staging):
+            wanted = complete.join(staged().distinct(), "source_file", "left_anti")
+        load_feed(spark, feed_lines.join(wanted, "source_file", "left_semi"), kind, staging, f"{out}/{kind}/quarantine")
+        counts.append(staged().groupBy("source_file").agg(F.count("*").alias("n")))
+    loaded = F.when(F.col("status") == "complete", F.col("n"))
+    (status.join(counts[0].union(counts[1]), "source_file", "left")
+     .select(*status.columns, F.coalesce(loaded, F.lit(0)).cast("long").alias("loaded_rows"))
+     .write.mode("overwrite").parquet(f"{out}/drops"))
+    status.unpersist()
+    return spark.read.parquet(f"{out}/drops")

@@ -15,7 +15,7 @@ from shelfwise.schemas import TABLE_SCHEMAS
 
 TABLES = (
     "txn_lines", "stock_snapshots", "products", "shops", "fiscal_days",
-    "landed_files", "feed_lines",
+    "landed_files", "feed_lines", "drop_controls", "store_plans",
 )
 
 

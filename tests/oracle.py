@@ -9,7 +9,7 @@ from decimal import Decimal
 import duckdb
 
 TABLES = ("txn_lines", "stock_snapshots", "products", "shops", "fiscal_days",
-          "landed_files", "feed_lines")
+          "landed_files", "feed_lines", "drop_controls", "store_plans")
 
 
 def duck(root: str) -> duckdb.DuckDBPyConnection:
