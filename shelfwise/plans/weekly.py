@@ -417,64 +417,3 @@ def weekly_fact_as_coded(spark: SparkSession, root: str) -> DataFrame:
     return fact_as_coded(read_table(spark, root, "txn_lines"),
                          read_table(spark, root, "stock_snapshots"),
                          read_table(spark, root, "fiscal_days"))
-
-
-
-# The per-flag branches joined on the week key alone, one LEFT JOIN each.
-WEEKLY_FACT_AS_CODED_SQL = PREPARED_SQL + """
-, b1 AS (
-  SELECT yr_num, wk_num, store_key, prod_key, sum(sales_qty) AS total_sales_qty,
-         sum(sales_amt) AS total_sales_amt,
-         CAST(sum(sales_amt) AS DOUBLE) / nullif(CAST(sum(sales_qty) AS DOUBLE), 0) AS avg_sales_price,
-         sum(sales_cost) + sum(ship_cost) AS total_weekly_cost
-  FROM wlines GROUP BY ALL
-), b3 AS (
-  SELECT yr_num, wk_num, store_key, prod_key, max(cal_dt) AS closing_dt,
-         arg_max_null(inventory_on_hand_qty, cal_dt) AS inventory_on_hand_qty,
-         arg_max_null(inventory_on_order_qty, cal_dt) AS inventory_on_order_qty,
-         100.0 * CAST(sum(out_of_stock_flg) AS DOUBLE) / 7.0 AS store_in_stock_percent
-  FROM wsnaps WHERE yr_num IS NOT NULL GROUP BY ALL
-), b7 AS (
-  SELECT yr_num, wk_num, store_key, prod_key, low AS low_stock_flg,
-         CASE WHEN low = 1 THEN sum(sales_amt - inventory_on_hand_qty) ELSE 0 END
-           AS potential_low_stock_impact
-  FROM matched GROUP BY yr_num, wk_num, store_key, prod_key, low
-), b8 AS (
-  SELECT f.yr_num, f.wk_num, f.store_key, f.prod_key, f.low_stock_flg, s.out_of_stock_flg,
-         CAST(sum(f.low_stock_flg + s.out_of_stock_flg) AS BIGINT) AS total_low_stock_impact
-  FROM b7 f JOIN wsnaps s
-    ON s.yr_num = f.yr_num AND s.wk_num = f.wk_num AND s.store_key = f.store_key
-   AND s.prod_key = f.prod_key
-  GROUP BY f.yr_num, f.wk_num, f.store_key, f.prod_key, f.low_stock_flg, s.out_of_stock_flg
-), b9 AS (
-  SELECT yr_num, wk_num, store_key, prod_key,
-         CASE WHEN out_of_stock_flg = 1 THEN sum(sales_amt) ELSE 0 END AS no_stock_impact
-  FROM matched GROUP BY yr_num, wk_num, store_key, prod_key, out_of_stock_flg
-), b10 AS (
-  SELECT yr_num, wk_num, store_key, prod_key, CAST(sum(low_stock_flg) AS BIGINT) AS low_stock_instance
-  FROM b7 GROUP BY yr_num, wk_num, store_key, prod_key, low_stock_flg
-), b11 AS (
-  SELECT yr_num, wk_num, store_key, prod_key,
-         CAST(sum(out_of_stock_flg) OVER (PARTITION BY yr_num, wk_num, store_key, prod_key) AS BIGINT)
-           AS no_stock_instances
-  FROM b8
-), b12 AS (
-  SELECT b3.yr_num, b3.wk_num, b3.store_key, b3.prod_key,
-         CAST(b3.inventory_on_hand_qty AS DOUBLE) / nullif(CAST(b1.total_sales_qty AS DOUBLE), 0)
-           AS weeks_on_hand_supply
-  FROM b3 JOIN b1 USING (yr_num, wk_num, store_key, prod_key)
-)
-SELECT b1.yr_num, b1.wk_num, b1.store_key, b1.prod_key, b1.total_sales_qty, b1.total_sales_amt,
-       b1.avg_sales_price, b3.inventory_on_hand_qty, b3.inventory_on_order_qty,
-       b1.total_weekly_cost, b3.store_in_stock_percent, b7.low_stock_flg,
-       b7.potential_low_stock_impact, b8.total_low_stock_impact, b9.no_stock_impact,
-       b10.low_stock_instance, b11.no_stock_instances, b12.weeks_on_hand_supply
-FROM b1
-LEFT JOIN b3 USING (yr_num, wk_num, store_key, prod_key)
-LEFT JOIN b7 USING (yr_num, wk_num, store_key, prod_key)
-LEFT JOIN b8 USING (yr_num, wk_num, store_key, prod_key)
-LEFT JOIN b9 USING (yr_num, wk_num, store_key, prod_key)
-LEFT JOIN b10 USING (yr_num, wk_num, store_key, prod_key)
-LEFT JOIN b11 USING (yr_num, wk_num, store_key, prod_key)
-LEFT JOIN b12 USING (yr_num, wk_num, store_key, prod_key)
-"""
