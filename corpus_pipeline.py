@@ -34,14 +34,24 @@ def known_language(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Keeps one document, that with the smallest ``doc_id``, of each group of near duplicates.
+    """Keeps one row, that with the smallest ``doc_id``, of each group of near duplicates.
 
-    Rows that repeat a ``doc_id`` are one document; the one with the smallest
-    text stays. Rows without ``doc_id`` can't be in a group and stay.
+    Rows are judged one by one, so different texts that share a ``doc_id`` can
+    be in different groups. Repeated rows of a text without words are a group,
+    too. Rows without ``doc_id`` can't be in a group and stay.
     """
-    spare = near_duplicates(docs).where("doc_id <> component_id").select("doc_id").distinct()
-    kept = docs.join(spare, "doc_id", "left_anti").select(*(F.col(f"`{c}`") for c in docs.columns))
-    return kept
+    columns = [F.col(f"`{c}`") for c in docs.columns]
+    others = [F.col(f"`{c}`") for c in docs.columns if c != "text"]
+    # numbers are written with the rows, as a second reading could number them otherwise
+    rows = keep(docs.select(F.monotonically_increasing_id().alias("row"), F.xxhash64("text").alias("copy"),
+                            F.xxhash64(F.to_json(F.struct(*others))).alias("rest"), F.struct(*columns).alias("doc")), "rows")
+    named = rows.where("doc.doc_id IS NOT NULL")
+    found = near_duplicates(named.select(F.col("row").alias("doc_id"), "doc.text")).withColumnRenamed("doc_id", "row")
+    wordless = F.col("n_shingles") == 0
+    first = (named.select("row", "copy", "rest", "doc.doc_id").join(found, "row")
+             .groupBy(F.when(~wordless, F.col("component_id")).alias("group"), F.when(wordless, F.struct("doc_id", "copy")).alias("same"))
+             .agg(F.min(F.struct("doc_id", "copy", "rest", "row")).alias("first")).select("first.row"))
+    return named.join(first, "row", "left_semi").union(rows.where("doc.doc_id IS NULL")).select("doc.*")
 
 
 def new_passages(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

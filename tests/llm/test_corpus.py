@@ -196,6 +196,17 @@ def test_top_products_match_a_full_search(spark):
         assert [got[q, k + 1] for k in range(5)] == [(i, scores[q, i]) for i in best]
 
 
+def test_one_row_of_each_group_stays(spark):
+    # made-up rows that repeat a doc_id, with equal and with different texts
+    base, other, third = words(200, 1), words(200, 2), words(200, 3)
+    rows = [(5, base, "a"), (5, base, "a"), (5, base, "b"), (7, base + " more", "a"), (7, other, "a"), (8, third, "a"),
+            (8, third + " more", "a"), (9, "", "a"), (9, "", "a"), (10, "", "a"), (None, base, "a"), (None, base, "a")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, `group` string").repartition(3)
+    kept = [(r.doc_id, r.text) for r in corpus_pipeline.one_of_each_group(spark, docs, "").collect()]
+    assert sorted(x for x in kept if x[0] == 8) in ([(8, third)], [(8, third + " more")])
+    assert collections.Counter(x for x in kept if x[0] != 8) == {(5, base): 1, (7, other): 1, (9, ""): 1, (10, ""): 1, (None, base): 2}
+
+
 def test_stages_run_in_turn(spark, docs, empty, rows):
     kept = docs
     for _, stage in corpus_pipeline.STAGES[:-1]:
