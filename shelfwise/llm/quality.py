@@ -160,15 +160,19 @@ def train(x: np.ndarray, y: np.ndarray, steps: int = 3000, seed: int = 3) -> Net
 
 
 def learn_quality(labelled: DataFrame, vectors: np.ndarray, sample: int = SAMPLE) -> Network | None:
-    """A network from rows of ``text`` and ``quality`` (0 or 1), at most about ``sample`` of them.
+    """A network from rows of ``text`` and ``quality`` (0 or 1), about ``sample`` of them.
 
-    Rows without a label teach nothing. With no labelled rows there is no network.
+    Each distinct text and label counts once, however often it is repeated; a
+    missing text is a text like others. Texts are drawn by their hash, so reruns
+    agree. Rows without a label teach nothing. With no labelled rows there is no
+    network.
     """
     labelled = labelled.where("quality IN (0, 1)").select("text", F.col("quality").cast("int").alias("quality"))
-    share = min(1.0, sample / max(1, labelled.count()))
+    distinct = labelled.select(F.xxhash64("text").alias("copy"), "quality").distinct().count()
+    share = min(1.0, sample / max(1, distinct))
     drawn = F.pmod(F.xxhash64("text", F.lit(5)), F.lit(1 << 30)) / (1 << 30) <= share
     pool = F.arrow_udf(lambda x: pa.array(list(_pool(x, vectors)), pa.list_(pa.float32())), "array<float>")
-    rows = labelled.where(drawn | F.col("text").isNull()).select(pool("text").alias("x"), "quality").limit(2 * sample).collect()
+    rows = labelled.where(drawn).distinct().select(pool("text").alias("x"), "quality").collect()
     if not rows:
         return None
     rows.sort()
