@@ -18,7 +18,6 @@ from pyspark.sql import functions as F
 
 from shelfwise.llm.words import as_bytes
 
-DICTIONARY_BYTES = 64 << 10
 BLOCK_BYTES = 2 << 10
 SAMPLE_TEXTS = 300
 SAMPLE_CHARS = 300
@@ -41,8 +40,9 @@ def learn_languages(docs: DataFrame, texts: int = SAMPLE_TEXTS, chars: int = SAM
     """A dictionary for each value of ``lang``, from about ``texts`` extracts of ``chars`` characters each.
 
     Rows without a language or text teach nothing. Extracts are chosen and
-    placed by a hash of the text, so reruns agree. The sample's bound is
-    ``texts * chars`` characters for each language; languages are a short list.
+    placed by a hash of the text, so reruns agree. A dictionary holds all of its
+    extracts: about ``texts * chars`` characters, of up to four bytes each;
+    languages are a short list.
     """
     labelled = docs.where("lang IS NOT NULL AND length(text) > 0").select("lang", "text")
     share = {r.lang: min(1.0, texts / r.n) for r in labelled.groupBy("lang").agg(F.count("*").alias("n")).collect()}
@@ -52,20 +52,23 @@ def learn_languages(docs: DataFrame, texts: int = SAMPLE_TEXTS, chars: int = SAM
     drawn = F.pmod(F.xxhash64("text"), F.lit(1 << 30)) / (1 << 30)
     spread = F.pmod(F.xxhash64("text", F.lit(1)), F.greatest(F.length("text") - chars + 1, F.lit(1)))
     sample = (labelled.where(drawn < limits[F.col("lang")])
-              .select("lang", F.substring("text", spread.cast("int") + 1, F.lit(chars)).alias("text")).distinct().collect())
+              .select("lang", F.xxhash64("text", F.lit(2)).alias("place"),
+                      F.substring("text", spread.cast("int") + 1, F.lit(chars)).alias("text")).distinct().collect())
     found: dict[str, list[bytes]] = {}
     for row in sorted(sample):
         found.setdefault(row.lang, []).append(_letters(row.text.encode()))
-    return {lang: b" ".join(x)[:DICTIONARY_BYTES] for lang, x in sorted(found.items()) if any(x)}
+    return {lang: b" ".join(x) for lang, x in sorted(found.items()) if any(x)}
 
 
 @lru_cache(maxsize=2)
 def _compressors(languages: tuple[tuple[str, bytes], ...]) -> list[zstandard.ZstdCompressor]:
     out = []
     for _, sample in languages:
+        # tables with a place for every byte of the sample, so that all of it is found
+        log = max(16, (len(sample) + BLOCK_BYTES).bit_length())
         # matches of three bytes count: languages differ in syllables as much as in words
         how = zstandard.ZstdCompressionParameters(
-            window_log=18, hash_log=16, chain_log=16, search_log=3, min_match=3, strategy=zstandard.STRATEGY_LAZY2,
+            window_log=max(18, log), hash_log=log, chain_log=log, search_log=3, min_match=3, strategy=zstandard.STRATEGY_LAZY2,
             write_content_size=False, write_dict_id=False)
         d = zstandard.ZstdCompressionDict(sample, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
         d.precompute_compress(compression_params=how)

@@ -156,6 +156,16 @@ def test_language_of_unseen_texts(spark, docs, empty):
     assert language_id.learn_languages(empty) == {}
 
 
+def test_languages_are_learnt_from_all_extracts(spark):
+    # made-up texts of random letters, which only compress next to themselves
+    draw = random.Random(5)
+    texts = ["".join(draw.choices("abcdefghijklmnopqrstuvwxyz", k=300)) for _ in range(290)]
+    known = language_id.learn_languages(spark.createDataFrame([("zz", x) for x in texts], "lang string, text string"))
+    assert sorted(known["zz"].decode().split()) == sorted(texts)
+    shrink = language_id._compressors(tuple(known.items()))[0].compress
+    assert max(len(shrink(x.encode())) for x in texts) < 60
+
+
 def test_quality_of_unseen_texts(spark, docs, empty):
     # made-up junk: capitals with signs
     rows = [(words(60, i).upper().replace(" ", "!! ") if i % 3 == 0 else words(60, i), int(i % 3 != 0)) for i in range(300)]
