@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+from string import ascii_lowercase, ascii_uppercase
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfwise.llm import fingerprints, language_id, ngram_model, packing, quality, token_files, tokens, topk
+from shelfwise.llm import fingerprints, language_id, merkle, ngram_model, packing, quality, token_files, tokens, topk, whitening
 from shelfwise.llm.minhash_dedup import near_duplicates
 from shelfwise.llm.mixing import mix_sources
+from shelfwise.llm.repeated_bytes import remove_repeated_bytes
 from shelfwise.llm.storage import documents
 from shelfwise.llm.substring_dedup import remove_repeated_passages
 from shelfwise.session import run_folder
@@ -99,3 +102,39 @@ def top_inner_products(spark: SparkSession, root: str) -> DataFrame:
     sound = ~F.exists("embedding", lambda x: x.isNull() | F.isnan(x) | (F.abs(x) == float("inf")))
     whole = F.transform("embedding", lambda x: F.floor(x.cast("double") * 256).cast("long"))
     return topk.top_products(vectors.where(F.col("embedding").isNotNull() & sound).select("vec_id", whole.alias("v")), "vec_id % 50 = 0")
+
+
+def whitened_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """Every vector's 16 leading components, scaled to unit variance, with the fit's quality."""
+    vectors = spark.read.parquet(f"{root.rstrip('/')}/embeddings.parquet")
+    sound = ~F.exists("embedding", lambda x: x.isNull() | F.isnan(x) | (F.abs(x) == float("inf")))
+    whole = F.transform("embedding", lambda x: F.floor(x.cast("double") * 64).cast("long") + 1_000_000)
+    vectors = vectors.where(F.col("embedding").isNotNull() & sound).select("vec_id", whole.alias("v"))
+    fit = whitening.learn_whitening(vectors)
+    if fit is None:
+        return spark.createDataFrame([], "vec_id long, component int, n long, deviation long, whitened double, explained double, "
+                                         "identity_error double")
+    explained = F.array(*(F.lit(float(e / fit.trace)) for e in fit.values)).cast("array<double>")
+    found = vectors.select("vec_id", whitening.whitened("v", fit).alias("w")).where("w IS NOT NULL")
+    return found.select("vec_id", "w.deviation", F.posexplode("w.whitened").alias("at", "whitened")).select(
+        "vec_id", (F.col("at") + 1).cast("int").alias("component"), F.lit(fit.n).cast("long").alias("n"), "deviation", "whitened",
+        explained[F.col("at")].alias("explained"), F.lit(fit.identity_error).alias("identity_error"))
+
+
+def dataset_manifest(spark: SparkSession, root: str) -> DataFrame:
+    """Merkle proof of every document, checked against a copy in which every fifth text lost its capitals."""
+    docs = documents(spark, root)
+    fields = lambda text: merkle.digest(*(F.col(c) for c in ("doc_id", "source", "lang", "n_chars")), text)
+    tampered = F.translate("text", ascii_uppercase, ascii_lowercase)
+    leaves = merkle.numbered(docs.select(F.col("doc_id").alias("row"), "source", fields(F.col("text")).alias("leaf"),
+                                         F.when(_share(5) == 0, fields(tampered)).otherwise(fields(F.col("text"))).alias("seen")),
+                             "source", "row", "leaf")
+    return merkle.prove(leaves).select(
+        F.col("row").alias("doc_id"), "leaf", "subroot", "root", F.sha2("proof", 256).alias("proof_sha256"), "folded_root",
+        (F.col("folded_root") == F.col("root")).alias("verified"))
+
+
+def repeated_bytes(spark: SparkSession, root: str) -> DataFrame:
+    """Bytes that every document keeps once strings of 100 bytes that occur earlier are gone, as counts and a digest."""
+    kept = remove_repeated_bytes(documents(spark, root).select("doc_id", "text"))
+    return kept.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))

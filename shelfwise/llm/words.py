@@ -136,3 +136,28 @@ def spans_within(first: np.ndarray, width: int, n: int) -> np.ndarray:
         if b - a >= width:
             inside[a:b - width + 1] = True
     return inside
+
+
+def smallest(values: np.ndarray, width: int) -> np.ndarray:
+    """Minimum of every ``width`` consecutive values, from running minima of blocks in both directions."""
+    n = len(values)
+    if n < width:
+        return values[:0]
+    blocks = np.full(-(-n // width) * width, values.max())
+    blocks[:n] = values
+    blocks = blocks.reshape(-1, width)
+    onward = np.minimum.accumulate(blocks, axis=1).ravel()
+    back = np.minimum.accumulate(blocks[:, ::-1], axis=1)[:, ::-1].ravel()
+    return np.minimum(back[:n - width + 1], onward[width - 1:n])
+
+
+class RangeHashes:
+    """Hashes of any byte ranges of one text, from a single pass over it."""
+
+    def __init__(self, data: np.ndarray, seed: int = 0) -> None:
+        up, self.down = _powers(seed, _room(len(data)))
+        self.sums = np.zeros(len(data) + 1, np.uint64)
+        np.cumsum(_byte_values(seed)[data] * up[:len(data)], out=self.sums[1:])
+
+    def of(self, start: np.ndarray | slice, end: np.ndarray | slice) -> np.ndarray:
+        return mix((self.sums[end] - self.sums[start]) * self.down[start])
