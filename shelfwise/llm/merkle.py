@@ -21,26 +21,28 @@ from pyspark.sql.window import Window
 from shelfwise.llm.storage import keep
 
 ARITY = 16
-COPIES = 256
+BYTES = 32
+CROWD = 1024
 TOP = -1  # the tree above the sources' trees
-HEX = 64
 RECURSION_ROWS = "spark.sql.cteRecursionRowLimit"
+UP = ["up_tree", "up_level", "up_place", "up_slot"]
 
-# A run's digests are one text, `runs.digests`, of 64 characters for each child.
+# Digests stand side by side in binary columns. {folds} folds each of a row's digests into a run of siblings.
+_FOLD = (f"unhex(array_join(transform(sequence(0, length({{own}}) DIV {BYTES} - 1), i -> sha2(lower(hex(concat("
+         f"substr({{run}}, 1, {BYTES} * {{slot}}), substr({{own}}, {BYTES} * i + 1, {BYTES}), substr({{run}}, {BYTES} * ({{slot}} + 1) + 1)))), 256)), ''))")
 CLIMB_SQL = f"""
-WITH RECURSIVE climb(leaves, proof, subroot, tree, level, place, slot) AS (
-  SELECT leaves, proof, subroot, tree, level, place, slot FROM {{starts}}
+WITH RECURSIVE climb(start_tree, start_place, folded, proof, subroot, tree, level, place, slot) AS (
+  SELECT start_tree, start_place, folded, proof, subroot, up_tree, up_level, up_place, up_slot FROM {{starts}}
   UNION ALL
-  SELECT transform(c.leaves, x -> named_struct('row', x.row, 'leaf', x.leaf, 'folded',
-           sha2(concat(left(r.digests, {HEX} * c.slot), x.folded, substr(r.digests, {HEX} * c.slot + {HEX + 1})), 256))),
-         concat(c.proof, left(r.digests, {HEX} * c.slot), substr(r.digests, {HEX} * c.slot + {HEX + 1})),
-         CASE WHEN r.tree = {TOP} AND r.level = 1 THEN substr(r.digests, {HEX} * c.slot + 1, {HEX}) ELSE c.subroot END,
+  SELECT c.start_tree, c.start_place,
+         {_FOLD.format(own="c.folded", run="r.digests", slot="c.slot")},
+         concat(c.proof, substr(r.digests, 1, {BYTES} * c.slot), substr(r.digests, {BYTES} * (c.slot + 1) + 1)),
+         IF(r.tree = {TOP} AND r.level = 1, substr(r.digests, {BYTES} * c.slot + 1, {BYTES}), c.subroot),
          r.up_tree, r.up_level, r.up_place, r.up_slot
   FROM climb c JOIN {{runs}} r
-    ON r.tree = c.tree AND r.level = c.level AND r.place = c.place
-   AND r.copy = pmod(xxhash64(c.leaves[0].leaf), r.copies)
+    ON r.tree = c.tree AND r.level = c.level AND r.place = c.place AND r.copy = pmod(c.start_place, r.copies)
 )
-SELECT leaves, proof, subroot FROM climb WHERE tree IS NULL
+SELECT start_tree, start_place, folded, proof, subroot FROM climb WHERE tree IS NULL
 """
 
 
@@ -50,124 +52,117 @@ def digest(*values: Column) -> Column:
     return F.sha2(F.concat(*text), 256)
 
 
-def numbered(rows: DataFrame, group: str, *order: Column | str) -> DataFrame:
-    """Adds ``at``, each row's number from 0 within its ``group`` in the given order.
+def _in_order(rows: DataFrame, group: str, *order: str) -> tuple[DataFrame, DataFrame]:
+    """Rows sorted within groups in ranges over all machines, and a short table that numbers them.
 
-    Rows are sorted in ranges over all machines; a range's first number is the
-    sum of the ranges before it, so no group has to fit in one task.
+    A row's number in its group is its ``line`` plus the ``shift`` of its group and
+    ``part``; ``of`` is the group's size. So no group has to fit in one task.
     """
-    placed = keep(rows.repartitionByRange(F.col(group).asc_nulls_first(), *order)
-                  .sortWithinPartitions(F.col(group).asc_nulls_first(), *order)
-                  .withColumn("line", F.monotonically_increasing_id()), "sorted-rows")
-    part = F.shiftright("line", 33)
-    pieces = placed.groupBy(group, part.alias("part")).agg(F.min("line").alias("first"), F.count("*").alias("n"))
-    before = F.coalesce(F.sum("n").over(Window.partitionBy(group).orderBy("part").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
-    pieces = pieces.select(F.col(group).alias("_group"), "part", (before - F.col("first")).alias("shift"))
-    return (placed.join(pieces, F.col(group).eqNullSafe(F.col("_group")) & (part == F.col("part")))
-            .withColumn("at", F.col("line") + F.col("shift")).drop("_group", "part", "shift", "line"))
+    keys = [F.col(x).asc_nulls_first() for x in (group, *order)]
+    placed = keep(rows.repartitionByRange(*keys).sortWithinPartitions(*keys).withColumn("line", F.monotonically_increasing_id()), "sorted-rows")
+    placed = placed.withColumn("part", F.shiftright("line", 33))
+    parts = placed.groupBy(group, "part").agg(F.min("line").alias("first"), F.count("*").alias("n"))
+    upto = Window.partitionBy(group).orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    return placed, parts.select(group, "part", (F.coalesce(F.sum("n").over(upto), F.lit(0)) - F.col("first")).alias("shift"),
+                                F.sum("n").over(Window.partitionBy(group)).alias("of"))
+
+
+def _numbered(placed: DataFrame, parts: DataFrame, group: str) -> DataFrame:
+    """The rows with their number ``at`` from 0 and the other columns of ``parts``."""
+    parts = parts.withColumnsRenamed({group: "_group", "part": "_part"})
+    return (placed.join(parts, F.col(group).eqNullSafe(F.col("_group")) & (F.col("part") == F.col("_part")))
+            .withColumn("at", F.col("line") + F.col("shift")).drop("_group", "_part", "part", "line", "shift"))
 
 
 def _levels(nodes: DataFrame) -> tuple[list[DataFrame], DataFrame]:
-    """Runs of children on every level above ``nodes`` (``tree``, ``at``, ``digest``, ``below``), and each tree's top node.
+    """Runs of children on every level above ``nodes``, and each tree's top node.
 
-    ``below`` is the number of leaves under a node. A tree's lone node is its top. The number of levels grows with the logarithm of the largest tree.
+    Nodes have ``tree``, ``at`` (their number), ``of`` (how many there are), ``digest`` and
+    ``below`` (leaves under them). A tree's lone node is its top. The number of
+    levels grows with the logarithm of the largest tree.
     """
-    level, runs, tops = 0, [], []
-    while True:
-        sizes = nodes.groupBy("tree").agg(F.max("at").alias("last"))
-        tops.append(nodes.join(sizes.where("last = 0"), "tree").select("tree", "digest", "below"))
-        sizes = sizes.where("last > 0")
-        most = sizes.agg(F.max("last")).first()[0]
-        if most is None:
-            break
-        level += 1
-        place = F.floor(F.col("at") / ARITY).alias("place")
+    runs, tops = [], nodes.where("of = 1")
+    while (most := nodes.agg(F.max("of")).first()[0] or 0) > 1:
         children = F.array_sort(F.collect_list(F.struct("at", "digest")))
-        found = keep(nodes.join(sizes, "tree").groupBy("tree", place, (F.col("last") < ARITY).alias("highest"))
-                     .agg(F.array_join(F.transform(children, lambda x: x["digest"]), "").alias("digests"), F.sum("below").alias("below"))
-                     .select("tree", F.lit(level).alias("level"), "place", "highest", "digests", "below"), "merkle-runs")
-        runs.append(found)
-        nodes = found.select("tree", F.col("place").alias("at"), F.sha2("digests", 256).alias("digest"), "below")
-    top = tops[0]
-    for other in tops[1:]:
-        top = top.union(other)
-    return runs, top
-
-
-def _linked(runs: list[DataFrame], sources: bool) -> DataFrame:
-    """Runs with the place of their own digest on the next level; a source's highest one leads into the tree above."""
-    out = None
-    for df in runs:
-        up = lambda inside, above: F.when(~F.col("highest"), inside).otherwise(above if sources else F.lit(None))
-        df = df.select(
-            "tree", "level", "place", "digests", "below", up(F.col("tree"), F.lit(TOP)).cast("long").alias("up_tree"),
-            up(F.col("level") + 1, F.lit(1)).cast("int").alias("up_level"),
-            up(F.floor(F.col("place") / ARITY), F.floor(F.col("tree") / ARITY)).cast("long").alias("up_place"),
-            up(F.col("place") % ARITY, F.col("tree") % ARITY).cast("int").alias("up_slot"))
-        out = df if out is None else out.union(df)
-    return out
-
-
-def prove(leaves: DataFrame) -> DataFrame:
-    """``row``, ``leaf``, ``subroot``, ``root``, ``proof`` and ``folded_root`` for each leaf.
-
-    ``leaves`` has ``row`` (anything that names the row), ``source``, ``at`` (its
-    number within the source, see ``numbered``), ``leaf``, the digest that the tree is
-    built from, and ``seen``, the one that is checked against it. Sources are
-    ordered by their UTF-8 bytes, a missing one first.
-    ``proof`` is the text of all siblings' digests from the leaf to the root, left to right on each level.
+        text = F.array_join(F.transform(children, lambda x: x["digest"]), "")
+        runs.append(keep(nodes.where("of > 1").groupBy("tree", F.expr(f"at DIV {ARITY}").alias("place"), "of")
+                         .agg(F.unhex(text).alias("digests"), F.sum("below").alias("below"))
+                         .withColumn("level", F.lit(len(runs) + 1)), "merkle-runs"))
+        nodes = runs[-1].select("tree", F.col("place").alias("at"), F.expr(f"(of + {ARITY - 1}) DIV {ARITY}").alias("of"),
+                                F.sha2(F.lower(F.hex("digests")), 256).alias("digest"), "below")
+        tops = tops.union(nodes.where("of = 1"))
+        if most <= ARITY:
+            break
+    return runs, tops
+
+
+def _next(tree: str, level: str, place: str, highest: Column, sources: bool) -> list[Column]:
+    """Where a node stands in its parent's run; a source's top stands in the tree above, if there is one."""
+    inside = (F.col(tree), F.col(level) + 1, F.expr(f"{place} DIV {ARITY}"), F.col(place) % ARITY)
+    above = (F.lit(TOP), F.lit(1), F.expr(f"{tree} DIV {ARITY}"), F.col(tree) % ARITY) if sources else [F.lit(None)] * 4
+    return [F.when(highest, b).otherwise(a).cast(kind).alias(name)
+            for a, b, kind, name in zip(inside, above, ("long", "int", "long", "int"), UP)]
+
+
+def prove(rows: DataFrame, *order: str) -> DataFrame:
+    """The Merkle proof of every row: its columns, and ``subroot``, ``root``, ``proof`` and ``folded_root``.
+
+    ``rows`` has ``source``, ``leaf`` (the digest that the tree is built from), ``seen`` (the
+    one that is checked against it), and the columns that ``order`` a source's
+    leaves; missing values come first. Rows equal in all of these are leaves of
+    their own, side by side. Sources are ordered by their UTF-8 bytes.
+    ``proof`` has all siblings' digests from the leaf to the root, left to right on
+    each level, in binary. ``folded_root`` is what ``seen`` and the siblings lead to.
     """
-    spark = leaves.sparkSession
-    sources = numbered(leaves.select("source", F.lit(0).alias("all")).distinct(), "all", F.col("source").asc_nulls_first())
-    leaves = keep(leaves.alias("l").join(sources.select(F.col("source").alias("name"), F.col("at").alias("tree")),
-                                         F.col("source").eqNullSafe(F.col("name"))).select("row", "tree", "at", "leaf", "seen"), "leaves")
-    low, tops = _levels(leaves.select("tree", "at", F.col("leaf").alias("digest"), F.lit(1).cast("long").alias("below")))
-    high, root = _levels(tops.select(F.lit(TOP).cast("long").alias("tree"), F.col("tree").alias("at"), "digest", "below"))
+    spark = rows.sparkSession
+    placed, parts = _in_order(rows, "source", *order)
+    trees = _numbered(*_in_order(parts.select("source", F.lit(0).alias("all")).distinct(), "all", "source"), "all")
+    trees = trees.select(F.col("source").alias("name"), F.col("at").alias("tree"))
+    parts = parts.join(trees, F.col("source").eqNullSafe(F.col("name"))).drop("name")
+    leaves = keep(_numbered(placed, parts, "source"), "leaves")
+    low, tops = _levels(leaves.select("tree", "at", "of", F.col("leaf").alias("digest"), F.lit(1).cast("long").alias("below")))
+    count = keep(tops, "subroots")
+    sources = count.count()
+    high, root = _levels(count.select(F.lit(TOP).cast("long").alias("tree"), F.col("tree").alias("at"),
+                                      F.lit(sources).cast("long").alias("of"), "digest", "below"))
     root = root.first()
-    if root is None:
-        return spark.createDataFrame([], leaves.select("row", "leaf", F.col("leaf").alias("subroot"), F.col("leaf").alias("root"),
-                                                       F.col("leaf").alias("proof"), F.col("leaf").alias("folded_root")).schema)
-    # a lone source has no tree above it: its top is the root
-    linked = _linked(low, bool(high)) if low else None
-    above = _linked(high, False) if high else None
-    runs = linked if above is None else above if linked is None else linked.union(above)
-
-    # leaves start at the node of their run, or as a node of the upper tree if they are their source's only one
-    alone = leaves.groupBy("tree").agg((F.max("at") == 0).alias("alone"))
-    place = F.floor(F.col("at") / ARITY).alias("place")
-    groups = (leaves.join(alone, "tree").groupBy("tree", place, "alone")
-              .agg(F.array_sort(F.collect_list(F.struct("at", "row", "leaf", "seen"))).alias("found")))
-    return _climb(spark, groups, runs, root.digest, bool(high))
-
-
-def _climb(spark: SparkSession, groups: DataFrame, runs: DataFrame | None, root: str, sources: bool) -> DataFrame:
-    member = "named_struct('row', x.row, 'leaf', x.leaf, 'folded', {})"
-    first = f"concat(left(digests, {HEX} * i), x.seen, substr(digests, {HEX} * i + {HEX + 1}))"
-    groups = groups.withColumn("digests", F.expr("array_join(transform(found, x -> x.leaf), '')"))
-    leaves = F.expr(f"IF(alone, transform(found, x -> {member.format('x.seen')}), "
-                    f"transform(found, (x, i) -> {member.format(f'sha2({first}, 256)')}))").alias("leaves")
-    none = lambda kind: F.lit(None).cast(kind)
-    if runs is None:  # one leaf in all
-        found = groups.select(leaves, F.lit("").alias("proof"), none("string").alias("subroot"))
-    else:
-        up = (runs.where("level = 1 AND tree >= 0").select("tree", "place", "up_tree", "up_level", "up_place", "up_slot"))
-        above = F.col("alone") & F.lit(sources)
-        pick = lambda name, value, kind: F.when(above, value).otherwise(F.col(name)).cast(kind).alias(name[3:])
-        starts = keep(groups.join(up, ["tree", "place"], "left").select(
-            leaves, F.lit("").alias("proof"), none("string").alias("subroot"), pick("up_tree", F.lit(TOP), "long"),
-            pick("up_level", F.lit(1), "int"), pick("up_place", F.floor(F.col("tree") / ARITY), "long"),
-            pick("up_slot", F.col("tree") % ARITY, "int")), "climb-starts")
-        # high runs are met by many leaves: they are stored in copies, among which the leaves are dealt out
-        copies = F.least(F.ceil(F.col("below") / ARITY), F.lit(COPIES)).cast("int")
-        copied = keep(runs.where(f"level > 1 OR tree = {TOP}").withColumn("copies", copies)
-                      .withColumn("copy", F.explode(F.sequence(F.lit(0), F.col("copies") - 1))), "merkle-nodes")
-        limit = spark.conf.get(RECURSION_ROWS)
-        spark.conf.set(RECURSION_ROWS, "-1")  # the climb has as many rows as there are leaves
-        try:
-            found = keep(spark.sql(CLIMB_SQL, starts=starts, runs=copied), "proofs")
-        finally:
-            spark.conf.set(RECURSION_ROWS, limit)
-    others = F.expr("array_join(transform(filter(leaves, (y, j) -> j <> i), y -> y.leaf), '')")
-    return (found.select("leaves", "proof", "subroot", F.posexplode("leaves").alias("i", "x"))
-            .select("x.row", "x.leaf", F.coalesce("subroot", F.lit(root)).alias("subroot"), F.lit(root).alias("root"),
-                    F.concat(others, "proof").alias("proof"), F.col("x.folded").alias("folded_root")))
+    root = root.digest if root else ""
+    several = sources > 1
+
+    # the leaves of a run start at the run's own node; a source's only leaf starts as a node of the tree above
+    members = F.array_sort(F.collect_list(F.struct("at", *(c for c in rows.columns))))
+    groups = keep(leaves.groupBy("tree", F.expr(f"at DIV {ARITY}").alias("place"), "of").agg(members.alias("leaves")), "leaf-runs")
+    joined = lambda c: F.unhex(F.array_join(F.transform("leaves", lambda x: x[c]), ""))
+    run = groups.select("tree", "place", "of", joined("leaf").alias("run"), joined("seen").alias("own"), F.lit(1).alias("level"))
+    starts = run.select(
+        F.col("tree").alias("start_tree"), F.col("place").alias("start_place"),
+        F.expr(f"IF(of = 1, own, {_FOLD.format(own='own', run='run', slot='i')})").alias("folded"),
+        F.lit(b"").alias("proof"), F.lit(None).cast("binary").alias("subroot"),
+        *_next("tree", "level", "place", F.col("of") <= ARITY, several))
+    found = _climb(spark, starts, low, high, several).withColumnsRenamed({"start_tree": "tree", "start_place": "place"})
+    text = lambda c: F.lower(F.hex(c))
+    siblings = F.expr("unhex(array_join(transform(filter(leaves, (y, j) -> j <> i), y -> y.leaf), ''))")
+    return (groups.join(found, ["tree", "place"]).select("*", F.posexplode("leaves").alias("i", "x"))
+            .select(*(F.col("x")[c].alias(c) for c in rows.columns), F.coalesce(text("subroot"), F.lit(root)).alias("subroot"),
+                    F.lit(root).alias("root"), F.concat(siblings, "proof").alias("proof"),
+                    text(F.expr(f"substr(folded, {BYTES} * i + 1, {BYTES})")).alias("folded_root")))
+
+
+def _climb(spark: SparkSession, starts: DataFrame, low: list[DataFrame], high: list[DataFrame], several: bool) -> DataFrame:
+    """Follows the links from each start to the root."""
+    runs = [df.select("tree", "level", "place", "digests", "below", *_next("tree", "level", "place", F.col("of") <= ARITY, up))
+            for part, up in ((low[1:], several), (high, False)) for df in part]
+    if not runs:  # one run in all
+        return starts.drop(*UP)
+    nodes = runs[0]
+    for df in runs[1:]:
+        nodes = nodes.union(df)
+    # runs that many leaves pass are stored in copies, among which the leaves are dealt out
+    nodes = keep(nodes.withColumn("copies", F.expr(f"(below + {CROWD - 1}) DIV {CROWD}"))
+                 .withColumn("copy", F.explode(F.sequence(F.lit(0).cast("long"), F.col("copies") - 1))), "merkle-nodes")
+    limit = spark.conf.get(RECURSION_ROWS)
+    spark.conf.set(RECURSION_ROWS, "-1")  # the climb has as many rows as there are runs of leaves
+    try:
+        return keep(spark.sql(CLIMB_SQL, starts=keep(starts, "climb-starts"), runs=nodes), "proofs")
+    finally:
+        spark.conf.set(RECURSION_ROWS, limit)

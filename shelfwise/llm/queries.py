@@ -126,11 +126,10 @@ def dataset_manifest(spark: SparkSession, root: str) -> DataFrame:
     docs = documents(spark, root)
     fields = lambda text: merkle.digest(*(F.col(c) for c in ("doc_id", "source", "lang", "n_chars")), text)
     tampered = F.translate("text", ascii_uppercase, ascii_lowercase)
-    leaves = merkle.numbered(docs.select(F.col("doc_id").alias("row"), "source", fields(F.col("text")).alias("leaf"),
-                                         F.when(_share(5) == 0, fields(tampered)).otherwise(fields(F.col("text"))).alias("seen")),
-                             "source", "row", "leaf")
-    return merkle.prove(leaves).select(
-        F.col("row").alias("doc_id"), "leaf", "subroot", "root", F.sha2("proof", 256).alias("proof_sha256"), "folded_root",
+    leaves = docs.select("doc_id", "source", fields(F.col("text")).alias("leaf"),
+                         F.when(_share(5) == 0, fields(tampered)).otherwise(fields(F.col("text"))).alias("seen"))
+    return merkle.prove(leaves, "doc_id", "leaf").select(
+        "doc_id", "leaf", "subroot", "root", F.sha2(F.lower(F.hex("proof")), 256).alias("proof_sha256"), "folded_root",
         (F.col("folded_root") == F.col("root")).alias("verified"))
 
 

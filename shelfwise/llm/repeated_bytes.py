@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from shelfwise.llm.storage import keep
 from shelfwise.llm.suffix_sort import common_prefixes, suffix_array
-from shelfwise.llm.words import RangeHashes, as_bytes, pieces, smallest
+from shelfwise.llm.words import RangeHashes, as_bytes, mix, pieces, smallest
 
 LENGTH = 100
 GRAM = 32
@@ -51,7 +51,8 @@ def _regions(texts: list[bytes | None], length: int) -> tuple[np.ndarray, RangeH
     new = np.r_[True, (anchor[1:] != anchor[:-1]) | (doc[1:] != doc[:-1])] & inside
     first = np.flatnonzero(new)
     stop = np.flatnonzero(np.r_[new[1:] | ~inside[1:], True] & inside) + length
-    return data, hashes, grams[anchor[first]], first, stop, doc[first]
+    # the smallest hashes crowd at the low end; mixed again, they spread evenly
+    return data, hashes, mix(grams[anchor[first]]), first, stop, doc[first]
 
 
 def _anchors(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
@@ -72,7 +73,7 @@ def _repeated(batches: Iterator[pa.RecordBatch], length: int, log: int, marks) -
     again, differ = (np.frombuffer(x, np.uint8) for x in marks.value)
     for batch in batches:
         for part in pieces(batch):
-            data, hashes, anchor, first, stop, doc = _regions(as_bytes(part.column("text")), length)
+            data, _, anchor, first, stop, doc = _regions(as_bytes(part.column("text")), length)
             hit = _is_set(again, anchor, log)
             if not hit.any():
                 continue
@@ -82,10 +83,9 @@ def _repeated(batches: Iterator[pa.RecordBatch], length: int, log: int, marks) -
             text = [plain[a:b] if x else None for a, b, x in zip(first, stop, _is_set(differ, anchor, log))]
             rows = pa.array(doc)
             yield pa.RecordBatch.from_arrays(
-                [pa.array(anchor.view(np.int64)), pa.array(hashes.of(first, stop).view(np.int64)),
-                 pa.array(RangeHashes(data, 1).of(first, stop).view(np.int64)), part.column("doc_id").take(rows), part.column("copy").take(rows),
+                [pa.array(anchor.view(np.int64)), pa.array(RangeHashes(data, 1).of(first, stop).view(np.int64)), part.column("doc_id").take(rows), part.column("copy").take(rows),
                  pa.array(first - begin[doc]), pa.array((stop - first).astype(np.int32)), pa.array(text, pa.binary())],
-                ["anchor", "h1", "h2", *PLACE, "size", "bytes"])
+                ["anchor", "content", *PLACE, "size", "bytes"])
 
 
 def _in_order(batches: Iterator[pa.RecordBatch]) -> pa.Table:
@@ -127,7 +127,7 @@ def _spans(rows: pa.Table, region: np.ndarray, offset: np.ndarray, size: np.ndar
 
 
 def _windows(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
-    """Every single window of the given regions, with a hash of its bytes in two halves."""
+    """Every single window of the given regions, with two hashes of its bytes."""
     for batch in batches:
         for part in pieces(batch, "bytes"):
             texts = as_bytes(part.column("bytes"))
@@ -139,13 +139,17 @@ def _windows(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.Reco
             data = np.frombuffer(b"".join(texts), np.uint8)
             halves = [pa.array(RangeHashes(data, seed).of(at, at + length).view(np.int64)) for seed in (0, 1)]
             place = _spans(pa.Table.from_batches([part]), region, offset, np.full(len(region), length))
-            yield pa.RecordBatch.from_arrays([*halves, *place.columns], ["h1", "h2", *PLACE, "size"])
+            yield pa.RecordBatch.from_arrays([*halves, *place.columns], ["anchor", "content", *PLACE, "size"])
+
+
+def _first(rows: DataFrame) -> DataFrame:
+    """The first place of each string; two independent hashes, of the anchor and of the whole, tell strings apart."""
+    return rows.groupBy("anchor", "content", "size").agg(F.min(F.struct(*PLACE)).alias("first")).select("first.*")
 
 
 def _later(rows: DataFrame) -> DataFrame:
     """All places of equal strings but the first. Joined by place, so a string that is everywhere crowds no task."""
-    first = rows.groupBy("h1", "h2", "size").agg(F.min(F.struct(*PLACE)).alias("first")).select("first.*")
-    return rows.select(*PLACE, "size").join(first, PLACE, "left_anti")
+    return rows.select(*PLACE, "size").join(_first(rows), PLACE, "left_anti")
 
 
 def _cut(texts: pa.Array, spans: pa.Array) -> pa.Array:
@@ -201,11 +205,10 @@ def remove_repeated_bytes(docs: DataFrame, length: int = LENGTH) -> DataFrame:
         for mark, part in zip(marks, (row.again, row.differ)):
             mark[at:at + len(part)] = part
     marks = spark.sparkContext.broadcast([bytes(x) for x in marks])
-    regions = keep(narrow.mapInArrow(lambda it: _repeated(it, length, log, marks), "anchor long, h1 long, h2 long, doc_id long, copy long, "
+    regions = keep(narrow.mapInArrow(lambda it: _repeated(it, length, log, marks), "anchor long, content long, doc_id long, copy long, "
                                      "start long, size int, bytes binary"), "regions")
     copies = _later(regions)
-    first = regions.groupBy("h1", "h2", "size").agg(F.min(F.struct(*PLACE)).alias("first")).select("first.*")
-    apart = keep(regions.where("bytes IS NOT NULL").select("anchor", *PLACE, "bytes").join(first, PLACE, "left_semi"), "different-regions")
+    apart = keep(regions.where("bytes IS NOT NULL").select("anchor", *PLACE, "bytes").join(_first(regions), PLACE, "left_semi"), "different-regions")
     crowds = apart.groupBy("anchor").agg(F.count("*").alias("n")).where(F.col("n") > CROWD).select("anchor")
     total = apart.agg(F.sum(F.length("bytes"))).first()[0] or 0
     shards = total // SHARD_BYTES + 1
@@ -215,7 +218,7 @@ def remove_repeated_bytes(docs: DataFrame, length: int = LENGTH) -> DataFrame:
                   .applyInArrow(_shard_search(length), spans))
     # an anchor with very many different regions is too much for one array: its windows are counted one by one
     crowded = _later(apart.join(crowds, "anchor", "left_semi").select(*PLACE, "bytes")
-                     .mapInArrow(lambda it: _windows(it, length), f"h1 long, h2 long, {spans}"))
+                     .mapInArrow(lambda it: _windows(it, length), f"anchor long, content long, {spans}"))
     found = (copies.union(sorted_out).union(crowded).groupBy("doc_id", "copy")
              .agg(F.collect_list(F.struct("start", "size")).alias("spans")))
     cut = F.arrow_udf(_cut, "kept binary, n_bytes long, n_removed long, n_spans long")
