@@ -209,7 +209,8 @@ def remove_repeated_bytes(docs: DataFrame, length: int = LENGTH) -> DataFrame:
                                      "start long, size int, bytes binary"), "regions")
     copies = _later(regions)
     apart = keep(regions.where("bytes IS NOT NULL").select("anchor", *PLACE, "bytes").join(_first(regions), PLACE, "left_semi"), "different-regions")
-    crowds = apart.groupBy("anchor").agg(F.count("*").alias("n")).where(F.col("n") > CROWD).select("anchor")
+    # stored, so that the planner knows how few there are before it moves any text
+    crowds = keep(apart.groupBy("anchor").agg(F.count("*").alias("n")).where(F.col("n") > CROWD).select("anchor"), "crowds")
     total = apart.agg(F.sum(F.length("bytes"))).first()[0] or 0
     shards = total // SHARD_BYTES + 1
     shard = F.pmod(F.xxhash64("anchor"), F.lit(shards)).alias("shard")
