@@ -114,7 +114,7 @@ def daily_run_from_extracts(spark: SparkSession, root: str, run_date: dt.date |
     out. If an extract is missing, or lacks a column, nothing is published.
     """
     out, day = out_root or run_folder(spark, "daily"), run_date or _today()
-    snapshot_export(spark, root, day, f"{out}/extracts")
+    snapshot_export(spark, root, day, f"{out}/extracts", single_file=False)
     paths = {name: f"{name}_{yyyymmdd(day)}.csv" for name in EXTRACT_TABLES}
     missing = [p for p in paths.values() if not P.path_exists(spark, f"{out}/extracts/{p}")]
     if missing:
@@ -199,9 +199,12 @@ def dimension_publish(spark: SparkSession, root: str, run_date: dt.date | str |
 
 
 def snapshot_export(spark: SparkSession, root: str, as_of: dt.date | str | None = None,
-                    out_root: str | None = None, single_file: bool = False) -> DataFrame:
+                    out_root: str | None = None, single_file: bool = True) -> DataFrame:
     """Exports the five source tables as of a cut-off into dated CSV files; reports rows written.
 
+    Each table is one file, as its receivers expect, so one task writes it.
+    ``single_file=False`` writes sales and inventory in pieces by all tasks, for receivers that accept folders.
+
     Sale lines and snapshots dated after ``as_of`` (or undated) are left
     out; the three dimensions go whole. Rows are copied as they are.
     """

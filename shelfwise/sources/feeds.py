@@ -196,12 +196,15 @@ def drop_status(feed_lines: DataFrame, controls: DataFrame) -> DataFrame:
 def load_complete_drops(spark: SparkSession, feed_lines: DataFrame, controls: DataFrame, out: str) -> DataFrame:
     """Loads the drops that arrived whole and holds the others back.
 
-    Typed rows go to ``<out>/<kind>/staging``. A drop that is there already is
-    not loaded again, so the job can be run after every arrival. The outcome
-    of every drop is stored in ``<out>/drops`` and returned.
+    Typed rows go to ``<out>/<kind>/staging``. A drop that is there already, or
+    was loaded without giving a row, is not loaded again, so the job can be run after
+    every arrival. The outcome of every drop is stored in ``<out>/drops`` and returned.
     """
     status = drop_status(feed_lines, controls).persist()
     complete = status.where("status = 'complete'").select("source_file")
+    if path_exists(spark, f"{out}/drops"):
+        done = spark.read.schema("source_file string, status string").parquet(f"{out}/drops").where("status = 'complete'")
+        complete = complete.join(done, "source_file", "left_anti")
     counts = []
     for kind in KINDS:
         staging = f"{out}/{kind}/staging"

@@ -18,8 +18,8 @@ from pyspark.sql import types as T
 
 from shelfwise.functions.columns import yyyymmdd
 
-# Headered CSV that reads back as it was: nothing is trimmed, quotes are doubled.
-CSV_OPTIONS = {"header": "true", "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false",
+# Headered CSV that reads back as it was: nothing is trimmed, quotes are doubled, timestamps keep their microseconds.
+CSV_OPTIONS = {"header": "true", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false",
                "escape": '"', "compression": "none"}
 
 

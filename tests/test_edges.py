@@ -11,8 +11,9 @@ from pyspark.sql import types as T
 from shelfwise.functions.columns import normalize_brand, parse_decimal
 from shelfwise.operators import reports
 from shelfwise.plans import feeds, publishing, streams
+from shelfwise.schemas import EXTRACTS
 from shelfwise.sources import feeds as FD
-from shelfwise.sources import publish, tables
+from shelfwise.sources import landing, publish, tables
 from tests.oracle import assert_same_rows, spark_rows
 
 
@@ -25,6 +26,32 @@ def test_dimension_reads_back_value_by_value(spark, tmp_path):
     assert sorted(map(tuple, back.collect())) == rows
 
 
+def test_exports_keep_microseconds(spark, tmp_path):
+    at = dt.datetime(2024, 1, 5, 3, 4, 5, 123456)
+    df = spark.createDataFrame([(1, at)], "k long, loaded_at timestamp")
+    publish.export_csv(df, str(tmp_path), "sales", "2024-01-05")
+    assert len(list((tmp_path / "sales_20240105.csv").glob("*.csv"))) == 1
+    assert tables.read_csv_table(spark, f"{tmp_path}/sales_20240105.csv", df.schema).first().loaded_at == at
+
+
+def test_a_drop_without_rows_is_quarantined_once(spark, tmp_path):
+    name = "incoming/grp001/sales_20240101.csv"
+    lines = spark.createDataFrame([(name, 1, "no,header"), (name, 2, "1,2")], "source_file string, line_no long, line string")
+    controls = spark.createDataFrame([(name, 1, dt.datetime(2024, 1, 2))], "source_file string, row_count long, exported_at timestamp")
+    for _ in range(2):
+        assert [r.status for r in FD.load_complete_drops(spark, lines, controls, str(tmp_path)).collect()] == ["complete"]
+        assert spark.read.parquet(f"{tmp_path}/sales/quarantine").count() == 2
+
+
+def test_one_late_extract_turns_a_launch_into_an_alert(spark):
+    # made-up listing: five extracts on each of two days, one of them half an hour late
+    rows = [(f"landing/daily/{name}_2024010{day}.csv", 10, dt.datetime(2024, 1, day, 3 if (day, name) == (2, "sales") else 2, 30))
+            for day in (1, 2) for name in EXTRACTS]
+    listing = spark.createDataFrame(rows, "path string, size_bytes long, modified_at timestamp")
+    found = landing.decisions_at_deadline(landing.file_manifest(listing), listing).orderBy("run_date").collect()
+    assert [(r.action, r.missing_tables) for r in found] == [("launch", []), ("alert", ["sales"])]
+
+
 def test_missing_extract_column_is_an_error(spark, tmp_path):
     spark.createDataFrame([(1,)], "k long").write.option("header", True).csv(str(tmp_path / "x"))
     with pytest.raises(ValueError, match="qty"):
