@@ -16,7 +16,7 @@ import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfwise.llm.words import as_bytes
+from shelfwise.llm.words import as_bytes, pieces
 
 BLOCK_BYTES = 2 << 10
 SAMPLE_TEXTS = 300
@@ -79,7 +79,7 @@ def _compressors(languages: tuple[tuple[str, bytes], ...]) -> list[zstandard.Zst
 def _identify(texts: pa.Array, languages: tuple[tuple[str, bytes], ...], margin: float) -> pa.Array:
     names, scores, accepted = [], [], []
     tools = [x.compress for x in _compressors(languages)]
-    for text in as_bytes(texts):
+    for text in (x for part in pieces(pa.RecordBatch.from_arrays([texts], ["text"])) for x in as_bytes(part.column("text"))):
         plain = _letters(text)
         if not plain or not tools:
             names.append(UNKNOWN)

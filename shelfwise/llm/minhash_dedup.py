@@ -22,6 +22,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from shelfwise.llm.components import connected
 from shelfwise.llm.storage import keep
@@ -86,7 +87,7 @@ def _compare(hubs: pa.Array, others: pa.Array, width: int, percent: int) -> pa.A
     Edits are the shingles that only one of the two has, those the hub lacks
     first. Two texts with one hub that are alike, though one of them isn't like
     the hub, have more than ``common`` edits in common. So one of those is among
-    the first ``telling = edits - common`` of either. Texts that share less than
+    any ``telling = edits - common`` of either. Texts that share less than
     half with the hub have no edits here.
     """
     alike, all_edits, telling, last = [], [], [], (None, None)
@@ -177,8 +178,12 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     apart = f"hub_group < other_group AND {fits('hub', 'other')}"
     by_band = (open_bands.select("band", *named("hub", "group", "met")).join(open_bands.select("band", *named("other", "group", "met")), "band")
                .where(f"{apart} AND coalesce(hub_met <> other_met, true)"))
+    # any `telling` edits of a document hit a shared one, so its rarest are looked up; those it has alone match nobody
     edited = groups.where("met IS NOT NULL")
-    by_edit = (edited.select("met", F.explode(F.slice("edits", F.lit(1), F.col("telling"))).alias("edit"), *named("hub", "group"))
+    edits = edited.select("met", F.explode("edits").alias("edit"), "telling", *named("hub", "group"))
+    spread = edits.groupBy("met", "edit").agg(F.count("*").alias("n"))
+    rarest = F.row_number().over(Window.partitionBy("hub", "hub_copy").orderBy("n", "edit"))
+    by_edit = (edits.join(spread, ["met", "edit"]).withColumn("place", rarest).where("place <= telling AND n > 1").drop("place", "telling", "n")
                .join(edited.where("NOT alike").select("met", F.explode("edits").alias("edit"), *named("other", "group")), ["met", "edit"])
                .where(f"hub_group <> other_group AND {fits('hub', 'other')}"))
     rest = _compared(by_band.select(*both).union(by_edit.select(*both)).distinct(), texts, width, percent)

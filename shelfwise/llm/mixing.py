@@ -50,9 +50,9 @@ def source_targets(sizes: DataFrame, weights: tuple[float, ...] = WEIGHTS, share
     level = ((share * F.sum("source_size").over(everything) - most * F.coalesce(F.sum("source_size").over(before), F.lit(0)))
              / F.sum("weight").over(onward))
     limit = most * F.col("source_size")
+    # levels rise up to the first source that stays within its limit and fall after it, tied or not
     levelled = weighed.withColumn("level", level).withColumn(
-        "level", F.min_by(F.when(F.col("level") * F.col("weight") <= limit, F.col("level")),
-                          F.when(F.col("level") * F.col("weight") <= limit, F.col("source_size") / F.col("weight"))).over(everything))
+        "level", F.max(F.when(F.col("level") * F.col("weight") <= limit, F.col("level"))).over(everything))
     return levelled.select("source", "source_size", F.coalesce(F.least(F.col("level") * F.col("weight"), limit), limit)
                            .cast("double").alias("target"))
 
@@ -85,8 +85,8 @@ def mix_sources(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, share: fl
     parts = (parts.withColumn("before", F.coalesce(F.sum("words").over(upto), F.lit(0))).alias("p")
              .join(targets.alias("t"), same("p", "t"))
              .select("p.source", "part", "before", "words", "source_size", "target", "passes", "budget"))
-    # a range is taken whole, left whole, or holds the end of the budget
-    parts = keep(parts.withColumn("whole", F.when(F.col("before") + F.col("words") <= F.col("budget"), 1)
+    # a range is taken whole, left whole, or holds the end of the budget; with less than half a word to spend, nothing is taken
+    parts = keep(parts.withColumn("whole", F.when(F.col("budget") < 0.5, 0).when(F.col("before") + F.col("words") <= F.col("budget"), 1)
                                   .when(F.col("before") >= F.col("budget"), 0)), "ranges")
     placed = (drawn.withColumn("part", part).alias("d")
               .join(parts.alias("p"), same("d", "p") & (F.col("d.part") == F.col("p.part")))

@@ -22,6 +22,7 @@ import pyarrow.compute
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shelfwise.llm.storage import keep
 from shelfwise.llm.words import Words, as_bytes, hash_words, mix, pieces
 
 WORD_ROWS = 1 << 12
@@ -159,20 +160,28 @@ def train(x: np.ndarray, y: np.ndarray, steps: int = 3000, seed: int = 3) -> Net
     return net
 
 
-def learn_quality(labelled: DataFrame, vectors: np.ndarray, sample: int = SAMPLE) -> Network | None:
-    """A network from rows of ``text`` and ``quality`` (0 or 1), about ``sample`` of them.
+def draw_labelled(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> DataFrame:
+    """About ``sample`` distinct rows of ``text`` and ``quality`` (0 or 1), for texts labelled by ``doc_id``.
 
     Each distinct text and label counts once, however often it is repeated; a
     missing text is a text like others. Texts are drawn by their hash, so reruns
-    agree. Rows without a label teach nothing. With no labelled rows there is no
-    network.
+    agree. Rows without a label are left out. Labels meet the texts' hashes
+    only, and the texts of those drawn are fetched afterwards.
     """
-    labelled = labelled.where("quality IN (0, 1)").select("text", F.col("quality").cast("int").alias("quality"))
-    distinct = labelled.select(F.xxhash64("text").alias("copy"), "quality").distinct().count()
-    share = min(1.0, sample / max(1, distinct))
-    drawn = F.pmod(F.xxhash64("text", F.lit(5)), F.lit(1 << 30)) / (1 << 30) <= share
+    copy = F.xxhash64("text").alias("copy")
+    known = keep(docs.select("doc_id", copy).join(labels.where("quality IN (0, 1)").select("doc_id", F.col("quality").cast("int").alias("quality")), "doc_id")
+                 .select("copy", "quality").distinct(), "labelled-hashes")
+    share = min(1.0, sample / max(1, known.count()))
+    drawn = lambda c: F.pmod(F.xxhash64(c, F.lit(5)), F.lit(1 << 30)) / (1 << 30) <= share
+    chosen = F.broadcast(known.where(drawn("copy")))  # about `sample` pairs of numbers
+    return (docs.select("text", copy).where(drawn("copy")).join(chosen, "copy")
+            .groupBy("copy", "quality").agg(F.max("text").alias("text")).select("text", "quality"))
+
+
+def learn_quality(labelled: DataFrame, vectors: np.ndarray) -> Network | None:
+    """A network from rows of ``text`` and ``quality`` (0 or 1), such as ``draw_labelled`` gives; None without rows."""
     pool = F.arrow_udf(lambda x: pa.array(list(_pool(x, vectors)), pa.list_(pa.float32())), "array<float>")
-    rows = labelled.where(drawn).distinct().select(pool("text").alias("x"), "quality").collect()
+    rows = labelled.where("quality IN (0, 1)").select(pool("text").alias("x"), F.col("quality").cast("int").alias("quality")).collect()
     if not rows:
         return None
     rows.sort()

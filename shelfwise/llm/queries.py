@@ -61,7 +61,7 @@ def quality_scores(spark: SparkSession, root: str) -> DataFrame:
     docs = documents(spark, root).select("doc_id", "text")
     labels = spark.read.parquet(f"{root.rstrip('/')}/labels.parquet").where("quality IS NOT NULL").select("doc_id", "quality")
     vectors = quality.learn_word_vectors(docs)
-    network = quality.learn_quality(docs.where(_share(5) != 0).join(labels, "doc_id"), vectors)
+    network = quality.learn_quality(quality.draw_labelled(docs.where(_share(5) != 0), labels), vectors)
     return (docs.select("doc_id", (_share(5) == 0).alias("held_out"), quality.quality("text", vectors, network).alias("score"))
             .withColumn("predicted", (F.col("score") >= 0.3).cast("int")))
 

@@ -141,4 +141,5 @@ def read_token_files(files: DataFrame) -> DataFrame:
     """``doc_id``, ``start`` (ids of all documents before it) and ``ids`` of every document in the listed files."""
     before = F.coalesce(F.sum("tokens").over(Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
     placed = files.select("path", before.cast("long").alias("before"))
-    return placed.repartition("path").mapInArrow(_read, "doc_id long, start long, ids binary")
+    # a file for each task, however short the list is
+    return placed.repartition(max(1, files.count()), "path").mapInArrow(_read, "doc_id long, start long, ids binary")

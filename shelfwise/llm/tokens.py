@@ -16,7 +16,6 @@ import numpy as np
 from tokenizers import Tokenizer
 
 REMEMBERED = 1_000_000
-_SPACES = re.compile(r" \s")
 
 
 def vocabulary(name: str, folder: str | None = None) -> str:
@@ -25,12 +24,19 @@ def vocabulary(name: str, folder: str | None = None) -> str:
 
 
 class Encoder:
-    """Encodes texts exactly as the tokenizer does, without special tokens."""
+    """Encodes texts exactly as the tokenizer does, without adding special tokens.
 
-    def __init__(self, definition: str) -> None:
+    As in the library, the name of a special token inside a text, such as
+    ``<|endoftext|>``, becomes that token. With ``plain_names`` it is ordinary text, which is
+    safer where texts come from strangers.
+    """
+
+    def __init__(self, definition: str, plain_names: bool = False) -> None:
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.tokenizer = Tokenizer.from_str(definition)
-        self.tokenizer.encode_special_tokens = True  # their names in a text are ordinary text
+        self.tokenizer.encode_special_tokens = plain_names
+        names = [re.escape(x.content) for x in self.tokenizer.get_added_tokens_decoder().values()]
+        self.whole = re.compile("|".join([r" \s", *([] if plain_names else names)])).search
         self.known: dict[str, bytes] = {}
 
     def _raw(self, texts: list[str]) -> list[bytes]:
@@ -39,8 +45,8 @@ class Encoder:
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         """Ids of each text, as little-endian unsigned 32-bit integers."""
         known = self.known
-        # a text with several blanks in a row is one part: they are encoded together
-        parts = [[x] if _SPACES.search(x) else x.split(" ") for x in texts]
+        # a text with several blanks in a row, or with a special token, is one part: it is encoded together
+        parts = [[x] if self.whole(x) else x.split(" ") for x in texts]
         firsts = self._raw([x[0] for x in parts])
         new = list({x for part in parts for x in part[1:] if x not in known})
         known.update(zip(new, self._raw([" " + x for x in new])))

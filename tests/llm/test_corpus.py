@@ -182,11 +182,11 @@ def test_quality_learns_from_each_text_once(spark, monkeypatch):
     # made-up texts, most rows being missing or copies
     texts = [words(20 + i, i) for i in range(400)]
     rows = [(x, i % 2) for i, x in enumerate(texts)] + [(None, 0)] * 3000 + [(x, 1) for x in texts[:20] for _ in range(100)]
-    labelled = spark.createDataFrame(rows, "text string, quality int")
+    labelled = spark.createDataFrame([(i, *r) for i, r in enumerate(rows)], "doc_id long, text string, quality int")
     monkeypatch.setattr(quality, "train", lambda x, y: np.c_[x, y])
     vectors = quality.learn_word_vectors(labelled)
     for sample, least, most in ((100, 60, 140), (1000, 411, 411)):
-        taught = quality.learn_quality(labelled, vectors, sample)
+        taught = quality.learn_quality(quality.draw_labelled(labelled.drop("quality"), labelled.drop("text"), sample), vectors)
         assert least <= len(taught) <= most and len(np.unique(taught, axis=0)) == len(taught)
 
 
