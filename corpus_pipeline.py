@@ -69,10 +69,10 @@ def new_passages(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
 def weighted_sources(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Repeats or leaves out documents so that sources have their shares of the words."""
     copies = mix_sources(docs).where("copies > 0").select("doc_id", "copy", "source", "copies").distinct()
-    same = (F.col("d.doc_id").eqNullSafe(F.col("c.doc_id")) & (F.xxhash64("d.text") == F.col("c.copy"))
-            & F.col("d.source").eqNullSafe(F.col("c.source")))
-    return (docs.alias("d").join(copies.alias("c"), same)
-            .withColumn("turn", F.explode(F.sequence(F.lit(1), F.col("c.copies")))).select("d.*"))
+    rows = docs.select(F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("doc"))  # whatever its columns are called
+    same = (F.col("doc.doc_id").eqNullSafe(F.col("c.doc_id")) & (F.xxhash64("doc.text") == F.col("c.copy"))
+            & F.col("doc.source").eqNullSafe(F.col("c.source")))
+    return rows.join(copies.alias("c"), same).select("doc", F.explode(F.sequence(F.lit(1), F.col("c.copies")))).select("doc.*")
 
 
 def training_sequences(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
