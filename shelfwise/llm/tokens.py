@@ -16,6 +16,7 @@ import numpy as np
 from tokenizers import Tokenizer
 
 REMEMBERED = 1_000_000
+_SPACES = re.compile(r" \s")
 
 
 def vocabulary(name: str, folder: str | None = None) -> str:
@@ -35,8 +36,7 @@ class Encoder:
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.encode_special_tokens = plain_names
-        names = [re.escape(x.content) for x in self.tokenizer.get_added_tokens_decoder().values()]
-        self.whole = re.compile("|".join([r" \s", *([] if plain_names else names)])).search
+        self.names = [] if plain_names else [x.content for x in self.tokenizer.get_added_tokens_decoder().values()]
         self.known: dict[str, bytes] = {}
 
     def _raw(self, texts: list[str]) -> list[bytes]:
@@ -46,7 +46,7 @@ class Encoder:
         """Ids of each text, as little-endian unsigned 32-bit integers."""
         known = self.known
         # a text with several blanks in a row, or with a special token, is one part: it is encoded together
-        parts = [[x] if self.whole(x) else x.split(" ") for x in texts]
+        parts = [[x] if _SPACES.search(x) or any(name in x for name in self.names) else x.split(" ") for x in texts]
         firsts = self._raw([x[0] for x in parts])
         new = list({x for part in parts for x in part[1:] if x not in known})
         known.update(zip(new, self._raw([" " + x for x in new])))
