@@ -27,9 +27,9 @@ from shelfwise.llm.words import as_bytes, hash_words, mix, pieces, rolling, span
 WINDOW = 50
 GRAM = 8
 ROWS = 2
-CELL_BITS = 26
+BYTES_PER_CELL = 8
+CELL_BITS = range(16, 30)
 SLICES = 64
-BROADCAST_IDS = 1_000_000
 WHOLE = -1
 
 
@@ -153,7 +153,17 @@ def _cut(texts: pa.Array, starts: pa.Array, window: int) -> pa.Array:
                                        pa.array(removed, pa.int64())], ["kept_text", "n_words", "n_removed"])
 
 
-def remove_repeated_passages(docs: DataFrame, window: int = WINDOW, cell_bits: int = CELL_BITS) -> DataFrame:
+def sketch_bits(text_bytes: int) -> int:
+    """Size of a sketch row for so much text, as a power of two: a cell for every ``BYTES_PER_CELL`` bytes.
+
+    That is about 16 cells an entry, so under 1 % of unrepeated windows pass.
+    The largest sketch, 128 MB once merged, is reached at 4 GB of text; about
+    12 % pass at 30 GB, and nearly all far above that. The exact pass sorts them out.
+    """
+    return min(max((text_bytes // BYTES_PER_CELL).bit_length(), CELL_BITS[0]), CELL_BITS[-1])
+
+
+def remove_repeated_passages(docs: DataFrame, window: int = WINDOW, cell_bits: int | None = None) -> DataFrame:
     """Every document, without the words of passages that a smaller ``doc_id`` has too.
 
     A passage is ``window`` consecutive words or more. Adds ``kept_text`` (the
@@ -165,22 +175,20 @@ def remove_repeated_passages(docs: DataFrame, window: int = WINDOW, cell_bits: i
     with the same ``doc_id`` don't count against each other. A missing text has
     no words and stays missing; a row without ``doc_id`` is left whole.
 
-    ``cell_bits`` fixes the sketch at 2 x 2**cell_bits cells, a bit each once
-    merged (16 MB by default), whatever the input's size. With many more
-    windows than cells, more of them reach the exact pass; the result is the same.
+    The sketch has 2 x 2**cell_bits cells, a bit each once merged; by default
+    ``sketch_bits`` chooses from the amount of text. The result is the same for any size.
     """
     spark = docs.sparkSession
     narrow = (docs.where("doc_id IS NOT NULL AND text IS NOT NULL")
               .select(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("copy"), "text"))
     # exact copies lose all their windows to the first one; they need no search
-    texts = narrow.select("doc_id", "copy", F.xxhash64("text", F.lit(1)).alias("copy2"))
+    texts = narrow.select("doc_id", "copy", F.xxhash64(F.lit(1), "text").alias("copy2"))
     copies = (texts.join(texts.groupBy("copy", "copy2").agg(F.min("doc_id").alias("first"), F.count("*").alias("n")).where("n > 1"),
                          ["copy", "copy2"]).where("doc_id > first").select("doc_id", "copy").distinct())
     copies = keep(copies, "copies")
-    if copies.count() <= BROADCAST_IDS:
-        narrow = narrow.join(F.broadcast(copies), ["doc_id", "copy"], "left_anti")
-    else:  # too many to send around: they are searched like all others
-        copies = copies.limit(0)
+    narrow = narrow.join(copies, ["doc_id", "copy"], "left_anti")
+    if cell_bits is None:
+        cell_bits = sketch_bits(docs.agg(F.sum(F.octet_length("text").cast("long"))).first()[0] or 0)
     slices = (narrow.select("text")
               .mapInArrow(lambda it: _count_cells(it, window, cell_bits), "slice int, steps binary, counts binary")
               .groupBy("slice").applyInArrow(_slice_merger(cell_bits), "slice int, bits binary")).collect()

@@ -62,6 +62,10 @@ def test_passages_of_earlier_documents_go(docs, rows, empty):
     assert substring_dedup.remove_repeated_passages(empty).count() == 0
 
 
+def test_sketch_grows_with_the_text():
+    assert [sketch_bits(n) for n in (0, 500_000_000, 5_000_000_000, 10**14)] == [16, 26, 29, 29]
+
+
 @pytest.mark.parametrize("width,percent", [(3, 85), (5, 80)])
 def test_near_duplicates_match_all_pairs(docs, rows, empty, width, percent):
     sets = {}
