@@ -8,8 +8,6 @@ results are about equal the text is rejected.
 
 from __future__ import annotations
 
-from functools import lru_cache
-
 import numpy as np
 import pyarrow as pa
 import zstandard
@@ -17,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfwise.llm.words import as_bytes, pieces
+from shelfwise.llm.worker_cache import stage_cache
 
 BLOCK_BYTES = 2 << 10
 SAMPLE_TEXTS = 300
@@ -30,7 +29,9 @@ _BLANK = bytes(b if chr(b).isalpha() or b > 127 else 32 for b in range(256))
 
 def _letters(text: bytes | None) -> bytes:
     """The words of a text in lower case, without digits and punctuation; empty if it has no letters."""
-    plain = b" ".join((text or b"").decode(errors="replace").lower().encode().translate(_BLANK).split())
+    spaced = np.frombuffer(b" " + (text or b"").decode(errors="replace").lower().encode().translate(_BLANK), np.uint8)
+    # one blank between words; splitting a very long text would make millions of objects
+    plain = spaced[1:][(spaced[1:] != 32) | (spaced[:-1] != 32)].tobytes().rstrip(b" ")
     if not plain or not (any(97 <= b <= 122 for b in plain[:64]) or any(map(str.isalpha, plain.decode()))):
         return b""
     return plain
@@ -60,7 +61,7 @@ def learn_languages(docs: DataFrame, texts: int = SAMPLE_TEXTS, chars: int = SAM
     return {lang: b" ".join(x) for lang, x in sorted(found.items()) if any(x)}
 
 
-@lru_cache(maxsize=2)
+@stage_cache(maxsize=2)
 def _compressors(languages: tuple[tuple[str, bytes], ...]) -> list[zstandard.ZstdCompressor]:
     out = []
     for _, sample in languages:

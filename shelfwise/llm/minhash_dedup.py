@@ -16,7 +16,6 @@ it in the same way, so they are looked up by those edits.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -27,13 +26,14 @@ from pyspark.sql.window import Window
 from shelfwise.llm.components import connected
 from shelfwise.llm.storage import keep
 from shelfwise.llm.words import as_bytes, hash_words, mix, pieces, rolling
+from shelfwise.llm.worker_cache import stage_cache
 
 PLACES = 1 << 21
 ROWS, BANDS = 8, 40
 BROADCAST_IDS = 1_000_000
 
 
-@lru_cache(maxsize=1)
+@stage_cache(maxsize=1)
 def _circle() -> np.ndarray:
     """The second permutation's values, with the start repeated so that turns need no wrap."""
     values = np.random.default_rng(11).permutation(PLACES).astype(np.uint32)

@@ -9,12 +9,13 @@ from __future__ import annotations
 
 import os
 import re
-from functools import lru_cache
 from pathlib import Path
 
 import numpy as np
 from tokenizers import Tokenizer
 
+from shelfwise.llm.worker_cache import stage_cache
+
 REMEMBERED = 1_000_000
 _SPACES = re.compile(r" \s")
 
@@ -57,7 +58,7 @@ class Encoder:
         return out
 
 
-@lru_cache(maxsize=2)
+@stage_cache(maxsize=2)
 def encoder(definition: str) -> Encoder:
     """This process's encoder for a tokenizer definition."""
     return Encoder(definition)

@@ -63,7 +63,7 @@ def test_passages_of_earlier_documents_go(docs, rows, empty):
 
 
 def test_sketch_grows_with_the_text():
-    assert [sketch_bits(n) for n in (0, 500_000_000, 5_000_000_000, 10**14)] == [16, 26, 29, 29]
+    assert [substring_dedup.sketch_bits(n) for n in (0, 500_000_000, 5_000_000_000, 10**14)] == [16, 26, 29, 29]
 
 
 @pytest.mark.parametrize("width,percent", [(3, 85), (5, 80)])
@@ -160,6 +160,12 @@ def test_language_of_unseen_texts(spark, docs, empty):
     assert language_id.learn_languages(empty) == {}
 
 
+def test_letters_have_one_blank_between_words():
+    for text in (None, "", " 12 ", "a", "  Ab,\tC 1 d\n", "é  É!x", "x" * 9 + "  "):
+        plain = "".join(c if c.isalpha() or ord(c) > 127 else " " for c in (text or "").lower())
+        assert language_id._letters(text and text.encode()).decode().split(" ") == (plain.split() or [""])
+
+
 def test_languages_are_learnt_from_all_extracts(spark):
     # made-up texts of random letters, which only compress next to themselves
     draw = random.Random(5)
