@@ -4,10 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shelfwise.plans.feeds import FEED_FILE_MANIFEST_SQL
 from shelfwise.session import run_folder
 from shelfwise.sources.publish import is_folder
 from shelfwise.sources.tables import read_table, table_path
-from shelfwise.streaming import closing_stock, sales_totals
+from shelfwise.streaming import closing_stock, live_gate as gate, sales_totals
 
 
 def _stream(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -37,3 +38,32 @@ def snapshot_stream_closing_stock(spark: SparkSession, root: str,
                                 f"{out}/state", f"{out}/checkpoint")
     query.awaitTermination()
     return closing_stock.read_sink(spark, f"{out}/sink")
+
+
+def live_gate(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
+    """Launches and alerts of every date, from the stream of landed files once caught up.
+
+    Each launch request and alert is also written once, under ``launch`` and ``alert`` of the output folder.
+    """
+    out = out_root or run_folder(spark, "live_gate")
+    gate.start(spark, _stream(spark, root, "landed_files"), out, f"{out}/checkpoint").awaitTermination()
+    found = gate.outcomes(gate.read_landings(spark, out))
+    gate.send(spark, found, out)
+    return found.drop("paths")
+
+
+LIVE_GATE_SQL = f"""
+WITH man AS ({FEED_FILE_MANIFEST_SQL}), e AS (
+  SELECT extract_date AS run_date, extract, min(modified_at) AS t
+  FROM man JOIN landed_files USING (path) WHERE counts GROUP BY ALL
+), p AS (
+  SELECT d.run_date, x.extract, CASE WHEN t < CAST(d.run_date + 1 AS TIMESTAMPTZ) THEN t END AS t,
+         CAST(d.run_date AS TIMESTAMPTZ) + INTERVAL 3 HOUR AS due
+  FROM (SELECT CAST(unnest(generate_series(min(run_date), max(run_date), INTERVAL 1 DAY)) AS DATE) AS run_date FROM e) d
+  CROSS JOIN (SELECT unnest(['calendar', 'inventory', 'product', 'sales', 'store']) AS extract) x LEFT JOIN e USING (run_date, extract)
+)
+SELECT run_date, CASE WHEN count(*) FILTER (t IS NULL OR t > due) > 0 THEN any_value(due) END AS alerted_at,
+       coalesce(list(extract ORDER BY extract) FILTER (t IS NULL OR t > due), []) AS missing_tables,
+       CASE WHEN count(t) = 5 THEN max(t) END AS launched_at
+FROM p GROUP BY run_date
+"""

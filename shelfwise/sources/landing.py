@@ -37,11 +37,11 @@ def list_files(spark: SparkSession, base: str) -> DataFrame:
                         F.col("modificationTime").alias("modified_at"))
 
 
-def file_manifest(listing: DataFrame) -> DataFrame:
+def file_manifest(listing: DataFrame, *also: str) -> DataFrame:
     """Maps every listed path to its extract and date, and whether it counts toward the gate.
 
     A file inside an extract folder counts unless its name starts with
-    ``_`` or ``.``; zero-byte entries never count.
+    ``_`` or ``.``; zero-byte entries never count. Columns named in ``also`` are kept.
     """
     path = F.col("path")
     matched = path.rlike(EXTRACT_PATTERN)
@@ -60,7 +60,7 @@ def file_manifest(listing: DataFrame) -> DataFrame:
         F.when(valid, parsed).alias("extract_date"),
         F.when(valid, F.when(compact, F.lit("compact")).otherwise(F.lit("dashed"))).alias("name_form"),
         F.coalesce(in_folder, F.lit(False)).alias("in_folder"),
-        F.coalesce(counts, F.lit(False)).alias("counts"),
+        F.coalesce(counts, F.lit(False)).alias("counts"), *also,
     )
 
 
