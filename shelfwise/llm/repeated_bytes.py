@@ -222,7 +222,8 @@ def remove_repeated_bytes(docs: DataFrame, length: int = LENGTH) -> DataFrame:
                      .mapInArrow(lambda it: _windows(it, length), f"anchor long, content long, {spans}"))
     found = (copies.union(sorted_out).union(crowded).groupBy("doc_id", "copy")
              .agg(F.collect_list(F.struct("start", "size")).alias("spans")))
-    cut = F.arrow_udf(_cut, "kept binary, n_bytes long, n_removed long, n_spans long")
+    # as if its results could vary, so that a filter on them doesn't make Spark cut every text twice
+    cut = F.arrow_udf(_cut, "kept binary, n_bytes long, n_removed long, n_spans long").asNondeterministic()
     rest = [c for c in docs.columns if c not in ("kept", "n_bytes", "n_removed", "n_spans")]
     d = docs.select(F.struct(*(F.col(f"`{c}`") for c in rest)).alias("doc"), F.col("doc_id").cast("long").alias("doc_id"),
                     F.xxhash64("text").alias("copy"))

@@ -204,7 +204,8 @@ def remove_repeated_passages(docs: DataFrame, window: int = WINDOW, cell_bits: i
     starts = (windows.join(first, ["h1", "h2"]).where("doc_id > first")
               .groupBy("doc_id", "copy").agg(F.collect_list("at").alias("at"))
               .union(copies.select("doc_id", "copy", F.array(F.lit(WHOLE)).alias("at"))))
-    cut = F.arrow_udf(lambda text, at: _cut(text, at, window), "kept_text string, n_words long, n_removed long")
+    # as if its results could vary, so that a filter on them doesn't make Spark cut every text twice
+    cut = F.arrow_udf(lambda text, at: _cut(text, at, window), "kept_text string, n_words long, n_removed long").asNondeterministic()
     rest = [c for c in docs.columns if c not in ("kept_text", "n_words", "n_removed")]
     d = docs.select(F.struct(*(F.col(f"`{c}`") for c in rest)).alias("doc"), F.col("doc_id").cast("long").alias("doc_id"),
                     F.xxhash64("text").alias("copy"))

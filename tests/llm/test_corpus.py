@@ -46,6 +46,11 @@ def empty(spark):
     return spark.createDataFrame([], SCHEMA)
 
 
+def test_a_filter_on_the_result_cuts_texts_once(empty, capsys):
+    substring_dedup.remove_repeated_passages(empty).where("n_removed < n_words").explain()
+    assert capsys.readouterr().out.count("ArrowEvalPython") == 1
+
+
 def test_passages_of_earlier_documents_go(docs, rows, empty):
     split = {r[0]: (r[1] or "").encode().split() for r in rows}
     first = {}
