@@ -1,4 +1,4 @@
-"""How stores and products trade: occasional demand, price response, and breaks in performance."""
+"""How stores and products trade: occasional demand, price response, breaks in performance, and gaps in the assortment."""
 
 from __future__ import annotations
 
@@ -96,3 +96,35 @@ def performance_breaks(lines: DataFrame, calendar: DataFrame, plans: DataFrame,
     chance = F.least(2 * F.exp(-6 * score * score / (n * n * n + n * n)), F.lit(1.0))
     return (scored.groupBy("store_key").agg(best.alias("b")).select("store_key", "b.*").withColumn("p_value", chance)
             .withColumn("changed", F.col("p_value") <= alpha))
+
+
+def assortment_gaps(lines: DataFrame, products: DataFrame, shops: DataFrame) -> DataFrame:
+    """Products that an open store doesn't sell although stores with a similar sales mix do.
+
+    Two stores are as similar as the cosine between their revenues by product.
+    ``n_stores`` similar stores sell the product; ``expected_revenue`` is the
+    store's revenue times the product's mean share in all other stores, weighted by
+    similarity. Closed or unknown stores and discontinued or unknown products
+    still count towards the sales mix, but get no row.
+
+    Lines are summed up by store and product first, so a product meets itself once
+    for each two stores however often it sells, and the sums for a pair of stores
+    are formed before they are shuffled.
+    """
+    store = Window.partitionBy("store_key")
+    amt = F.col("amt")
+    mix = (lines.where("sales_amt > 0 AND prod_key IS NOT NULL AND store_key IS NOT NULL")
+           .groupBy(*PAIR).agg(F.sum("sales_amt").cast("double").alias("amt"))
+           .select(*PAIR, F.sum(amt).over(store).alias("revenue"), (amt / F.sum(amt).over(store)).alias("share"),
+                   (amt / F.sqrt(F.sum(amt * amt).over(store))).alias("direction")))
+    own = mix.join(shops.where("closed_dt IS NULL"), "store_key", "left_semi")
+    others = mix.withColumnRenamed("store_key", "other")
+    alike = (own.join(others.select("other", "prod_key", F.col("direction").alias("towards")), "prod_key").where("store_key <> other")
+             .groupBy("store_key", "other").agg(F.sum(F.col("direction") * F.col("towards")).alias("similarity"), F.first("revenue").alias("revenue"))
+             .withColumn("total", F.sum("similarity").over(store)))
+    offered = others.join(products.where("NOT coalesce(discontinued_flg, false)"), "prod_key", "left_semi").select("other", "prod_key", "share")
+    expected = (alike.join(offered, "other").groupBy(*PAIR)
+                .agg(F.count("*").alias("n_stores"), F.first(F.col("revenue") / F.col("total")).alias("scale"),
+                     F.sum(F.col("similarity") * F.col("share")).alias("share")))
+    return (expected.join(own.select(*PAIR), PAIR, "left_anti")
+            .select(*PAIR, "n_stores", (F.col("scale") * F.col("share")).alias("expected_revenue")))

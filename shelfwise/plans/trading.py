@@ -117,3 +117,26 @@ SELECT store_key, n, yr_num, wk_num, CAST(score AS BIGINT), low, high, least(1,
        least(1, 2 * exp(-6.0 * score ** 2 / (n ** 3 + n ** 2))) <= 0.05
 FROM u JOIN n USING (store_key) QUALIFY row_number() OVER (PARTITION BY store_key ORDER BY abs(score) DESC, t) = 1
 """
+
+
+def assortment_gaps(spark: SparkSession, root: str) -> DataFrame:
+    """Products that a store doesn't sell although similar stores do, and the revenue to expect from them."""
+    return T.assortment_gaps(distinct_lines(read_table(spark, root, "txn_lines")), read_table(spark, root, "products"),
+                             read_table(spark, root, "shops"))
+
+
+ASSORTMENT_GAPS_SQL = PREPARED_SQL + """
+, r AS (SELECT store_key AS s, prod_key AS p, CAST(sum(sales_amt) AS DOUBLE) AS amt FROM lines
+        WHERE sales_amt > 0 AND prod_key IS NOT NULL AND store_key IS NOT NULL GROUP BY ALL),
+t AS (SELECT s, sum(amt) AS revenue, sqrt(sum(amt * amt)) AS size FROM r GROUP BY ALL),
+dots AS (SELECT a.s, b.s AS o, sum(a.amt * b.amt) AS dot FROM r a JOIN r b ON a.p = b.p AND a.s <> b.s GROUP BY ALL),
+alike AS (SELECT d.s, o, dot / (x.size * y.size) AS similarity, x.revenue, y.revenue AS other_revenue
+          FROM dots d JOIN t x ON x.s = d.s JOIN t y ON y.s = o),
+total AS (SELECT s, sum(similarity) AS total FROM alike GROUP BY ALL)
+SELECT a.s, r.p, count(*), any_value(revenue) * sum(similarity * amt / other_revenue) / any_value(total)
+FROM alike a JOIN total USING (s) JOIN r ON r.s = a.o
+WHERE NOT EXISTS (SELECT 1 FROM r own WHERE own.s = a.s AND own.p = r.p)
+  AND a.s IN (SELECT store_key FROM shops WHERE closed_dt IS NULL)
+  AND r.p IN (SELECT prod_key FROM products WHERE NOT coalesce(discontinued_flg, false))
+GROUP BY a.s, r.p
+"""
