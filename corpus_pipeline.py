@@ -22,11 +22,21 @@ from shelfwise.llm.storage import documents, keep
 from shelfwise.llm.substring_dedup import remove_repeated_passages
 
 
+def _small_batches(spark: SparkSession) -> None:
+    """Has Spark hand texts to its Python workers 8 MB at a time instead of 64.
+
+    Rows are long here, and a batch is held several times over: by Spark, by the
+    worker, and as its result. The setting stays with the session.
+    """
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", "8m")
+
+
 def known_language(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Leaves out documents whose language can't be told, such as those without letters.
 
     Languages are learnt from the documents that name one; if none does, all stay.
     """
+    _small_batches(spark)
     languages = learn_languages(docs)
     if not languages:
         return docs
@@ -40,6 +50,7 @@ def one_of_each_group(spark: SparkSession, docs: DataFrame, root: str) -> DataFr
     be in different groups. Repeated rows of a text without words are a group,
     too. Rows without ``doc_id`` can't be in a group and stay.
     """
+    _small_batches(spark)
     columns = [F.col(f"`{c}`") for c in docs.columns]
     others = [F.col(f"`{c}`") for c in docs.columns if c != "text"]
     # numbers are written with the rows, as a second reading could number them otherwise
@@ -59,6 +70,7 @@ def new_passages(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
 
     A document of which nothing stays goes.
     """
+    _small_batches(spark)
     cut = remove_repeated_passages(docs)
     changed = {"text": F.col("kept_text"), "n_chars": F.length("kept_text").cast("long")}
     return (cut.where("n_removed = 0 OR n_removed < n_words")
@@ -77,6 +89,7 @@ def weighted_sources(spark: SparkSession, docs: DataFrame, root: str) -> DataFra
 
 def training_sequences(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Token ids of all documents in sequences of 2048."""
+    _small_batches(spark)
     return pack_documents(docs, tokens.vocabulary("word_bpe_49k.json"), end=1)
 
 
