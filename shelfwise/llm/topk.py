@@ -135,7 +135,8 @@ def top_products(vectors: DataFrame, is_query: str, k: int = 5) -> DataFrame:
         asked = (_blocks(queries.withColumn("block", query_block))
                  .select("width", F.col("ids").alias("q_ids"), F.col("least").alias("q_least"), F.col("v").alias("q_v"),
                          F.explode(F.sequence(F.lit(low).cast("long"), F.lit(high - 1).cast("long"))).alias("block")))
-        return asked.join(blocks.drop("least"), ["block", "width"]).select(
+        # repeated for every block, the queries outgrow any estimate of their size: too much to broadcast
+        return asked.hint("merge").join(blocks.drop("least").hint("merge"), ["block", "width"]).select(
             "width", "q_ids", "q_least", "q_v", "ids", "v").mapInArrow(lambda it: _search(it, k), SCORES)
 
     start = keep(_best(search(queries, longest, first), k), "first-scores")

@@ -233,6 +233,15 @@ def test_top_products_match_a_full_search(spark):
         assert [got[q, k + 1] for k in range(5)] == [(i, scores[q, i]) for i in best]
 
 
+def test_repeated_queries_are_never_broadcast(spark, monkeypatch):
+    monkeypatch.setattr(topk, "BLOCK", 64)
+    vectors = spark.createDataFrame([(i, [i % 7 + 1, i % 5 + 1]) for i in range(400)], "vec_id long, v array<long>")
+    found = topk.top_products(vectors, "vec_id % 50 = 0")
+    found.collect()
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin [block" in plan and "BroadcastHashJoin [block" not in plan
+
+
 def test_one_row_of_each_group_stays(spark):
     # made-up rows that repeat a doc_id, with equal and with different texts
     base, other, third = words(200, 1), words(200, 2), words(200, 3)
