@@ -56,7 +56,8 @@ def outcomes(landed: DataFrame, now: dt.datetime | None = None, deadline_hour: i
 def send(spark: SparkSession, found: DataFrame, out: str, now: dt.datetime | None = None) -> None:
     """Writes the launch requests and alerts that are due and haven't been written yet.
 
-    With ``now`` (UTC), alerts wait for their hour. There is one row a date at most, so one file holds them.
+    With ``now`` (UTC), alerts wait for their hour. There is one row a date at most, so one file holds them;
+    only these rows meet in one task, the joins before it are spread.
     """
     for kind, schema in MESSAGES.items():
         when = f"{kind}ed_at"
@@ -67,7 +68,7 @@ def send(spark: SparkSession, found: DataFrame, out: str, now: dt.datetime | Non
         if not path_exists(spark, path):
             spark.createDataFrame([], schema).write.parquet(path)
         new = due.join(spark.read.schema(schema).parquet(path).select("run_date"), "run_date", "left_anti")
-        rows = new.select(*spark.createDataFrame([], schema).columns).coalesce(1).persist()
+        rows = new.select(*spark.createDataFrame([], schema).columns).repartition(1).persist()
         if not rows.isEmpty():
             rows.write.mode("append").parquet(path)
         rows.unpersist()

@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from shelfwise.plans import streams
@@ -39,3 +40,15 @@ def test_late_extracts_alert_and_messages_are_sent_once(spark, tmp_path):
         gate.send(spark, found, out)
         assert (sent("launch"), sent("alert")) == ([1, 2], [2, 3, 4])
     assert spark.read.parquet(f"{out}/launch").where(F.size("paths") != 5).count() == 0
+
+
+def test_messages_are_worked_out_by_many_tasks_and_written_by_one(spark, tmp_path):
+    task = F.udf(lambda _: [str(TaskContext.get().taskAttemptId())], "array<string>")
+    # made-up alerts, each naming the task that worked it out
+    found = spark.range(0, 40, 1, 4).select(F.date_add(F.lit("2024-01-01").cast("date"), F.col("id").cast("int")).alias("run_date")).select(
+        "run_date", F.col("run_date").cast("timestamp").alias("alerted_at"), task("run_date").alias("missing_tables"),
+        F.lit(None).cast("timestamp").alias("launched_at"), F.lit(None).cast("map<string,string>").alias("paths"))
+    gate.send(spark, found, str(tmp_path))
+    sent = spark.read.parquet(f"{tmp_path}/alert")
+    assert sent.count() == 40 and sent.select("missing_tables").distinct().count() > 1
+    assert sent.select(F.input_file_name()).distinct().count() == 1
