@@ -47,16 +47,16 @@ def weekly_totals(lines: DataFrame) -> DataFrame:
 def _process(sink_path: str, lines_path: str, calendar: DataFrame):
     def process(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        arrived = with_week(batch, calendar, "trans_dt").withColumn("batch_id", F.lit(batch_id).cast("long")).persist()
+        arrived = with_week(batch, calendar, "trans_dt").withColumn("batch_id", F.lit(batch_id).cast("long"))
         write_partitions(arrived, lines_path, ["yr_num", "wk_num", "batch_id"])
+        stored = spark.read.schema(arrived.schema).parquet(lines_path)
+        arrived = stored.where(F.col("batch_id") == batch_id)  # as written, so that only the columns needed are read again
         touched = arrived.select(*K).distinct()
         weeks = [tuple(r) for r in arrived.select("yr_num", "wk_num").distinct().collect()]
         if weeks:
-            lines = spark.read.schema(arrived.schema).parquet(lines_path).where(
-                partition_filter(["yr_num", "wk_num"], weeks)).drop("batch_id")
+            lines = stored.where(partition_filter(["yr_num", "wk_num"], weeks)).drop("batch_id")
             lines = lines.join(touched, [lines[c].eqNullSafe(touched[c]) for c in K], "left_semi")
             upsert_partitions(spark, weekly_totals(lines), sink_path, K, ["yr_num", "wk_num"], SINK_SCHEMA)
-        arrived.unpersist()
     return process
 
 

@@ -74,3 +74,17 @@ def test_distinct_lines_keep_earliest_load(spark):
     df = spark.createDataFrame(rows, "trans_id long, line_no int, prod_key long, loaded_at timestamp")
     got = sorted(tuple(r) for r in distinct_lines(df).collect())
     assert got == [(1, 1, None, t), (1, 2, 5, t)]
+
+
+def test_sales_stream_keeps_no_whole_batch(spark, small_root, tmp_path, monkeypatch):
+    written, write = [], sales_totals.write_partitions
+
+    def record(df, *args):
+        written.append(df._jdf.queryExecution().withCachedData().toString())
+        write(df, *args)
+    monkeypatch.setattr(sales_totals, "write_partitions", record)
+    sales = read_table(spark, small_root, "txn_lines")
+    sales.write.parquet(str(tmp_path / "in"))
+    sales_totals.start(spark, spark.readStream.schema(sales.schema).parquet(str(tmp_path / "in")), read_table(spark, small_root, "fiscal_days"),
+                       str(tmp_path / "sink"), str(tmp_path / "ck")).awaitTermination()
+    assert written and not any("InMemoryRelation" in plan for plan in written)
