@@ -95,7 +95,7 @@ def weekly_fact(sales: DataFrame, snapshots: DataFrame, calendar: DataFrame,
     is shared by the match and the weekly stock sums.
     """
     lines, snaps = prepared_inputs(sales, snapshots, calendar)
-    sold = M.sold_by_week(with_same_day_stock(line_groups(lines), snaps))
+    sold = M.sold_by_week(M.sold_by_day(with_same_day_stock(line_groups(lines), snaps)))
     return assemble_fact(sold, stock_by_week(snaps), all_weeks)
 
 

@@ -90,18 +90,14 @@ def low_stock_by_week(matches: DataFrame) -> DataFrame:
             .drop("_gap"))
 
 
-def sold_by_week(groups_with_stock: DataFrame) -> DataFrame:
-    """Sales totals and same-day stock metrics per week key, in one pass.
+def sold_by_day(groups_with_stock: DataFrame) -> DataFrame:
+    """Sales and same-day stock metrics per store, product and day, from ``with_same_day_stock`` rows.
 
-    Input: ``with_same_day_stock`` rows. They are summed per day first (no
-    shuffle: the rows are partitioned by day key), then per week key. The
-    stock metrics (low flag, potential impact, low days, revenue on
-    out-of-stock days) are NULL for a key with no line matched to a
-    same-day snapshot.
+    Those rows are partitioned by day key, so this step adds no shuffle.
     """
     g = groups_with_stock
     matched = F.col("matched")
-    days = (g.groupBy(*MATCH_KEY, *WEEK)
+    return (g.groupBy(*MATCH_KEY, *WEEK)
             .agg(F.sum(F.col("sales_qty") * F.col("n_lines")).alias("qty"),
                  F.sum("amt_sum").alias("amt"),
                  F.sum("cost_sum").alias("cost"),
@@ -112,6 +108,15 @@ def sold_by_week(groups_with_stock: DataFrame) -> DataFrame:
                  F.sum(F.when(F.col("low_stock_flg") == 1, F.col("gap_sum"))).alias("day_gap"),
                  F.sum(F.when(matched & (F.col("out_of_stock_flg") == 1), F.col("amt_sum")))
                  .alias("day_out_amt")))
+
+
+def sold_by_week(days: DataFrame) -> DataFrame:
+    """Sales totals and same-day stock metrics per week key, from ``sold_by_day`` rows.
+
+    The stock metrics (low flag, potential impact, low days, revenue on
+    out-of-stock days) are NULL for a key with no line matched to a
+    same-day snapshot.
+    """
     flag = F.max("day_low")
     return (days.groupBy(*K)
             .agg(F.sum("qty").cast("decimal(28,2)").alias("total_sales_qty"),

@@ -10,6 +10,8 @@ from __future__ import annotations
 import datetime as dt
 import hashlib
 import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -27,7 +29,7 @@ from shelfwise.operators.prepare import (
 )
 from shelfwise.functions.columns import yyyymmdd
 from shelfwise.plans.common import PREPARED_SQL
-from shelfwise.schemas import EXTRACT_TABLES, FACT_COLUMNS, TABLE_SCHEMAS, WEEK_KEY
+from shelfwise.schemas import DAY_KEY, EXTRACT_TABLES, FACT_COLUMNS, TABLE_SCHEMAS, WEEK, WEEK_KEY
 from shelfwise.session import run_folder
 from shelfwise.sources import publish as P
 from shelfwise.sources.tables import read_csv_table, read_table
@@ -221,29 +223,33 @@ def default_run_dates(spark: SparkSession, snapshots: DataFrame, count: int = 3,
     return [latest - dt.timedelta(days=step_days * i) for i in reversed(range(count))]
 
 
-def publish_history(spark: SparkSession, sales: DataFrame, snapshots: DataFrame,
-                    calendar: DataFrame, fact_root: str, run_dates: list,
-                    table: str | None = None) -> DataFrame:
-    """Publishes the fact as of each run date (rows dated on or before it) as its partition.
+@contextmanager
+def facts_as_of(sales: DataFrame, snapshots: DataFrame, calendar: DataFrame) -> Iterator[Callable[[dt.date | str], DataFrame]]:
+    """Gives a function that builds the fact as of a run date, from the rows dated on or before it.
 
     A line's date is part of its identity and a snapshot's date part of its
-    day key, so deduplicating lines, grouping them by day key and quantity and
-    reducing snapshots do not depend on the run date. They are computed once
-    and kept in executor storage (memory, then disk; a lost executor's share
-    is recomputed from lineage); each run date then filters the kept rows by
-    date and only sums and joins.
+    day key, so everything up to the sums per store, product and day is the same
+    for all run dates. It is computed once and kept in executor storage (memory,
+    then disk; a lost executor's share is recomputed from lineage) until the
+    block ends; each run date then filters the kept days and sums them by week.
     """
     lines, snaps = prepared_inputs(sales, snapshots, calendar)
-    groups = line_groups(lines).persist(StorageLevel.MEMORY_AND_DISK)
-    kept = snaps.persist(StorageLevel.MEMORY_AND_DISK)
+    stock = snaps.select(*DAY_KEY, *WEEK, "inventory_on_hand_qty", "inventory_on_order_qty", "out_of_stock_flg").persist(StorageLevel.MEMORY_AND_DISK)
+    sold = M.sold_by_day(with_same_day_stock(line_groups(lines), stock)).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        for day in sorted(run_dates):
-            day_snaps = cut_off(kept, "cal_dt", day)
-            sold = M.sold_by_week(with_same_day_stock(cut_off(groups, "trans_dt", day), day_snaps))
-            P.write_fact(assemble_fact(sold, M.stock_by_week(day_snaps)), fact_root, day)
+        yield lambda day: assemble_fact(M.sold_by_week(cut_off(sold, "trans_dt", day)), M.stock_by_week(cut_off(stock, "cal_dt", day)))
     finally:
-        groups.unpersist()
-        kept.unpersist()
+        sold.unpersist()
+        stock.unpersist()
+
+
+def publish_history(spark: SparkSession, sales: DataFrame, snapshots: DataFrame,
+                    calendar: DataFrame, fact_root: str, run_dates: list,
+                    table: str | None = None) -> DataFrame:
+    """Publishes the fact as of each run date (rows dated on or before it) as its partition."""
+    with facts_as_of(sales, snapshots, calendar) as fact:
+        for day in sorted(run_dates):
+            P.write_fact(fact(day), fact_root, day)
     return P.register_table(spark, table or fact_table(fact_root), fact_root, PUBLISHED_SCHEMA)
 
 
