@@ -4,13 +4,14 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwise.operators.fact import weekly_fact
 from shelfwise.operators.prepare import cut_off, distinct_lines, reduce_snapshots, with_week
 from shelfwise.plans.common import PREPARED_SQL
-from shelfwise.plans.publishing import DIMENSIONS, default_run_dates
+from shelfwise.plans.publishing import DIMENSIONS, default_run_dates, facts_as_of
 from shelfwise.session import run_folder
 from shelfwise.sources import summaries
 from shelfwise.sources.releases import Release, current_release, read_release
@@ -19,15 +20,18 @@ from shelfwise.sources.tables import read_table, register_views
 TABLES = ("fact", *DIMENSIONS)
 
 
-def release_fact(spark: SparkSession, root: str, run_date: dt.date | str, out: str, only: tuple[str, ...] = TABLES) -> Release:
+def release_fact(spark: SparkSession, root: str, run_date: dt.date | str, out: str, only: tuple[str, ...] = TABLES,
+                 fact: DataFrame | None = None) -> Release:
     """Writes the tables of a run date's release, which ``commit`` then makes visible together.
 
-    The fact is built from lines and snapshots dated on or before ``run_date``; dimensions are released unchanged.
+    The fact, unless given, is built from lines and snapshots dated on or before ``run_date``; dimensions are released unchanged.
     """
     release = Release(spark, out, run_date, TABLES)
     if "fact" in only:
-        release.write("fact", weekly_fact(cut_off(read_table(spark, root, "txn_lines"), "trans_dt", run_date),
-                                          cut_off(read_table(spark, root, "stock_snapshots"), "cal_dt", run_date), read_table(spark, root, "fiscal_days")))
+        if fact is None:
+            fact = weekly_fact(cut_off(read_table(spark, root, "txn_lines"), "trans_dt", run_date),
+                               cut_off(read_table(spark, root, "stock_snapshots"), "cal_dt", run_date), read_table(spark, root, "fiscal_days"))
+        release.write("fact", fact)
     for name, table in DIMENSIONS.items():
         if name in only:
             release.write(name, read_table(spark, root, table))
@@ -36,19 +40,25 @@ def release_fact(spark: SparkSession, root: str, run_date: dt.date | str, out: s
 
 def all_or_nothing_publish(spark: SparkSession, root: str, run_dates: list[dt.date] | None = None, out_root: str | None = None) -> DataFrame:
     """Publishes two run dates, the second only after an attempt that breaks off, and reports what readers find each time."""
-    first, second = run_dates or default_run_dates(spark, read_table(spark, root, "stock_snapshots"), 2)
+    sales, snapshots, calendar = (read_table(spark, root, name) for name in ("txn_lines", "stock_snapshots", "fiscal_days"))
+    first, second = run_dates or default_run_dates(spark, snapshots, 2)
     out, found = out_root or run_folder(spark, "releases"), []
 
     def look(attempt: int) -> None:
         run_date = current_release(spark, out)["run_date"]
         found.extend((attempt, name, run_date, df.count()) for name, df in read_release(spark, out).items())
 
-    release_fact(spark, root, first, out).commit()
-    look(1)
-    release_fact(spark, root, second, out, only=("fact",))  # breaks off: no dimensions, no commit
-    look(2)
-    release_fact(spark, root, second, out).commit()
-    look(3)
+    with facts_as_of(sales, snapshots, calendar) as fact:
+        release_fact(spark, root, first, out, fact=fact(first)).commit()
+        look(1)
+        again = fact(second).persist(StorageLevel.MEMORY_AND_DISK)  # both attempts write it
+        try:
+            release_fact(spark, root, second, out, only=("fact",), fact=again)  # breaks off: no dimensions, no commit
+            look(2)
+            release_fact(spark, root, second, out, fact=again).commit()
+            look(3)
+        finally:
+            again.unpersist()
     return spark.createDataFrame(found, "attempt int, table_name string, run_date string, row_count long")
 
 

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from shelfwise.plans import releases as R
+from shelfwise.plans import publishing
 from shelfwise.plans.publishing import published_fact_history
 from shelfwise.sources import history, summaries
 from shelfwise.sources.releases import Release, current_release, read_release
@@ -32,6 +33,13 @@ def test_readers_never_see_half_a_release(spark, small_root, tmp_path):
     assert read_release(spark, str(tmp_path), day)["fact"].count() == by[1, "fact"][1]
 
 
+@pytest.mark.parametrize("job", [R.all_or_nothing_publish, publishing.published_fact_history, publishing.published_fact_latest])
+def test_lines_meet_stock_once_for_all_run_dates(spark, small_root, tmp_path, monkeypatch, job):
+    met, match = [], publishing.with_same_day_stock
+    monkeypatch.setattr(publishing, "with_same_day_stock", lambda *tables: met.append(tables) or match(*tables))
+    assert job(spark, small_root, out_root=str(tmp_path)).count() and len(met) == 1
+
+
 def test_commits(spark, tmp_path):
     assert read_release(spark, str(tmp_path)) == {}
     release = Release(spark, str(tmp_path), "2024-01-05", ("a", "b"))
