@@ -19,7 +19,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfwise.llm.tokens import encoder
+from shelfwise.llm.tokens import TEXT_BYTES, encoder
 from shelfwise.llm.words import pieces
 
 LENGTH = 2048
@@ -83,7 +83,7 @@ def _pack(batches: Iterator[pa.RecordBatch], definition: str, end: int, length:
                                           ["doc_id", "start", "length", "ids", "doc_tokens", "sequence_id", "offset"])
 
     for batch in batches:
-        for part in pieces(batch):
+        for part in pieces(batch, most=TEXT_BYTES):
             texts = [x or "" for x in part.column("text").to_pylist()]
             for doc, ids in zip(part.column("doc_id").to_pylist(), tool.encode(texts)):
                 ids = np.append(ids, np.uint32(end))

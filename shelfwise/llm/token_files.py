@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from shelfwise.llm.storage import keep
-from shelfwise.llm.tokens import encoder
+from shelfwise.llm.tokens import TEXT_BYTES, encoder
 from shelfwise.llm.words import pieces
 
 TABLE_MAGIC = 0x184D2A5E
@@ -100,7 +100,7 @@ def _write(batches: Iterator[pa.RecordBatch], folder: str, definition: str, end:
     # a task that runs again writes another file; only the one listed counts
     path = f"{folder}/part-{part:06d}-{uuid.uuid4().hex[:8]}.ids.zst"
     for batch in batches:
-        for rows in pieces(batch):
+        for rows in pieces(batch, most=TEXT_BYTES):
             out = out or TokenFileWriter(path)
             for number, ids in zip(rows.column("doc_id").to_pylist(), tool.encode([x or "" for x in rows.column("text").to_pylist()])):
                 out.add(number, np.append(ids, np.uint32(end)))

@@ -263,3 +263,11 @@ def test_stages_run_in_turn(spark, docs, empty, rows):
     assert corpus_pipeline.STAGES[-1][1](spark, kept, "").count() > 0
     for _, stage in corpus_pipeline.STAGES:
         assert stage(spark, empty, "").count() == 0
+
+
+@pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
+def test_words_are_remembered_without_the_marks_around_them(name):
+    tool = tokens.Encoder(tokens.vocabulary(name))
+    texts = ["One blue sea, (one) blue; sea.\nBlue\n\nsea: can't, 3,5 é\u0301. ÷.Ça?", "", "blue sea", " sea,\n", "a  sea.\n", "a <|endoftext|>,b"]
+    assert [x.tolist() for x in tool.encode(texts)] == [x.ids for x in tool.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+    assert {" blue", " sea", ",", ";"} <= set(tool.known) and not {" sea,", "blue;", " blue;", " sea.\nBlue"} & set(tool.known)
