@@ -23,12 +23,12 @@ from shelfwise.llm.substring_dedup import remove_repeated_passages
 
 
 def _small_batches(spark: SparkSession) -> None:
-    """Has Spark hand texts to its Python workers 8 MB at a time instead of 64.
+    """Has Spark hand texts to its Python workers 4 MB at a time instead of 64.
 
     Rows are long here, and a batch is held several times over: by Spark, by the
     worker, and as its result. The setting stays with the session.
     """
-    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", "8m")
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", "4m")
 
 
 def known_language(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

@@ -11,6 +11,8 @@ import json
 import os
 import re
 import string
+from collections.abc import Sequence
+from itertools import batched
 from pathlib import Path
 
 import numpy as np
@@ -21,6 +23,8 @@ from shelfwise.llm.worker_cache import stage_cache
 
 REMEMBERED = 500_000
 TEXT_BYTES = 4 << 20  # texts encoded together; parts that repeat among them are looked up once
+# handed to the library at once: it needs far more memory for a part than the ids that are kept of it
+PLAIN_PARTS, PARTS = 8192, 256
 _SPACES = re.compile(r" \s")
 _LETTERS = string.ascii_letters + "".join(x for x in map(chr, range(0xC0, 0x100)) if x.isalpha())
 _MARKS = string.punctuation.replace("'", "")  # an apostrophe can belong to the letters after it
@@ -85,7 +89,7 @@ class _Merges:
         expected = [self.blank + _MARKS, self.blank + mixed, *runs[1:]]
         return self._cut(f" {_MARKS} {''.join(runs)}") == [x for x in (x.translate(self.spelling) for x in expected) if x]
 
-    def encode(self, pieces: list[str]) -> list[bytes]:
+    def encode(self, pieces: Sequence[str]) -> list[bytes]:
         spelled = "\0".join(pieces).translate(self.spelling).replace(" ", self.blank).replace("\0", f" {self.between} ")
         found = self.merges.encode_batch_fast([f"{spelled} {self.between}"], add_special_tokens=False)[0]
         ids = np.array(found.ids, "<u4")
@@ -110,7 +114,8 @@ class Encoder:
         self.merges = _Merges(self.tokenizer, definition)
 
     def _raw(self, texts: list[str]) -> list[bytes]:
-        return [np.array(x.ids, "<u4").tobytes() for x in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        return [np.array(x.ids, "<u4").tobytes() for some in batched(texts, PARTS)
+                for x in self.tokenizer.encode_batch_fast(list(some), add_special_tokens=False)]
 
     def _ids(self, parts: list[str]) -> list[bytes]:
         """Ids of different parts of texts."""
@@ -118,8 +123,9 @@ class Encoder:
         new = [x for x in parts if x not in known]
         if self.merges.usable:
             plain = [x for x in new if _PLAIN(x)]
+            for some in batched(plain, PLAIN_PARTS):
+                known.update(zip(some, self.merges.encode(some)))
             if plain:
-                known.update(zip(plain, self.merges.encode(plain)))
                 new = [x for x in new if x not in known]
         known.update(zip(new, self._raw(new)))
         out = [known[x] for x in parts]

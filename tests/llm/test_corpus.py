@@ -5,6 +5,7 @@ from __future__ import annotations
 import collections
 import math
 import random
+import string
 
 import numpy as np
 import pytest
@@ -271,3 +272,12 @@ def test_words_are_remembered_without_the_marks_around_them(name):
     texts = ["One blue sea, (one) blue; sea.\nBlue\n\nsea: can't, 3,5 é\u0301. ÷.Ça?", "", "blue sea", " sea,\n", "a  sea.\n", "a <|endoftext|>,b"]
     assert [x.tolist() for x in tool.encode(texts)] == [x.ids for x in tool.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
     assert {" blue", " sea", ",", ";"} <= set(tool.known) and not {" sea,", "blue;", " blue;", " sea.\nBlue"} & set(tool.known)
+
+
+def test_many_new_words_are_encoded_in_groups(monkeypatch):
+    tool = tokens.Encoder(tokens.vocabulary("word_bpe_49k.json"))
+    seen, encode = [], tool.merges.encode
+    monkeypatch.setattr(tool.merges, "encode", lambda parts: seen.append(len(parts)) or encode(parts))
+    text = "".join(f" {a}{b}{c}" for a in string.ascii_letters for b in string.ascii_letters for c in string.ascii_lowercase[:8])
+    assert tool.encode([text])[0].tolist() == tool.tokenizer.encode(text, add_special_tokens=False).ids
+    assert max(seen) <= 8192 and sum(seen) == 52 * 52 * 8
