@@ -18,18 +18,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from shelfwise.operators import metrics as M
-from shelfwise.operators.fact import assemble_fact, prepared_inputs, weekly_fact
-from shelfwise.operators.prepare import (
-    cut_off,
-    line_groups,
-    reduce_snapshots,
-    with_same_day_stock,
-    with_week,
-)
+from shelfwise.operators.fact import weekly_fact
+from shelfwise.operators.prepare import cut_off, reduce_snapshots, with_week
 from shelfwise.functions.columns import yyyymmdd
 from shelfwise.plans.common import PREPARED_SQL
-from shelfwise.schemas import DAY_KEY, EXTRACT_TABLES, FACT_COLUMNS, TABLE_SCHEMAS, WEEK, WEEK_KEY
+from shelfwise.schemas import EXTRACT_TABLES, FACT_COLUMNS, TABLE_SCHEMAS, WEEK, WEEK_KEY
 from shelfwise.session import run_folder
 from shelfwise.sources import publish as P
 from shelfwise.sources.tables import read_csv_table, read_table
@@ -223,32 +216,44 @@ def default_run_dates(spark: SparkSession, snapshots: DataFrame, count: int = 3,
     return [latest - dt.timedelta(days=step_days * i) for i in reversed(range(count))]
 
 
+def _days_of_past_weeks(calendar: DataFrame, day: dt.date | str) -> list[dt.date]:
+    """Calendar days of the weeks that were over by ``day``; the calendar's few days come to the driver."""
+    day = dt.date.fromisoformat(day) if isinstance(day, str) else day
+    rows = calendar.select("cal_dt", *WEEK).dropna().collect()
+    going_on = {(r.yr_num, r.wk_num) for r in rows if r.cal_dt > day}
+    return [r.cal_dt for r in rows if (r.yr_num, r.wk_num) not in going_on]
+
+
 @contextmanager
-def facts_as_of(sales: DataFrame, snapshots: DataFrame, calendar: DataFrame) -> Iterator[Callable[[dt.date | str], DataFrame]]:
-    """Gives a function that builds the fact as of a run date, from the rows dated on or before it.
-
-    A line's date is part of its identity and a snapshot's date part of its
-    day key, so everything up to the sums per store, product and day is the same
-    for all run dates. It is computed once and kept in executor storage (memory,
-    then disk; a lost executor's share is recomputed from lineage) until the
-    block ends; each run date then filters the kept days and sums them by week.
+def facts_as_of(sales: DataFrame, snapshots: DataFrame, calendar: DataFrame,
+                first: dt.date | str) -> Iterator[Callable[[dt.date | str], DataFrame]]:
+    """Gives a function that builds the fact as of a run date, ``first`` or later, from the rows dated on or before it.
+
+    Weeks that were over by ``first`` are the same for all run dates. Their part of
+    the fact is computed once and kept in files until the block ends. The other rows,
+    from which each run date builds its last weeks, are kept in executor storage
+    (memory, then disk). Rows of dates that the calendar lacks are among those.
     """
-    lines, snaps = prepared_inputs(sales, snapshots, calendar)
-    stock = snaps.select(*DAY_KEY, *WEEK, "inventory_on_hand_qty", "inventory_on_order_qty", "out_of_stock_flg").persist(StorageLevel.MEMORY_AND_DISK)
-    sold = M.sold_by_day(with_same_day_stock(line_groups(lines), stock)).persist(StorageLevel.MEMORY_AND_DISK)
+    spark, folder = sales.sparkSession, run_folder(sales.sparkSession, "past-weeks")
+    past = _days_of_past_weeks(calendar, first)
+    old = P.stored(weekly_fact(sales.where(F.col("trans_dt").isin(past)), snapshots.where(F.col("cal_dt").isin(past)), calendar), folder)
+    lines = sales.where(~F.col("trans_dt").isin(past)).persist(StorageLevel.MEMORY_AND_DISK)
+    stock = snapshots.where(~F.col("cal_dt").isin(past)).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        yield lambda day: assemble_fact(M.sold_by_week(cut_off(sold, "trans_dt", day)), M.stock_by_week(cut_off(stock, "cal_dt", day)))
+        yield lambda day: old.unionByName(weekly_fact(cut_off(lines, "trans_dt", day), cut_off(stock, "cal_dt", day), calendar))
     finally:
-        sold.unpersist()
+        lines.unpersist()
         stock.unpersist()
+        P.delete_path(spark, folder)
 
 
 def publish_history(spark: SparkSession, sales: DataFrame, snapshots: DataFrame,
                     calendar: DataFrame, fact_root: str, run_dates: list,
                     table: str | None = None) -> DataFrame:
     """Publishes the fact as of each run date (rows dated on or before it) as its partition."""
-    with facts_as_of(sales, snapshots, calendar) as fact:
-        for day in sorted(run_dates):
+    days = sorted(run_dates, key=yyyymmdd)
+    with facts_as_of(sales, snapshots, calendar, days[0]) as fact:
+        for day in days:
             P.write_fact(fact(day), fact_root, day)
     return P.register_table(spark, table or fact_table(fact_root), fact_root, PUBLISHED_SCHEMA)
 

@@ -8,6 +8,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfwise.functions.columns import yyyymmdd
 from shelfwise.operators.fact import weekly_fact
 from shelfwise.operators.prepare import cut_off, distinct_lines, reduce_snapshots, with_week
 from shelfwise.plans.common import PREPARED_SQL
@@ -48,7 +49,7 @@ def all_or_nothing_publish(spark: SparkSession, root: str, run_dates: list[dt.da
         run_date = current_release(spark, out)["run_date"]
         found.extend((attempt, name, run_date, df.count()) for name, df in read_release(spark, out).items())
 
-    with facts_as_of(sales, snapshots, calendar) as fact:
+    with facts_as_of(sales, snapshots, calendar, min(first, second, key=yyyymmdd)) as fact:
         release_fact(spark, root, first, out, fact=fact(first)).commit()
         look(1)
         again = fact(second).persist(StorageLevel.MEMORY_AND_DISK)  # both attempts write it

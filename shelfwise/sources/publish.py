@@ -147,6 +147,12 @@ def read_published(spark: SparkSession, name: str, date: dt.date | str | None =
 
 def delete_path(spark: SparkSession, path: str) -> None:
     """Removes a folder this library wrote earlier in the same run (a stage)."""
+def stored(df: DataFrame, folder: str) -> DataFrame:
+    """Writes rows to a new folder and reads them back, so that what follows doesn't compute them again."""
+    df.write.parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)
+
+
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
     p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(p, True)
