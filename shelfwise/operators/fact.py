@@ -15,6 +15,8 @@ so the final join needs no further shuffle.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -24,11 +26,10 @@ from shelfwise.operators.prepare import (
     distinct_lines,
     line_groups,
     reduce_snapshots,
-    stock_matches,
     with_same_day_stock,
     with_week,
 )
-from shelfwise.schemas import FACT_COLUMNS, WEEK_KEY
+from shelfwise.schemas import DAY_KEY, FACT_COLUMNS, WEEK, WEEK_KEY
 
 K = WEEK_KEY
 STOCK_COLUMNS = ["inventory_on_hand_qty", "inventory_on_order_qty",
@@ -99,17 +100,25 @@ def weekly_fact(sales: DataFrame, snapshots: DataFrame, calendar: DataFrame,
     return assemble_fact(sold, stock_by_week(snaps), all_weeks)
 
 
-def fact_as_coded(sales: DataFrame, snapshots: DataFrame, calendar: DataFrame) -> DataFrame:
+def fact_as_coded(sales: DataFrame, snapshots: DataFrame, calendar: DataFrame,
+                  store: Callable[[DataFrame], DataFrame] = lambda df: df) -> DataFrame:
     """The fact as first built: per-flag branches joined on the week key alone.
 
     Each week key fans out to one row per combination of its branches' flag
     rows (low flag; low and out flags; out flag of sale days), so its
     columns must not be summed. The closing-stock branches use one snapshot
     per day, which bounds the fan-out by the flag values alone.
+
+    All branches start from the same snapshots and sums of lines. ``store`` writes these and
+    reads them back, so that they are computed once, not for each branch.
     """
     lines, snaps = prepared_inputs(sales, snapshots, calendar)
-    matches = stock_matches(lines, snaps)
-    sales_k = M.sales_totals(lines)
+    snaps = store(snaps.select(*DAY_KEY, *WEEK, "inventory_on_hand_qty", "inventory_on_order_qty", "out_of_stock_flg"))
+    lines = store(M.sold_by_flags(with_same_day_stock(line_groups(lines), snaps)))
+    matches = lines.where("matched")
+    sales_k = M.sales_totals(lines).withColumns({
+        c: F.col(c).cast(kind) for c, kind in (("total_sales_qty", "decimal(28,2)"), ("total_sales_amt", "decimal(28,2)"),
+                                               ("total_weekly_cost", "decimal(29,2)"))})
     stock = M.stock_by_week(snaps).where(F.col("yr_num").isNotNull())
     low = M.potential_low_stock_impact_by_flag(matches)
     total = M.total_low_stock_impact_by_flag(low, snaps)

@@ -110,6 +110,19 @@ def sold_by_day(groups_with_stock: DataFrame) -> DataFrame:
                  .alias("day_out_amt")))
 
 
+def sold_by_flags(groups_with_stock: DataFrame) -> DataFrame:
+    """``with_same_day_stock`` rows summed per week key and flag values, with the columns of sale lines.
+
+    A sum over these rows is the sum over the lines, so every metric by week or by
+    flag can start from them. ``matched`` tells the lines that had a same-day snapshot.
+    """
+    total = lambda value, name: F.sum(value).cast("decimal(28,2)").alias(name)
+    return (groups_with_stock.groupBy(*K, "matched", "low_stock_flg", "out_of_stock_flg")
+            .agg(total(F.col("sales_qty") * F.col("n_lines"), "sales_qty"), total("amt_sum", "sales_amt"),
+                 total("cost_sum", "sales_cost"), total("ship_sum", "ship_cost"), F.sum("gap_sum").alias("gap_sum"))
+            .withColumn("amt_sum", F.col("sales_amt")))
+
+
 def sold_by_week(days: DataFrame) -> DataFrame:
     """Sales totals and same-day stock metrics per week key, from ``sold_by_day`` rows.
 

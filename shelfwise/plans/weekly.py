@@ -14,6 +14,8 @@ from shelfwise.operators.fact import fact_as_coded, weekly_fact
 from shelfwise.operators.prepare import distinct_lines, low_stock, stock_matches, with_week
 from shelfwise.plans.common import PREPARED_SQL, prepared
 from shelfwise.schemas import SALE_COLUMNS, SNAPSHOT_COLUMNS, WEEK_KEY
+from shelfwise.session import run_folder
+from shelfwise.sources.publish import stored
 from shelfwise.sources.tables import read_table
 
 K = WEEK_KEY
@@ -416,4 +418,5 @@ def weekly_fact_as_coded(spark: SparkSession, root: str) -> DataFrame:
     """
     return fact_as_coded(read_table(spark, root, "txn_lines"),
                          read_table(spark, root, "stock_snapshots"),
-                         read_table(spark, root, "fiscal_days"))
+                         read_table(spark, root, "fiscal_days"),
+                         lambda df: stored(df, run_folder(spark, "fact-as-coded")))

@@ -346,3 +346,11 @@ def test_past_weeks_are_built_once_for_all_run_dates(spark, small_root, monkeypa
             want = build(P.cut_off(tables[0], "trans_dt", day), P.cut_off(tables[1], "cal_dt", day), tables[2])
             assert_same_rows(spark_rows(fact(day)), spark_rows(want))
     assert len(seen) == 3 and max(seen[1:]) < seen[0]  # all days before, then the last weeks of each run date
+
+
+def test_coded_fact_sums_lines_once(spark, small_root):
+    tables = [P.read_table(spark, small_root, name) for name in ("txn_lines", "stock_snapshots", "fiscal_days")]
+    kept = []
+    fact = fact_as_coded(*tables, store=lambda df: kept.append(df.localCheckpoint()) or kept[-1])
+    plan = fact._jdf.queryExecution().optimizedPlan().toString()
+    assert len(kept) == 2 and "trans_id" not in plan and "snapshot_ts" not in plan
