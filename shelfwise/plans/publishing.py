@@ -105,11 +105,11 @@ def daily_run_from_extracts(spark: SparkSession, root: str, run_date: dt.date |
                             out_root: str | None = None) -> DataFrame:
     """The whole daily cycle through files: export five CSV extracts, check them, build and publish from them.
 
-    Rows dated after ``run_date`` (by default today, UTC) or not at all stay
-    out. If an extract is missing, or lacks a column, nothing is published.
+    The extracts are compressed. Rows dated after ``run_date`` (by default today,
+    UTC) or not at all stay out. If an extract is missing, or lacks a column, nothing is published.
     """
     out, day = out_root or run_folder(spark, "daily"), run_date or _today()
-    snapshot_export(spark, root, day, f"{out}/extracts", single_file=False)
+    snapshot_export(spark, root, day, f"{out}/extracts", single_file=False, compression="gzip")
     paths = {name: f"{name}_{yyyymmdd(day)}.csv" for name in EXTRACT_TABLES}
     missing = [p for p in paths.values() if not P.path_exists(spark, f"{out}/extracts/{p}")]
     if missing:
@@ -194,7 +194,7 @@ def dimension_publish(spark: SparkSession, root: str, run_date: dt.date | str |
 
 
 def snapshot_export(spark: SparkSession, root: str, as_of: dt.date | str | None = None,
-                    out_root: str | None = None, single_file: bool = True) -> DataFrame:
+                    out_root: str | None = None, single_file: bool = True, compression: str = "none") -> DataFrame:
     """Exports the five source tables as of a cut-off into dated CSV files; reports rows written.
 
     Each table is one file, as its receivers expect, so one task writes it.
@@ -206,7 +206,7 @@ def snapshot_export(spark: SparkSession, root: str, as_of: dt.date | str | None
     out = out_root or run_folder(spark, "export")
     tables = {name: read_table(spark, root, table) for name, table in EXTRACT_TABLES.items()}
     return P.export_snapshot(spark, tables, out, as_of or _today(),
-                             {"sales": "trans_dt", "inventory": "cal_dt"}, single_file)
+                             {"sales": "trans_dt", "inventory": "cal_dt"}, single_file, compression)
 
 
 def default_run_dates(spark: SparkSession, snapshots: DataFrame, count: int = 3,

@@ -21,6 +21,7 @@ from shelfwise.functions.columns import yyyymmdd
 # Headered CSV that reads back as it was: nothing is trimmed, quotes are doubled, timestamps keep their microseconds.
 CSV_OPTIONS = {"header": "true", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false",
                "escape": '"', "compression": "none"}
+PIECE_ROWS = 1_000_000  # a compressed piece is read by one task
 
 
 def write_fact(fact: DataFrame, root: str, run_date: dt.date | str, files: int | None = None) -> str:
@@ -56,26 +57,27 @@ def _write_counted(df: DataFrame, write) -> int:
 
 
 def export_csv(df: DataFrame, root: str, name: str, as_of: dt.date | str,
-               single_file: bool = True) -> int:
-    """Writes ``root/<name>_<yyyyMMdd>.csv`` as uncompressed headered CSV, replacing it.
+               single_file: bool = True, compression: str = "none") -> int:
+    """Writes ``root/<name>_<yyyyMMdd>.csv`` as headered CSV, by default uncompressed, replacing it.
 
     Spark writes a folder of that name. With ``single_file`` it holds one
     data file, written by one task, which suits dimensions. Pass
     ``single_file=False`` for tables that grow, so that every task writes a
-    piece (the daily gate accepts both). Returns the number of data rows
+    piece, or several of a million rows (the daily gate accepts both). Returns the number of data rows
     written, observed during the write.
     """
     path = f"{root}/{name}_{yyyymmdd(as_of)}.csv"
 
     def write(out: DataFrame) -> None:
         out = out.repartition(1) if single_file else out
-        out.write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
+        options = CSV_OPTIONS | {"compression": compression, "maxRecordsPerFile": 0 if single_file else PIECE_ROWS}
+        out.write.mode("overwrite").options(**options).csv(path)
     return _write_counted(df, write)
 
 
 def export_snapshot(spark: SparkSession, tables: dict[str, DataFrame], root: str,
                     as_of: dt.date | str, date_columns: dict[str, str] | None = None,
-                    single_file: bool = False) -> DataFrame:
+                    single_file: bool = False, compression: str = "none") -> DataFrame:
     """Exports named tables as of a cut-off into ``<name>_<yyyyMMdd>.csv`` each.
 
     Tables named in ``date_columns`` keep rows dated on or before ``as_of``
@@ -89,7 +91,7 @@ def export_snapshot(spark: SparkSession, tables: dict[str, DataFrame], root: str
         col = (date_columns or {}).get(name)
         if col:
             df = df.where(F.col(col) <= F.lit(cut))
-        counts.append((name, export_csv(df, root, name, cut, single_file or not col)))
+        counts.append((name, export_csv(df, root, name, cut, single_file or not col, compression)))
     return spark.createDataFrame(counts, "table_name string, row_count bigint")
 
 
@@ -145,14 +147,14 @@ def read_published(spark: SparkSession, name: str, date: dt.date | str | None =
     return spark.table(name).where(F.col(partition_col) == F.lit(value))
 
 
-def delete_path(spark: SparkSession, path: str) -> None:
-    """Removes a folder this library wrote earlier in the same run (a stage)."""
 def stored(df: DataFrame, folder: str) -> DataFrame:
     """Writes rows to a new folder and reads them back, so that what follows doesn't compute them again."""
     df.write.parquet(folder)
     return df.sparkSession.read.schema(df.schema).parquet(folder)
 
 
+def delete_path(spark: SparkSession, path: str) -> None:
+    """Removes a folder this library wrote earlier in the same run (a stage)."""
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
     p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(p, True)

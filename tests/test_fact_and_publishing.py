@@ -354,3 +354,10 @@ def test_coded_fact_sums_lines_once(spark, small_root):
     fact = fact_as_coded(*tables, store=lambda df: kept.append(df.localCheckpoint()) or kept[-1])
     plan = fact._jdf.queryExecution().optimizedPlan().toString()
     assert len(kept) == 2 and "trans_id" not in plan and "snapshot_ts" not in plan
+
+
+def test_daily_run_compresses_its_extracts(spark, small_root, tmp_path):
+    P.daily_run_from_extracts(spark, small_root, "2024-12-01", str(tmp_path))
+    for name in ("sales", "inventory"):
+        pieces = [f for f in os.listdir(f"{tmp_path}/extracts/{name}_20241201.csv") if f.startswith("part-")]
+        assert pieces and all(f.endswith(".csv.gz") for f in pieces)
