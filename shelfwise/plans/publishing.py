@@ -18,11 +18,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from shelfwise.operators.fact import weekly_fact
-from shelfwise.operators.prepare import cut_off, reduce_snapshots, with_week
+from shelfwise.operators import metrics as M
+from shelfwise.operators.fact import assemble_fact, prepared_inputs, weekly_fact
+from shelfwise.operators.prepare import (
+    cut_off,
+    line_groups,
+    reduce_snapshots,
+    with_same_day_stock,
+    with_week,
+)
 from shelfwise.functions.columns import yyyymmdd
 from shelfwise.plans.common import PREPARED_SQL
-from shelfwise.schemas import EXTRACT_TABLES, FACT_COLUMNS, TABLE_SCHEMAS, WEEK, WEEK_KEY
+from shelfwise.schemas import DAY_KEY, EXTRACT_TABLES, FACT_COLUMNS, TABLE_SCHEMAS, WEEK, WEEK_KEY
 from shelfwise.session import run_folder
 from shelfwise.sources import publish as P
 from shelfwise.sources.tables import read_csv_table, read_table
@@ -229,20 +236,24 @@ def facts_as_of(sales: DataFrame, snapshots: DataFrame, calendar: DataFrame,
                 first: dt.date | str) -> Iterator[Callable[[dt.date | str], DataFrame]]:
     """Gives a function that builds the fact as of a run date, ``first`` or later, from the rows dated on or before it.
 
-    Weeks that were over by ``first`` are the same for all run dates. Their part of
-    the fact is computed once and kept in files until the block ends. The other rows,
-    from which each run date builds its last weeks, are kept in executor storage
-    (memory, then disk). Rows of dates that the calendar lacks are among those.
+    Lines meet the stock of their day once for all run dates, and the sums per store,
+    product and day are kept in executor storage (memory, then disk) until the block
+    ends. Weeks that were over by ``first`` are the same for all run dates, so their
+    part of the fact is built once and kept in files. Each run date sums the other
+    days, among them those that the calendar lacks.
     """
     spark, folder = sales.sparkSession, run_folder(sales.sparkSession, "past-weeks")
     past = _days_of_past_weeks(calendar, first)
-    old = P.stored(weekly_fact(sales.where(F.col("trans_dt").isin(past)), snapshots.where(F.col("cal_dt").isin(past)), calendar), folder)
-    lines = sales.where(~F.col("trans_dt").isin(past)).persist(StorageLevel.MEMORY_AND_DISK)
-    stock = snapshots.where(~F.col("cal_dt").isin(past)).persist(StorageLevel.MEMORY_AND_DISK)
+    lines, snaps = prepared_inputs(sales, snapshots, calendar)
+    stock = snaps.select(*DAY_KEY, *WEEK, "inventory_on_hand_qty", "inventory_on_order_qty", "out_of_stock_flg").persist(StorageLevel.MEMORY_AND_DISK)
+    sold = M.sold_by_day(with_same_day_stock(line_groups(lines), stock)).persist(StorageLevel.MEMORY_AND_DISK)
+    sold_past, stock_past = F.col("trans_dt").isin(past), F.col("cal_dt").isin(past)
     try:
-        yield lambda day: old.unionByName(weekly_fact(cut_off(lines, "trans_dt", day), cut_off(stock, "cal_dt", day), calendar))
+        old = P.stored(assemble_fact(M.sold_by_week(sold.where(sold_past)), M.stock_by_week(stock.where(stock_past))), folder)
+        yield lambda day: old.unionByName(assemble_fact(M.sold_by_week(cut_off(sold.where(~sold_past), "trans_dt", day)),
+                                                        M.stock_by_week(cut_off(stock.where(~stock_past), "cal_dt", day))))
     finally:
-        lines.unpersist()
+        sold.unpersist()
         stock.unpersist()
         P.delete_path(spark, folder)
 

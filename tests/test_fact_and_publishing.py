@@ -339,12 +339,12 @@ def test_fact_ignores_resent_lines_and_repeated_snapshots(spark, small_root):
 
 def test_past_weeks_are_built_once_for_all_run_dates(spark, small_root, monkeypatch):
     tables = [P.read_table(spark, small_root, name) for name in ("txn_lines", "stock_snapshots", "fiscal_days")]
-    days, build, seen = ["2024-12-10", "2024-12-20"], P.weekly_fact, []
-    monkeypatch.setattr(P, "weekly_fact", lambda sales, *others: seen.append(sales.count()) or build(sales, *others))
+    days, total, seen = ["2024-12-10", "2024-12-20"], P.M.sold_by_week, []
+    want = [spark_rows(P.weekly_fact(P.cut_off(tables[0], "trans_dt", day), P.cut_off(tables[1], "cal_dt", day), tables[2])) for day in days]
+    monkeypatch.setattr(P.M, "sold_by_week", lambda sold: seen.append(sold.count()) or total(sold))
     with P.facts_as_of(*tables, days[0]) as fact:
-        for day in days:
-            want = build(P.cut_off(tables[0], "trans_dt", day), P.cut_off(tables[1], "cal_dt", day), tables[2])
-            assert_same_rows(spark_rows(fact(day)), spark_rows(want))
+        for day, rows in zip(days, want):
+            assert_same_rows(spark_rows(fact(day)), rows)
     assert len(seen) == 3 and max(seen[1:]) < seen[0]  # all days before, then the last weeks of each run date
 
 
