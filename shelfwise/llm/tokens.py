@@ -62,19 +62,14 @@ class _Merges:
 
     def __init__(self, tokenizer: Tokenizer, definition: str) -> None:
         self.tokenizer = tokenizer
-        rules = json.loads(definition)
-        self.usable = rules["model"]["type"] == "BPE" and not rules["model"].get("unk_token") and tokenizer.pre_tokenizer is not None
+        model = json.loads(definition)["model"]
+        self.usable = model["type"] == "BPE" and not model.get("unk_token") and tokenizer.pre_tokenizer is not None
         if not self.usable:
             return
-        self.merges = Tokenizer.from_str(json.dumps(rules | {
-            "normalizer": None, "pre_tokenizer": {"type": "CharDelimiterSplit", "delimiter": " "}, "post_processor": None,
-            "truncation": None, "padding": None, "added_tokens": []}))
+        self.merge = tokenizer.model.tokenize
         self.spelling = {ord(x): "".join(self._cut(x)) for x in _LETTERS + _MARKS + "\n"}
         self.blank = "".join(self._cut(" a"))[:-1]
-        # no other piece has an apostrophe, so its id tells them apart
-        self.between = "".join(self._cut("'"))
-        self.border = self.merges.encode(self.between).ids
-        self.usable = len(self.border) == 1 and self._cuts_plainly()
+        self.usable = self._cuts_plainly()
 
     def _cut(self, text: str) -> list[str]:
         """The pieces that the tokenizer cuts a text into, as it spells them."""
@@ -90,11 +85,11 @@ class _Merges:
         return self._cut(f" {_MARKS} {''.join(runs)}") == [x for x in (x.translate(self.spelling) for x in expected) if x]
 
     def encode(self, pieces: Sequence[str]) -> list[bytes]:
-        spelled = "\0".join(pieces).translate(self.spelling).replace(" ", self.blank).replace("\0", f" {self.between} ")
-        found = self.merges.encode_batch_fast([f"{spelled} {self.between}"], add_special_tokens=False)[0]
-        ids = np.array(found.ids, "<u4")
-        ends = 4 * np.flatnonzero(ids == self.border[0])
-        return list(map(ids.tobytes().__getitem__, map(slice, [0, *(ends[:-1] + 4).tolist()], ends.tolist())))
+        spelled = "\0".join(pieces).translate(self.spelling).replace(" ", self.blank).split("\0")
+        found = list(map(self.merge, spelled))
+        ids = np.array([x.id for piece in found for x in piece], "<u4").tobytes()
+        ends = np.cumsum([0, *map(len, found)]) * 4
+        return list(map(ids.__getitem__, map(slice, ends[:-1].tolist(), ends[1:].tolist())))
 
 
 class Encoder:
@@ -120,17 +115,21 @@ class Encoder:
     def _ids(self, parts: list[str]) -> list[bytes]:
         """Ids of different parts of texts."""
         known = self.known
-        new = [x for x in parts if x not in known]
+        out = list(map(known.get, parts))
+        new = [x for x, ids in zip(parts, out) if ids is None]
+        if not new:
+            return out
+        rest = new
         if self.merges.usable:
             plain = [x for x in new if _PLAIN(x)]
             for some in batched(plain, PLAIN_PARTS):
                 known.update(zip(some, self.merges.encode(some)))
             if plain:
-                new = [x for x in new if x not in known]
-        known.update(zip(new, self._raw(new)))
-        out = [known[x] for x in parts]
-        if len(known) > REMEMBERED:  # common parts are soon met again
-            known.clear()
+                rest = [x for x in new if x not in known]
+        known.update(zip(rest, self._raw(rest)))
+        out = [known[x] if ids is None else ids for x, ids in zip(parts, out)]
+        if len(known) > REMEMBERED:  # the latest texts have the common parts
+            self.known = dict(zip(parts, out)) if len(parts) <= REMEMBERED // 2 else {}
         return out
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
@@ -149,7 +148,7 @@ class Encoder:
         cuts[bounds[bounds < len(data)]] = True
         starts = np.append(np.flatnonzero(cuts), len(data))
         parts = pa.Array.from_buffers(pa.large_string(), len(starts) - 1, [None, pa.py_buffer(starts), pa.py_buffer(joined)]).dictionary_encode()
-        ids = pa.array(self._ids(parts.dictionary.to_pylist()), pa.large_binary()).take(parts.indices)
+        ids = pa.array(self._ids(parts.dictionary.to_numpy(zero_copy_only=False).tolist()), pa.large_binary()).take(parts.indices)
         ends = np.frombuffer(ids.buffers()[1], np.int64) if len(ids) else np.zeros(1, np.int64)
         at = ends[np.searchsorted(starts, bounds)].tolist()
         found = memoryview(ids.buffers()[2] or b"")

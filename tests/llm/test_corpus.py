@@ -281,3 +281,11 @@ def test_many_new_words_are_encoded_in_groups(monkeypatch):
     text = "".join(f" {a}{b}{c}" for a in string.ascii_letters for b in string.ascii_letters for c in string.ascii_lowercase[:8])
     assert tool.encode([text])[0].tolist() == tool.tokenizer.encode(text, add_special_tokens=False).ids
     assert max(seen) <= 8192 and sum(seen) == 52 * 52 * 8
+
+
+def test_words_of_the_latest_texts_stay_remembered(monkeypatch):
+    monkeypatch.setattr(tokens, "REMEMBERED", 10)
+    tool = tokens.Encoder(tokens.vocabulary("byte_bpe_50k.json"))
+    for text in ("one two three four five six", "seven eight one", "nine ten one"):
+        tool.encode([text])
+    assert {"nine", " ten", " one"} <= set(tool.known) and " two" not in tool.known
