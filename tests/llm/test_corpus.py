@@ -6,6 +6,8 @@ import collections
 import math
 import random
 import string
+from pathlib import Path
+from urllib.parse import unquote, urlparse
 
 import numpy as np
 import pytest
@@ -15,6 +17,7 @@ from pyspark.sql import functions as F
 import corpus_pipeline
 from shelfwise.llm import (fingerprints, language_id, minhash_dedup, mixing, ngram_model, packing, quality, substring_dedup,
                            token_files, tokens, topk)
+from shelfwise.llm.storage import keep
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, at string, `group` string"
 SYLLABLES = {"en": "the ing er th and", "xx": "ka zu mo ri pe"}
@@ -289,3 +292,12 @@ def test_words_of_the_latest_texts_stay_remembered(monkeypatch):
     for text in ("one two three four five six", "seven eight one", "nine ten one"):
         tool.encode([text])
     assert {"nine", " ten", " one"} <= set(tool.known) and " two" not in tool.known
+
+
+def test_kept_texts_take_less_room_than_usual(spark, tmp_path):
+    docs = spark.createDataFrame([(i, words(3000, i)) for i in range(40)], "doc_id long, text string").coalesce(1)
+    docs.write.parquet(str(tmp_path / "usual"))
+    kept = keep(docs, "texts")
+    size = lambda files: sum(Path(unquote(urlparse(x).path)).stat().st_size for x in files)
+    assert size(kept.inputFiles()) < 0.8 * size(spark.read.parquet(str(tmp_path / "usual")).inputFiles())
+    assert sorted(kept.collect()) == sorted(docs.collect())
